@@ -1,0 +1,16 @@
+"""Constants of a fitted model, as columns."""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_literal(values: Sequence[str] | Sequence[float], element_type: str) -> Column:
+    """A typed constant array, possibly empty.
+
+    ``F.lit`` calls the JVM once per element. This takes one call, and Catalyst folds it to the same
+    literal.
+    """
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
