@@ -58,18 +58,19 @@ def _hot_values(rows: DataFrame, value: Column) -> list:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each hot key, null included, over all shuffle partitions and copy its matches there.
+    """Deal each hot key, null included, over all shuffle partitions and copy its matches there.
 
-    The salt is the row's input partition. Unlike a random number it is the same when a task is
-    retried, and unlike a hash of the row it also spreads exact copies.
+    A hot row's salt follows its input partition. Unlike a random number that is the same when a
+    task is retried, and unlike a hash of the row it also spreads exact copies. The salt is used as
+    the partition number itself, because hashed salts would collide and load some tasks twice.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
     is_hot = key_hash.isin(_hot_values(rows, key_hash))
-    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn(_SALT, one_salt)
-        .join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    home = F.pmod(key_hash, partitions).cast("int")
+    one_salt = F.when(is_hot, (home + F.spark_partition_id()) % partitions).otherwise(home)
+    all_salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(home))
+
+    dealt = rows.withColumn(_SALT, one_salt).repartitionById(partitions, _SALT)
+    copied = table.withColumn(_SALT, F.explode(all_salts)).repartitionById(partitions, _SALT)
+    return dealt.join(copied, [_SALT, *keys], how).drop(_SALT)

@@ -100,12 +100,17 @@ def season_cohort_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("season", "player_name")
         .agg(*(total.alias(name) for name, total in totals.items()))
     )
-    n_shots, *scoring = (F.sum(name).alias(name) for name in totals)
+    n_shots, *scoring = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals)
+    # Spark's cube of no rows has no grand total, so a row of nulls is added to stand for them.
+    nothing = spark.range(1, numPartitions=1).select()
     return (
         with_cohort(player_seasons, read_table(spark, data_dir, "all_stars"))
+        .unionByName(nothing, allowMissingColumns=True)
         .cube("season", COHORT)
         .agg(n_shots, F.count_distinct("player_name").alias("n_players"), *scoring)
-        .selectExpr("*", "made / n_shots AS make_rate", "points / n_shots AS points_per_shot")
+        .where((F.col("n_shots") > 0) | (F.grouping("season") + F.grouping(COHORT) == 2))
+        .withColumn("make_rate", F.try_divide("made", "n_shots"))
+        .withColumn("points_per_shot", F.try_divide("points", "n_shots"))
     )
 
 
