@@ -33,13 +33,11 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
 
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
-    shared.add_argument(
-        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting"
-    )
+    shared.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
 
     study = commands.add_parser("study", parents=[shared], help="run the whole study on raw files")
-    study.add_argument("--seasons", required=True, help="season CSV files, or a table of their lines")
-    study.add_argument("--rosters", required=True, help="roster CSV files, or a table of their text")
+    study.add_argument("--seasons", required=True, help="season CSV files, or a table of lines")
+    study.add_argument("--rosters", required=True, help="roster CSV files, or a table of files")
     study.add_argument("--output", required=True, help="folder for the result tables")
 
     run = commands.add_parser("run", parents=[shared], help="run one job on a data folder")

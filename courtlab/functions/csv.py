@@ -7,7 +7,7 @@ counts silently. The loaders need each file's own order and must report those fa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # RFC 4180: a field is either quoted, with inner quotes doubled, or holds no quote and no comma.
 # The quantifiers are possessive, so long fields cannot overflow the regex engine's stack.
@@ -36,7 +36,8 @@ def csv_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def without_byte_order_mark(record: Column) -> Column:

@@ -14,8 +14,8 @@ def hash_bucket(key: str, salt: str, buckets: int) -> Column:
 
     It depends on the key alone, so it is the same for any partitioning, subset or engine.
     """
-    digest = F.md5(F.concat(F.lit(f"{salt}:"), F.col(key).cast("string")))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % buckets).cast("int")
+    digest = f"md5(concat('{salt}:', string(`{key}`)))"
+    return F.expr(f"int(bigint(conv(left({digest}, 8), 16, 10)) % {buckets})")
 
 
 def in_training(key: str, percent: int = TRAIN_PERCENT, seed: int = SEED) -> Column:

@@ -6,8 +6,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlab.functions.literals import array_literal
-from courtlab.operators.encoding import Encoding
+from courtlab.functions.arrays import array_literal
+from courtlab.operators.encoding import NO_SLOT, Encoding
 from courtlab.operators.tally import COUNT, by_label, total_of
 from courtlab.sources.tables import small_table
 
@@ -39,15 +39,15 @@ def outcome_association(tallied: DataFrame, columns: Sequence[str], outcome: str
 def indicator_correlations(tallied: DataFrame, encoding: Encoding) -> DataFrame:
     """The correlation matrix of the features, less the blocks within one column.
 
-    Each entry has ``feature_a`` before ``feature_b``, ``n_both`` and ``correlation``. The size of the
-    result is set by the encoding, whatever the number of rows.
+    Each entry has ``feature_a`` before ``feature_b``, ``n_both`` and ``correlation``. The size of
+    the result is set by the encoding, whatever the number of rows.
     """
     indexed = encoding.index(tallied)
     held = [
         F.struct(encoding.slot(first).alias("a"), encoding.slot(second).alias("b"))
         for first, second in combinations(encoding.labels, 2)
     ]
-    observed = indexed.select(F.inline(F.array(*held)), COUNT).dropna()
+    observed = indexed.select(F.inline(F.array(*held)), COUNT).where(F.least("a", "b") != NO_SLOT)
 
     # Each feature is listed against the slots of all later columns, even if they never meet.
     later_slots = [
@@ -93,7 +93,8 @@ def mix_drift(
     """
     series = [*by, "column_name"]
     this_period = Window.partitionBy(*series, period)
-    earlier = Window.partitionBy(*series).orderBy(period).rangeBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*series).orderBy(period)
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
     label_history = Window.partitionBy(*series, "label").orderBy(period)
 
     previous = f"previous_{period}"

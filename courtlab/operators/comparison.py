@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlab.functions.literals import array_literal
+from courtlab.functions.arrays import array_literal, named_rows
 from courtlab.operators.models import ModelTable
 from courtlab.operators.ranking import top_k
 
@@ -56,11 +56,8 @@ def count_advantages(comparison: DataFrame) -> DataFrame:
 
 
 def top_differences(comparison: DataFrame, k: int, lists: Mapping[str, Column]) -> DataFrame:
-    """For each named expression, the ``k`` features where it is highest; ties go by feature name."""
-    entries = [
-        F.struct(F.lit(name).alias("list_name"), settled(merit).alias("_merit"))
-        for name, merit in lists.items()
-    ]
-    listed = comparison.where(F.isnotnull("difference")).select("*", F.inline(F.array(*entries)))
-    ranked = top_k(listed, k, [F.desc("_merit"), "feature"], by=["list_name"])
+    """For each named expression, the ``k`` features where it is highest, with ties by name."""
+    compared = comparison.where(F.isnotnull("difference"))
+    listed = compared.select("*", named_rows(lists, "list_name", "_merit"))
+    ranked = top_k(listed, k, [settled("_merit").desc(), "feature"], by=["list_name"])
     return ranked.select("list_name", "rank", *comparison.columns)

@@ -15,7 +15,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlab.functions.literals import array_literal
+from courtlab.functions.arrays import array_literal
 from courtlab.operators.lookup import lookup
 from courtlab.operators.tally import COUNT, by_label
 from courtlab.sources.tables import small_table
@@ -25,6 +25,8 @@ MAX_LABELS = 1_000_000
 # Up to this many, searching a column's labels in order of frequency is quicker than a join.
 _MAX_SEARCHED_LABELS = 256
 
+NO_SLOT = -1
+
 
 class Feature(NamedTuple):
     """One slot of the feature vector. Its weight is relative to ``baseline_label``."""
@@ -44,6 +46,11 @@ def index_column(column: str) -> str:
     return f"{column}_index"
 
 
+def _position_in(labels: Sequence[str], column: str) -> Column:
+    from_one = F.array_position(array_literal(labels, "string"), F.col(column))
+    return F.nullifzero(from_one).cast("int") - 1
+
+
 def label_dictionary(tallied: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's labels with their count and index: by falling count, ties by code point.
 
@@ -109,34 +116,36 @@ class Encoding:
         """The name of each slot, such as ``zone_name_Center``."""
         return [entry.feature for entry in self.features]
 
+    @cached_property
+    def _searches(self) -> dict[str, Column]:
+        """The index expression of each column that has few enough labels to search."""
+        return {
+            index_column(column): _position_in(labels, column)
+            for column, labels in self.labels.items()
+            if len(labels) <= _MAX_SEARCHED_LABELS
+        }
+
     def index(self, rows: DataFrame) -> DataFrame:
         """Add each column's label index, which is null for a null or unknown label."""
-        searched = {}
         for column, labels in self.labels.items():
-            if len(labels) <= _MAX_SEARCHED_LABELS:
-                position = F.array_position(array_literal(labels, "string"), F.col(column))
-                searched[index_column(column)] = F.nullif(position, F.lit(0)).cast("int") - 1
-            else:
+            if index_column(column) not in self._searches:
                 schema = f"`{index_column(column)}` int, `{column}` string"
                 table = small_table(rows.sparkSession, enumerate(labels), schema)
                 rows = lookup(rows.drop(index_column(column)), table, [column])
-        return rows.withColumns(searched)
+        return rows.withColumns(self._searches)
 
     def is_known(self) -> Column:
         """On indexed rows: true if the encoding has all of the row's labels."""
-        known = F.lit(True)
-        for column in self.labels:
-            known &= F.isnotnull(index_column(column))
-        return known
+        return F.expr(" AND ".join(f"`{index_column(name)}` IS NOT NULL" for name in self.labels))
 
     def slot(self, column: str) -> Column:
-        """On indexed rows: the slot that holds 1 for this column, or null if none does."""
-        slots, index = self.slot_ranges[column], F.col(index_column(column))
-        return F.when(index < len(slots), index + slots.start)
+        """On indexed rows: the slot that holds 1 for this column, or ``NO_SLOT`` if none does."""
+        slots, index = self.slot_ranges[column], f"`{index_column(column)}`"
+        return F.expr(f"if({index} < {len(slots)}, {index} + {slots.start}, {NO_SLOT})")
 
     def active_slots(self) -> Column:
         """On indexed rows: the slots that hold 1, ascending."""
-        return F.array_compact(F.array(*map(self.slot, self.labels)))
+        return F.array_remove(F.array(*map(self.slot, self.labels)), NO_SLOT)
 
     def one_hot(self, column: str) -> Column:
         """On indexed rows: this column's part of the vector, as an array of 0 and 1."""

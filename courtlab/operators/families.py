@@ -1,7 +1,6 @@
 """Comparing kinds of binary classifier on the same tallied training and test rows."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
 from pyspark.ml.classification import Classifier, DecisionTreeClassifier, GBTClassifier, LinearSVC
@@ -13,6 +12,7 @@ from courtlab.operators.encoding import Encoding
 from courtlab.operators.logistic import classify, fit_logistic
 from courtlab.operators.metrics import confusion_counts, ranking_quality, with_class_rates
 from courtlab.operators.tally import COUNT, count_where
+from courtlab.session import concurrently
 
 # Fits to a training tally, and returns the test tally with a ``score`` and a 0/1 ``prediction``.
 Family = Callable[[DataFrame, DataFrame], DataFrame]
@@ -21,7 +21,7 @@ Family = Callable[[DataFrame, DataFrame], DataFrame]
 def standard_families(
     encoding: Encoding, label: str, reg_param: float, seed: int
 ) -> dict[str, Family]:
-    """Logistic regression and a linear SVM with the same penalty, and MLlib's default trees."""
+    """Logistic regression and a linear SVM with the same penalty, a tree and boosted trees."""
 
     def logistic(train: DataFrame, test: DataFrame) -> DataFrame:
         model = fit_logistic(train, encoding, label, reg_param)
@@ -33,31 +33,32 @@ def standard_families(
             *test.columns, vector_to_array(score)[1].alias("score"), F.col("prediction").cast("int")
         )
 
+    # A few dozen indicators hold little to learn: longer runs than these gain no held-out accuracy.
     columns = {"labelCol": label, "weightCol": COUNT}
+    svm = LinearSVC(regParam=reg_param, maxIter=20, **columns)
+    tree = DecisionTreeClassifier(maxDepth=5, seed=seed, **columns)
+    boosted = GBTClassifier(maxDepth=5, maxIter=8, stepSize=0.3, seed=seed, **columns)
     return {
         "logistic_regression": logistic,
-        "linear_svm": partial(mllib, LinearSVC(regParam=reg_param, **columns), "rawPrediction"),
-        "decision_tree": partial(mllib, DecisionTreeClassifier(seed=seed, **columns), "probability"),
-        "boosted_trees": partial(mllib, GBTClassifier(seed=seed, **columns), "probability"),
+        "linear_svm": partial(mllib, svm, "rawPrediction"),
+        "decision_tree": partial(mllib, tree, "probability"),
+        "boosted_trees": partial(mllib, boosted, "probability"),
     }
 
 
 def compare_families(
     train: DataFrame, test: DataFrame, label: str, families: Mapping[str, Family]
 ) -> DataFrame:
-    """One row per ``model``, with its test AUC, confusion counts and class rates.
-
-    Each fit is a long run of small jobs, so the families are fitted at the same time.
-    """
+    """One row per ``model``, with its test AUC, confusion counts and class rates."""
     n_train, n_outcomes = train.agg(count_where(), F.count_distinct(label)).first()
     if n_outcomes < 2:
-        raise ValueError(f"classifiers cannot be compared unless training has both values of {label}")
+        raise ValueError(f"comparing classifiers needs training rows with both values of {label}")
 
     def scored_by(name: str) -> DataFrame:
         return families[name](train, test).withColumn("model", F.lit(name))
 
-    with ThreadPoolExecutor(len(families)) as pool:
-        scored = reduce(DataFrame.unionByName, pool.map(scored_by, families))
+    each = concurrently(train.sparkSession, [partial(scored_by, name) for name in families])
+    scored = reduce(DataFrame.unionByName, each)
     quality = ranking_quality(scored, label, "score", ["model"], also=confusion_counts(label))
     sizes = F.lit(n_train).cast("long").alias("n_train"), F.col(COUNT).alias("n_test")
     return with_class_rates(quality.select("model", *sizes, "auc", "tp", "fp", "fn", "tn"))

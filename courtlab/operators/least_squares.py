@@ -1,10 +1,11 @@
 """The small dense solve that a task does for one linear model, once Spark has summed its rows."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-NO_SLOT = -1
+from courtlab.operators.encoding import NO_SLOT
 
 _TOLERANCE = 1e-11
 _MAX_SWEEPS = 1000
@@ -21,29 +22,47 @@ class Penalty(NamedTuple):
     elastic_net: float = 0.0
 
 
+class Cells(NamedTuple):
+    """Rows summed by their indicators.
+
+    ``slots[i]`` lists the slots that hold 1 in cell ``i``, padded with ``NO_SLOT``. The cell has
+    ``counts[i]`` rows, whose labels add up to ``sums[i]`` and their squares to ``squares[i]``.
+    """
+
+    slots: np.ndarray
+    counts: np.ndarray
+    sums: np.ndarray
+    squares: np.ndarray
+
+    def take(self, which: slice | np.ndarray) -> "Cells":
+        """The chosen cells."""
+        return Cells(*(values[which] for values in self))
+
+
 class Fit(NamedTuple):
     """A fitted model. ``support`` counts, per slot, the rows out of ``n_fitted`` that hold it."""
 
+    reg_param: float
+    elastic_net: float
     n_fitted: int
     intercept: float
     weights: np.ndarray
     support: np.ndarray
 
 
-def fit_cells(
-    slots: np.ndarray,
-    counts: np.ndarray,
-    sums: np.ndarray,
-    squares: np.ndarray,
-    width: int,
-    penalty: Penalty,
-) -> Fit:
-    """Fit one model to cells of rows that share their indicators.
+def resamples(cells: Cells, replicates: int, generator: np.random.Generator) -> Iterator[Cells]:
+    """Draw the rows anew with replacement, which for cells of identical rows is a multinomial."""
+    # Cells arrive in any order; sorted, they give a retried task the same draws.
+    order = np.lexsort([cells.sums / cells.counts, *cells.slots.T])
+    slots, counts, sums, squares = cells.take(order)
+    for _ in range(replicates):
+        drawn = generator.multinomial(counts.sum(), counts / counts.sum())
+        yield Cells(slots, drawn, drawn * (sums / counts), drawn * (squares / counts))
 
-    ``slots[i]`` lists the slots that hold 1 in cell ``i``, padded with ``NO_SLOT``. The cell has
-    ``counts[i]`` rows, whose labels add up to ``sums[i]`` and their squares to ``squares[i]``.
-    A constant feature gets weight 0, and a constant label makes every weight 0.
-    """
+
+def fit_cells(cells: Cells, width: int, penalty: Penalty) -> Fit:
+    """Fit one model. A constant feature gets weight 0, and a constant label makes all weights 0."""
+    slots, counts, sums, squares = cells
     n = int(counts.sum())
     mean = sums.sum() / n
     variance = squares.sum() / n - mean**2
@@ -60,7 +79,7 @@ def fit_cells(
         l1 = penalty.reg_param * penalty.elastic_net
         l2 = penalty.reg_param * (1 - penalty.elastic_net) / np.sqrt(variance)
         weights[varying] = _minimise(correlation, target, l1, l2) / spread
-    return Fit(n, float(mean - weights @ support / n), weights, support)
+    return Fit(*map(float, penalty), n, float(mean - weights @ support / n), weights, support)
 
 
 def _sum_by_slot(slots: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:

@@ -7,7 +7,8 @@ with a third of all rows costs its task no more than any other. The models are t
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +18,17 @@ from pyspark.sql import functions as F
 
 from courtlab.operators import least_squares
 from courtlab.operators.encoding import Encoding
-from courtlab.operators.least_squares import NO_SLOT, Fit, Penalty, fit_cells
-from courtlab.operators.models import FIT_SCHEMA, LinearModel, ModelTable
-from courtlab.operators.tally import COUNT, total_of
+from courtlab.operators.least_squares import Cells, Fit, Penalty, fit_cells, resamples
+from courtlab.operators.models import FIT_COLUMNS, LinearModel, ModelTable
+from courtlab.operators.tally import COUNT
+from courtlab.sources.schemas import ddl
 
 # The solver travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(least_squares)
 
 # What one task may have to hold: a square matrix of slots, and a cell per combination of labels.
 MAX_WIDTH = 8192
-MAX_CELLS = 10_000_000
-
-PENALTY_SCHEMA = "reg_param double, elastic_net double"
-
-_REPLICATES_PER_TASK = 50
+MAX_CELLS = 5_000_000
 
 
 def fit_linear(
@@ -41,14 +39,12 @@ def fit_linear(
     penalties: Sequence[Penalty],
 ) -> ModelTable:
     """Fit a model of ``label`` for each group and penalty. Nothing runs until a result is read."""
-    columns, width = list(encoding.labels), encoding.width
+    width = encoding.width
 
-    def fit_group(slots: np.ndarray, cells: Mapping[str, np.ndarray]) -> list[tuple[Penalty, Fit]]:
-        sums = cells[COUNT], cells["_sum"], cells["_squares"]
-        return [(penalty, fit_cells(slots, *sums, width, penalty)) for penalty in penalties]
+    def fit_group(cells: Cells, _key_hash: int) -> list[Fit]:
+        return [fit_cells(cells, width, penalty) for penalty in penalties]
 
-    fits = _fit_groups(_cells(tallied, encoding, label, by), columns, by, fit_group)
-    return ModelTable(encoding, tuple(by), fits)
+    return _fit_groups(_cells(tallied, encoding, label, by), encoding, by, fit_group)
 
 
 def fit_pooled_linear(
@@ -70,28 +66,17 @@ def bootstrap_linear(
     replicates: int,
     seed: int,
 ) -> ModelTable:
-    """Refit each group on at least ``replicates`` resamples of its rows, drawn with replacement.
+    """Refit each group to ``replicates`` resamples of its rows, drawn with replacement.
 
-    Resampling rows is a multinomial draw over their distinct values, so the cost does not depend on
-    the number of rows. ``label`` must take few values.
+    The cost does not depend on the number of rows, but ``label`` must take few values.
     """
-    columns, width = list(encoding.labels), encoding.width
-    tasks, draws = math.ceil(replicates / _REPLICATES_PER_TASK), _REPLICATES_PER_TASK
+    width = encoding.width
 
-    def refit_group(slots: np.ndarray, cells: Mapping[str, np.ndarray]) -> list[tuple[Penalty, Fit]]:
-        # Cells arrive in any order; sorted, they give a retried task the same draws.
-        order = np.lexsort([cells[label], *slots.T])
-        slots, values, counts = slots[order], cells[label][order], cells[COUNT][order]
-        generator = np.random.default_rng(abs(int(cells["_seed"][0])))
-        return [
-            (penalty, fit_cells(slots, drawn, drawn * values, drawn * values**2, width, penalty))
-            for drawn in generator.multinomial(counts.sum(), counts / counts.sum(), draws)
-        ]
+    def refit_group(cells: Cells, key_hash: int) -> list[Fit]:
+        drawn = resamples(cells, replicates, np.random.default_rng([seed, abs(key_hash)]))
+        return [fit_cells(resample, width, penalty) for resample in drawn]
 
-    seeds = F.array(*(F.xxhash64(*by, F.lit(f"{seed}:{task}")) for task in range(tasks)))
-    cells = _cells(tallied, encoding, label, [*by, label]).withColumn("_seed", F.explode(seeds))
-    fits = _fit_groups(cells, columns, [*by, "_seed"], refit_group)
-    return ModelTable(encoding, tuple(by), fits.drop("_seed"))
+    return _fit_groups(_cells(tallied, encoding, label, [*by, label]), encoding, by, refit_group)
 
 
 def _cells(tallied: DataFrame, encoding: Encoding, label: str, by: Sequence[str]) -> DataFrame:
@@ -102,36 +87,52 @@ def _cells(tallied: DataFrame, encoding: Encoding, label: str, by: Sequence[str]
             f"{encoding.width} features in {combinations} combinations are too many to solve in a "
             "task; fit MLlib's LinearRegression to Encoding.vectorize instead"
         )
-    value = F.col(label).cast("double")
-    slots = [F.nvl(encoding.slot(name), F.lit(NO_SLOT)).alias(name) for name in encoding.labels]
+    value = f"double(`{label}`)"
     return (
         encoding.index(tallied)
-        .where(encoding.is_known() & value.isNotNull())
-        .groupBy(*by, *slots)
+        .where(encoding.is_known() & F.isnotnull(label))
+        .groupBy(*by, *(encoding.slot(column).alias(column) for column in encoding.labels))
         .agg(
-            F.sum(COUNT).alias(COUNT),
-            total_of(value).alias("_sum"),
-            total_of(value * value).alias("_squares"),
+            F.expr(f"sum({COUNT}) AS _count"),
+            F.expr(f"sum({COUNT} * {value}) AS _sum"),
+            F.expr(f"sum({COUNT} * {value} * {value}) AS _squares"),
         )
     )
 
 
 def _fit_groups(
     cells: DataFrame,
-    slot_columns: Sequence[str],
+    encoding: Encoding,
     by: Sequence[str],
-    fit_group: Callable[[np.ndarray, Mapping[str, np.ndarray]], list[tuple[Penalty, Fit]]],
-) -> DataFrame:
-    """Hand each group's cells to ``fit_group`` as arrays, and return its fits as rows."""
-    numeric = [name for name, data_type in cells.dtypes if data_type != "string"]
-
-    def fit_table(table: pa.Table) -> pa.Table:
-        arrays = {name: table[name].to_numpy() for name in numeric}
-        fitted = fit_group(np.column_stack([arrays[name] for name in slot_columns]), arrays)
-        keys = {name: pa.repeat(table[name][0], len(fitted)) for name in by}
-        values = zip(*((*map(float, penalty), *fit) for penalty, fit in fitted), strict=True)
-        return pa.table(keys | dict(zip(Penalty._fields + Fit._fields, values, strict=True)))
-
-    key_schema = [f"`{name}` {data_type}" for name, data_type in cells.select(*by).dtypes]
-    schema = ", ".join([*key_schema, PENALTY_SCHEMA, FIT_SCHEMA])
-    return cells.groupBy(*by).applyInArrow(fit_table, schema)
+    fit_group: Callable[[Cells, int], list[Fit]],
+) -> ModelTable:
+    """Hand each group's cells and a hash of its key to ``fit_group``, and return all the fits.
+
+    A group travels to Python as one row, so that thousands of small groups share an Arrow batch.
+    """
+
+    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *slots, counts, sums, squares = map(np.asarray, batch["_cells"].flatten().flatten())
+            together = Cells(np.column_stack(slots), counts, sums, squares)
+            bounds = pairwise(np.cumsum([0, *batch["_cells"].value_lengths().to_pylist()]))
+            key_hashes = batch["_key_hash"].to_pylist()
+            fits = [
+                (row, *fit)
+                for row, (start, end) in enumerate(bounds)
+                for fit in fit_group(together.take(slice(start, end)), key_hashes[row])
+            ]
+            rows, *values = zip(*fits, strict=True)
+            keys = {column: batch[column].take(list(rows)) for column in by}
+            yield pa.record_batch(keys | dict(zip(Fit._fields, values, strict=True)))
+
+    cell = F.struct(*encoding.labels, "_count", "_sum", "_squares")
+    groups = (
+        cells.groupBy(*by)
+        .agg(F.collect_list(cell).alias("_cells"))
+        .where("size(_cells) > 0")
+        .withColumn("_key_hash", F.xxhash64(F.struct(*by)))
+    )
+    key_types = {column: groups.schema[column].dataType.simpleString() for column in by}
+    fits = groups.mapInArrow(fit_batches, ddl({**key_types, **FIT_COLUMNS}))
+    return ModelTable(encoding, tuple(by), fits)

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtlab.operators.sizing import broadcast_threshold, estimated_bytes, measured_bytes
 from courtlab.workspace import materialize
 
 MAX_BROADCAST_BYTES = 128 * 2**20
-# What a broadcast hash table spends on each row, on top of its values.
-_ROW_OVERHEAD_BYTES = 32
 
 # A key is hot if it holds one row in this many, so there are at most this many hot keys.
 _HOT_KEY_ODDS = 1000
@@ -28,12 +27,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     keys = list(on)
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides of a lookup")
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = broadcast_threshold(table.sparkSession)
     if threshold >= 0:
-        if _estimated_bytes(table) <= threshold:
+        if estimated_bytes(table) <= threshold:
             return rows.join(F.broadcast(table), keys, how)
         table = materialize(table)
-        if _measured_bytes(table) <= MAX_BROADCAST_BYTES:
+        if measured_bytes(table) <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
         # A stream cannot be searched for hot keys, but its micro-batch size bounds them.
@@ -41,15 +40,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return _salted_join(rows, table, keys, how)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def _hot_values(rows: DataFrame, value: Column) -> list:
     """The hot values of an expression, from one pass with a fixed-size frequency sketch."""
     sketch = F.call_function("approx_top_k", value, F.lit(_HOT_KEY_ODDS), F.lit(10 * _HOT_KEY_ODDS))

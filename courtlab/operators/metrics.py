@@ -47,7 +47,7 @@ def confusion_counts(label: str, where: Column | None = None) -> list[Column]:
 
 
 def with_class_rates(counts: DataFrame) -> DataFrame:
-    """Add ``accuracy``, and ``precision``, ``recall`` and ``f1`` of class 1, to confusion counts."""
+    """To confusion counts, add ``accuracy`` and class 1's ``precision``, ``recall`` and ``f1``."""
     return counts.selectExpr(
         "*",
         "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy",
@@ -83,7 +83,7 @@ def threshold_sweep(scored: DataFrame, label: str, percents: Sequence[int]) -> D
 
 
 def calibration(scored: DataFrame, label: str, bins: int) -> DataFrame:
-    """Per equal-width ``bin`` of probability: rows, positives, mean probability and observed rate."""
+    """Per equal-width ``bin`` of probability: rows, positives, mean probability and actual rate."""
     probability, actual = F.col("probability"), F.col(label)
     return (
         scored.where(probability.isNotNull())
@@ -119,7 +119,8 @@ def ranking_quality(
     by_score = Window.partitionBy(*by).orderBy(score)
     negatives = F.sum(F.when(positive, 0).otherwise(F.col(COUNT)))
     tied = by_score.rangeBetween(Window.currentRow, Window.currentRow)
-    outranked = F.when(positive & F.isnotnull(score), negatives.over(by_score) - negatives.over(tied) / 2)
+    negatives_below = negatives.over(by_score) - negatives.over(tied) / 2
+    outranked = F.when(positive & F.isnotnull(score), negatives_below)
     auc = F.try_divide(mean_of(F.col("_outranked")), count_where(~positive))
     return (
         scored.withColumn("_outranked", outranked)

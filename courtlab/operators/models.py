@@ -7,20 +7,26 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlab.functions.literals import array_literal
+from courtlab.functions.arrays import array_literal
 from courtlab.operators.encoding import Encoding
 from courtlab.operators.lookup import lookup
 from courtlab.sources.tables import small_table
 from courtlab.workspace import materialize
 
 INTERCEPT = "intercept"
-FIT_SCHEMA = "n_fitted bigint, intercept double, weights array<double>, support array<bigint>"
+FIT_COLUMNS = {
+    "reg_param": "double",
+    "elastic_net": "double",
+    "n_fitted": "bigint",
+    INTERCEPT: "double",
+    "weights": "array<double>",
+    "support": "array<bigint>",
+}
 
 
 def _terms(encoding: Encoding, weights: Column) -> dict[str, Column]:
     return {
-        column: F.coalesce(F.get(weights, encoding.slot(column)), F.lit(0.0))
-        for column in encoding.labels
+        column: F.zeroifnull(F.get(weights, encoding.slot(column))) for column in encoding.labels
     }
 
 
@@ -59,10 +65,7 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class ModelTable:
-    """Any number of models on one encoding: a DataFrame of ``by`` columns and ``FIT_SCHEMA``.
-
-    Further columns tell apart several models of one group, such as one per penalty.
-    """
+    """Any number of models on one encoding: a DataFrame of ``by`` columns and ``FIT_COLUMNS``."""
 
     encoding: Encoding
     by: Sequence[str]

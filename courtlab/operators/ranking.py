@@ -35,11 +35,7 @@ def rows_with_smallest_keys(
     found: dict[tuple, list] = {}
     unsearched = F.isnotnull(key)
     while unsearched is not None:
-        heads = (
-            top_k(rows.where(unsearched).select(*by, key), _KEYS_PER_PASS, [key], by)
-            .groupBy(*by)
-            .agg(F.sort_array(F.collect_set(key)), F.count("*") == _KEYS_PER_PASS)
-        )
+        heads = _lowest_keys(rows.where(unsearched), key, by)
         unsearched = None
         for *group, keys, may_have_more in heads.collect():
             smallest = found.setdefault(tuple(group), [])
@@ -48,11 +44,19 @@ def rows_with_smallest_keys(
                 rest = _in_group(by, group) & (F.col(key) > smallest[-1])
                 unsearched = rest if unsearched is None else unsearched | rest
 
+    last_keys = {group: smallest[-1] for group, smallest in found.items() if smallest}
     wanted = F.lit(False)
-    for group, smallest in found.items():
-        if smallest:
-            wanted |= _in_group(by, group) & (F.col(key) <= smallest[-1])
-    return rows.where(wanted)
+    for group, last in last_keys.items():
+        wanted |= _in_group(by, group) & (F.col(key) <= last)
+    # Said again without the groups, the bound reaches the scan even where they come from a join.
+    return rows.where((F.col(key) <= max(last_keys.values(), default=None)) & wanted)
+
+
+def _lowest_keys(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """Per group: the distinct keys of its lowest rows, and whether it may have further rows."""
+    keys = rows.select(*by, key)
+    lowest = top_k(keys, _KEYS_PER_PASS, [key], by) if by else keys.sort(key).limit(_KEYS_PER_PASS)
+    return lowest.groupBy(*by).agg(F.sort_array(F.collect_set(key)), F.count("*") == _KEYS_PER_PASS)
 
 
 def _in_group(by: Sequence[str], values: Sequence) -> Column:

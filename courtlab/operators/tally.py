@@ -41,5 +41,6 @@ def mean_of(value: Column) -> Column:
 
 def by_label(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Repeat each row for every non-null value in ``columns``, as ``column_name`` and ``label``."""
-    others = [column for column in rows.columns if column not in columns]
-    return rows.unpivot(others, list(columns), "column_name", "label").where(F.isnotnull("label"))
+    pairs = ", ".join(f"'{column}', `{column}`" for column in columns)
+    stacked = rows.selectExpr("*", f"stack({len(columns)}, {pairs}) AS (column_name, label)")
+    return stacked.drop(*columns).where("label IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Judging linear models on rows that they were not fitted to.
+"""Testing linear models on rows that they were not fitted to.
 
 Each scheme copies the tally once per model that a row trains, and fits all the models as groups of
 one job. MLlib's ``CrossValidator`` would pass over the rows for every candidate and fold.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtlab.operators.encoding import Encoding
 from courtlab.operators.least_squares import Penalty
-from courtlab.operators.linear import PENALTY_SCHEMA, fit_linear
+from courtlab.operators.linear import fit_linear
 from courtlab.operators.lookup import lookup
 from courtlab.operators.metrics import regression_scores
 from courtlab.operators.tally import count_where
@@ -35,7 +35,7 @@ def cross_validate(
     """
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
     training = tallied.withColumn("fold", F.explode(other_folds))
-    grid = small_table(tallied.sparkSession, candidates, PENALTY_SCHEMA)
+    grid = small_table(tallied.sparkSession, candidates, "reg_param double, elastic_net double")
     return (
         fit_linear(training, encoding, label, ["fold"], candidates)
         .predict(tallied)
@@ -48,7 +48,7 @@ def cross_validate(
 
 
 def best_candidate(scores: DataFrame) -> tuple[Penalty, float | None]:
-    """The candidate with the lowest mean RMSE and that score; a tie goes to the stronger penalty."""
+    """The candidate with the lowest mean RMSE, and that score. The stronger penalty wins a tie."""
     best = scores.orderBy(F.round("mean_rmse", 12), F.desc("reg_param"), "elastic_net").first()
     return Penalty(best.reg_param, best.elastic_net), best.mean_rmse
 
@@ -64,7 +64,8 @@ def backtest(
     """Score each group's every ``period`` with a model fitted to all of its earlier ones."""
     keys = [period, *by]
     later = Window.partitionBy(*by).orderBy(period).rowsBetween(1, Window.unboundedFollowing)
-    periods = tallied.select(*keys).distinct().withColumn("_later", F.collect_list(period).over(later))
+    later_periods = F.collect_list(period).over(later)
+    periods = tallied.select(*keys).distinct().withColumn("_later", later_periods)
     training = lookup(tallied, periods, keys).withColumn(period, F.explode("_later"))
     return (
         fit_linear(training, encoding, label, keys, [penalty])

@@ -1,8 +1,8 @@
 """Ridge regression with one effect per subject and one per kind of row.
 
 There may be billions of subjects but there are few kinds. A subject's effect has a closed form once
-the kinds' effects are known, so the subjects can be eliminated (a Schur complement). That leaves one
-equation per kind, which Spark sums over the subjects. No vector of subjects is ever collected.
+the kinds' effects are known, so the subjects can be eliminated (a Schur complement). That leaves
+one equation per kind, which Spark sums over the subjects. No vector of subjects is ever collected.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,14 +14,14 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtlab.functions.literals import array_literal
+from courtlab.functions.arrays import array_literal
 from courtlab.operators.encoding import MAX_LABELS
 from courtlab.operators.lookup import lookup
 from courtlab.operators.tally import COUNT
 from courtlab.sources.tables import small_table
 from courtlab.workspace import materialize
 
-# Up to this many kinds their equations are summed in one pass; beyond it they are solved in several.
+# Up to this many kinds their equations are summed in one pass; more are solved in several.
 MAX_DENSE_KINDS = 2500
 
 _SUBJECTS_PER_BLOCK = 1024
@@ -70,14 +70,17 @@ def adjusted_means(
     kind_effects = solve(subjects, counts + penalty, totals - counts * mean)
     effect = (F.col("residual") - _over_own_rows(kind_effects)) / F.col("shrunk_count")
     return subjects.select(
-        subject, COUNT, (F.col("total") / F.col(COUNT)).alias("mean"), (effect + mean).alias("adjusted")
+        subject,
+        COUNT,
+        (F.col("total") / F.col(COUNT)).alias("mean"),
+        (effect + mean).alias("adjusted"),
     )
 
 
 def _over_own_rows(per_kind: np.ndarray) -> Column:
     """The sum of a value per kind over the subject's rows."""
     values = array_literal(per_kind.tolist(), "double")
-    return F.aggregate("kinds", F.lit(0.0), lambda total, own: total + own[COUNT] * values[own["kind"]])
+    return F.aggregate("kinds", F.lit(0.0), lambda so_far, own: so_far + own.n * values[own.kind])
 
 
 def _solve_in_one_pass(

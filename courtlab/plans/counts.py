@@ -1,6 +1,6 @@
 """Counts and data checks on the stored shots, to read before trusting any model."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlab.functions.shots import (
@@ -77,13 +77,12 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each cohort's shots and players, to see that both are large enough to model."""
-    players = read_table(spark, data_dir, "shots").groupBy("player_name").count()
-    both_cohorts = Window.partitionBy()
+    shots = read_table(spark, data_dir, "shots")
     return (
-        with_cohort(players, read_table(spark, data_dir, "all_stars"))
+        with_cohort(shots.groupBy("player_name").count(), read_table(spark, data_dir, "all_stars"))
         .groupBy(COHORT)
         .agg(F.sum("count").alias("n_shots"), F.count("player_name").alias("n_players"))
-        .withColumn("share", F.col("n_shots") / F.sum("n_shots").over(both_cohorts))
+        .withColumn("share", F.col("n_shots") / shots.agg(F.count("*")).scalar())
     )
 
 
@@ -131,9 +130,8 @@ def shot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # Counting ids shuffles every one of them. Done apart, that shuffle carries no fault counters.
     seasons = read_table(spark, data_dir, "shots").groupBy("season")
     ids = seasons.agg(F.count_distinct("shot_id").alias("n_ids"))
-    counted = seasons.agg(
-        F.count("*").alias("n_rows"), *(F.count_if(test).alias(name) for name, test in faults.items())
-    )
+    counters = [F.count_if(is_faulty).alias(name) for name, is_faulty in faults.items()]
+    counted = seasons.agg(F.count("*").alias("n_rows"), *counters)
     return counted.join(ids, "season").selectExpr(
         "season", "n_rows", "n_rows - n_ids AS n_repeated_ids", *faults
     )

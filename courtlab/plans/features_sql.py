@@ -6,7 +6,8 @@ _COLUMNS = ("action_type", "zone_name", "zone_range")
 
 
 def _index(column: str) -> str:
-    return f"(SELECT label_index FROM dictionary WHERE column_name = '{column}' AND label = {column})"
+    return f"""
+    (SELECT label_index FROM dictionary WHERE column_name = '{column}' AND label = {column})"""
 
 
 def _label_count(column: str) -> str:

@@ -85,7 +85,7 @@ def load_shots(store: Store, lines: DataFrame, roster_files: DataFrame) -> DataF
 def shot_load_and_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the season and roster files into enriched shots, quarantine bad lines, and count both."""
+    """Load season and roster files into enriched shots, quarantine bad lines, and count both."""
     return load_shots(
         output_store(spark, output_dir),
         read_table(spark, data_dir, "season_lines"),

@@ -19,9 +19,9 @@ def _field(name: str) -> str:
     return f"nullif(fields[list_position(names, '{name}')], '')"
 
 
-def _number(text: str, data_type: str) -> str:
-    pattern = _DECIMAL if data_type == "DOUBLE" else _INTEGER
-    return f"CASE WHEN regexp_full_match({text}, {pattern}) THEN TRY_CAST({text} AS {data_type}) END"
+def _number(text: str, kind: str) -> str:
+    pattern = _DECIMAL if kind == "DOUBLE" else _INTEGER
+    return f"TRY_CAST(CASE WHEN regexp_full_match({text}, {pattern}) THEN {text} END AS {kind})"
 
 
 # Defines headers, and checked: every data line with its values and the reason to reject it.

@@ -1,6 +1,6 @@
 """Does a shot's action and place predict whether it goes in? Jobs on the make classifier.
 
-One logistic model covers both cohorts. It is fitted to the training shots and judged on the rest.
+One logistic model covers both cohorts. It is fitted to the training shots and tested on the rest.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +53,7 @@ def _classified(shots: DataFrame, *columns: str) -> ShotTally:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the classifier on held-out shots: accuracy, and precision, recall and F1 of a make."""
+    """Measure the classifier on held-out shots: accuracy, and a make's precision, recall and F1."""
     return held_out_metrics(_classified(labelled_shots(spark, data_dir)).rows)
 
 
@@ -70,6 +70,11 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("shot_id", OUTCOME, "probability", "prediction")
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the held-out shots by actual and predicted outcome."""
+    return metrics.confusion_matrix(_classified(labelled_shots(spark, data_dir)).test, OUTCOME)
+
+
 def confusion_matrix_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the held-out confusion matrix down by cohort, to see whom the classifier gets wrong."""
     classified = _classified(cohort_shots(spark, data_dir), COHORT)
@@ -123,6 +128,7 @@ JOBS = (
     classification_metrics,
     logistic_coefficients,
     logistic_predictions,
+    confusion_matrix,
     confusion_matrix_by_cohort,
     classifier_ranking_quality,
     classifier_calibration,

@@ -5,7 +5,7 @@ A positive difference therefore does not by itself mean that All-Stars score mor
 ``expected_points_by_shot_kind`` answers that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlab.functions.splits import in_training
@@ -82,7 +82,7 @@ def _held_out(shots: DataFrame) -> DataFrame:
 
 
 def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each cohort's point model and report held-out error and predicted against actual points."""
+    """Fit each cohort's point model; report held-out error and predicted against actual points."""
     tallied = tally_points(cohort_shots(spark, data_dir))
     return held_out_report(tallied, fit_point_models(tallied))
 
@@ -177,17 +177,17 @@ def cohort_gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     all_star = F.col(COHORT) == 1
     model = fit_pooled_linear(tallied.rows.where(~all_star), tallied.encoding, POINTS, RIDGE)
 
+    def gap_in(part: str) -> Column:
+        ours, theirs = (mean_of(F.when(side, F.col(part))) for side in (all_star, ~all_star))
+        return (ours - theirs).alias(part)
+
     # The others' residuals average zero, so execution too is a difference of the cohorts' means.
     parts = model.terms()
     parts["execution"] = F.col(POINTS) - sum(parts.values())
-    gaps = [
-        (mean_of(F.when(all_star, F.col(name))) - mean_of(F.when(~all_star, F.col(name)))).alias(name)
-        for name in parts
-    ]
     return (
         tallied.encoding.index(tallied.rows)
         .withColumns(parts)
-        .agg(*gaps)
+        .agg(*map(gap_in, parts))
         .unpivot([], list(parts), "component", "points_per_shot")
         .dropna()
     )

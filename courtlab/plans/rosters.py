@@ -49,7 +49,7 @@ def _player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the roster's distinct names with their years and the number of shots that each matches."""
+    """List the roster's distinct names, their years, and how many shots each one matches."""
     members = (
         read_table(spark, data_dir, "all_stars")
         .where(F.isnotnull("player"))
@@ -65,28 +65,36 @@ def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.join(shooters, "player", "left").fillna({"n_shots": 0})
 
 
+def misspelt_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each roster ``player`` with the shooters whose ``player_name`` it nearly spells."""
+    listed = read_table(spark, data_dir, "all_stars").select("player").dropna().distinct()
+    return near_matches(listed, _shots_per_player(spark, data_dir), "player", "player_name")
+
+
 def roster_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find shooters whom the roster misses through case, spaces, lost accents or a stray letter."""
-    roster = read_table(spark, data_dir, "all_stars")
-    listed = roster.select("player").dropna().distinct()
-    pairs = near_matches(listed, _shots_per_player(spark, data_dir), "player", "player_name")
-    return with_cohort(pairs, roster).select(
-        "player", "player_name", "match_rule", "n_shots", (F.col(COHORT) == 1).alias("already_member")
+    """Find shooters that the roster misses through case, spaces, lost accents or a stray letter."""
+    return (
+        with_cohort(misspelt_selections(spark, data_dir), read_table(spark, data_dir, "all_stars"))
+        .withColumn("already_member", F.col(COHORT) == 1)
+        .select("player", "player_name", "match_rule", "n_shots", "already_member")
     )
 
 
-def cohort_flag_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag each shot by whether its shooter was an All-Star ever, in that season, or before it."""
-    shots = read_table(spark, data_dir, "shots").select("shot_id", "season", "player_name")
-    years = selection_years(read_table(spark, data_dir, "all_stars"))
-    flags = {
+def with_season_flags(shots: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add ``is_all_star`` (selected ever), ``is_season_all_star`` and ``was_all_star`` (before)."""
+    conditions = {
         COHORT: F.isnotnull("years"),
         "is_season_all_star": F.array_contains("years", F.col("season")),
         "was_all_star": F.array_min("years") < F.col("season"),
     }
-    return lookup(shots, years, ["player_name"]).select(
-        *shots.columns, *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in flags.items())
-    )
+    flags = [F.when(holds, 1).otherwise(0).alias(name) for name, holds in conditions.items()]
+    return lookup(shots, selection_years(roster), ["player_name"]).select(*shots.columns, *flags)
+
+
+def cohort_flag_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag each shot by whether its shooter was an All-Star ever, in that season, or before it."""
+    shots = read_table(spark, data_dir, "shots").select("shot_id", "season", "player_name")
+    return with_season_flags(shots, read_table(spark, data_dir, "all_stars"))
 
 
 def selection_stage_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +120,9 @@ def top_unselected_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each season's ten best scorers who are not on its roster: overlooked, or misspelt."""
     selected = F.array_contains("years", F.col("season")).eqNullSafe(True)
     unselected = _player_seasons(spark, data_dir).where(~selected)
-    return top_k(unselected, TOP_SCORERS, [F.desc("points"), "player_name"], by=["season"]).select(
-        "season", "rank", "player_name", "n_shots", "points", F.isnotnull("years").alias("ever_selected")
-    )
+    top = top_k(unselected, TOP_SCORERS, [F.desc("points"), "player_name"], by=["season"])
+    ever_selected = F.isnotnull("years").alias("ever_selected")
+    return top.select("season", "rank", "player_name", "n_shots", "points", ever_selected)
 
 
 def merge_selections(stored: DataFrame, typed: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _MOST_FREQUENT_PLAYERS = 25
 
 
 def label_efficiency_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the cohorts' observed make rate and points for each label, as a check on the models."""
+    """Compare the cohorts' observed make rate and points per label, as a check on the models."""
 
     def efficiency(prefix: str, cohort: int) -> list[Column]:
         own = F.col(COHORT) == cohort
@@ -60,7 +60,7 @@ def shot_chart_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shot_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how each cohort's mix of shots shifts by season, to judge whether seasons can pool."""
+    """Measure how each cohort's mix of shots shifts by season, to see if seasons can be pooled."""
     shots = cohort_shots(spark, data_dir).where(has_features())
     return mix_drift(tally(shots, *FEATURES, COHORT, "season"), FEATURES, "season", [COHORT])
 
@@ -78,7 +78,9 @@ def approx_distinct_shooters(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     bits = _DISTINCT_SKETCH_BITS
     sketches = [F.theta_sketch_agg(value, bits).alias(name) for name, value in counted.items()]
-    estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, bits)).alias(name) for name in counted]
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, bits)).alias(name) for name in counted
+    ]
     return (
         read_table(spark, data_dir, "shots")
         .where(F.isnotnull("action_type"))

@@ -1,4 +1,4 @@
-"""The steps that the jobs share: labelling shots, flagging All-Stars and tallying for the models."""
+"""Steps that the jobs share: labelling shots, flagging All-Stars and tallying for the models."""
 
 from dataclasses import dataclass
 
@@ -31,7 +31,8 @@ def with_labels(shots: DataFrame) -> DataFrame:
 
 def with_cohort(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Add ``is_all_star``. One selection in any year makes a player an All-Star in all seasons."""
-    return flag_members(rows, roster.select(F.col("player").alias("player_name")), ["player_name"], COHORT)
+    members = roster.withColumnRenamed("player", "player_name")
+    return flag_members(rows, members, ["player_name"], COHORT)
 
 
 def labelled_shots(spark: SparkSession, data_dir: str) -> DataFrame:

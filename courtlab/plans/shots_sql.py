@@ -19,7 +19,8 @@ def enriched(table: str, roster: str = "all_stars") -> str:
 
 def by_label(table: str) -> str:
     """A subquery: ``table`` with a row per non-null feature, as ``column_name`` and ``label``."""
-    return f"(UNPIVOT {table} ON action_type, zone_name, zone_range INTO NAME column_name VALUE label)"
+    return f"""
+    (UNPIVOT {table} ON action_type, zone_name, zone_range INTO NAME column_name VALUE label)"""
 
 
 ENRICHED = enriched("shots")

@@ -1,6 +1,6 @@
 """The whole study in one run: from raw season and roster files to a set of result tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from courtlab.plans.point_models import (
     top_gaps,
 )
 from courtlab.plans.shots import COHORT, IN_TRAINING, OUTCOME, ShotTally, has_features
+from courtlab.session import concurrently
 from courtlab.sources.raw_files import read_roster_files, read_season_lines
 from courtlab.sources.season_files import write_checked_lines
 from courtlab.sources.store import Commit, output_store
@@ -41,15 +42,19 @@ def run_study(
     partial results and can simply be started again.
     """
     lines = enrich_lines(read_season_lines(spark, seasons), read_roster_files(spark, rosters))
-    with output_store(spark, output_dir).commit() as commit, ThreadPoolExecutor() as pool:
+    with output_store(spark, output_dir).commit() as commit:
         write_checked_lines(commit, lines, incomplete_shots=F.isnull("reason") & ~has_features())
         usable = commit.read("shots", ENRICHED_SCHEMA)
         loaded = usable.unionByName(commit.read("incomplete_shots", ENRICHED_SCHEMA))
-
-        counting = pool.submit(_count_shots, commit, loaded)
         tallied = tally_points(usable, OUTCOME)
-        classifying = pool.submit(_model_makes, commit, tallied)
-        tables = _model_points(commit, tallied) | classifying.result() | counting.result()
+
+        steps = [
+            partial(_count_shots, commit, loaded),
+            partial(_model_makes, commit, tallied),
+            partial(_model_points, commit, tallied),
+        ]
+        counts, makes, points = concurrently(spark, steps)
+        tables = counts | makes | points
         return tables | _write(commit, summary=_summarise(tables))
 
 
@@ -60,11 +65,13 @@ def shot_study(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def _write(commit: Commit, **tables: DataFrame) -> Tables:
-    return {name: commit.write(name, rows) for name, rows in tables.items()}
+    writes = [partial(commit.write, name, rows) for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(commit.spark, writes), strict=True))
 
 
 def _count_shots(commit: Commit, shots: DataFrame) -> Tables:
-    return _write(commit, outcome_counts=shots.agg(*outcome_totals()), shot_preview=first_shots(shots))
+    counts = shots.agg(*outcome_totals())
+    return _write(commit, outcome_counts=counts, shot_preview=first_shots(shots))
 
 
 def _model_makes(commit: Commit, tallied: ShotTally) -> Tables:

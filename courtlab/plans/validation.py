@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtlab.functions.arrays import named_rows
 from courtlab.functions.splits import FOLDS, SEED, fold_number
-from courtlab.operators.linear import bootstrap_linear, fit_pooled_linear
+from courtlab.operators.linear import bootstrap_linear, fit_linear, fit_pooled_linear
+from courtlab.operators.membership import flag_members
 from courtlab.operators.metrics import regression_scores
+from courtlab.operators.tally import COUNT
 from courtlab.operators.tuning import ablate, backtest, best_candidate, cross_validate, penalty_grid
 from courtlab.plans.point_models import compare_cohorts, fit_point_models, tally_points
+from courtlab.plans.rosters import misspelt_selections, with_season_flags
 from courtlab.plans.shots import (
     COHORT,
+    FEATURES,
     IN_TRAINING,
     POINTS,
     RIDGE,
@@ -20,6 +25,7 @@ from courtlab.plans.shots import (
     tally_shots,
     training_flag,
 )
+from courtlab.sources.tables import read_table
 
 # The tuning grid: three strengths, each as ridge, elastic net and lasso.
 CANDIDATES = penalty_grid(reg_params=(0.1, 0.01, 0.001), elastic_nets=(0.0, 0.5, 1.0))
@@ -90,10 +96,34 @@ def coefficient_gap_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame
     return differences.join(errors, "feature", "left")
 
 
+def cohort_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat the cohort comparison under other rules for who is an All-Star.
+
+    ``any_year`` is the study's rule. ``same_season`` needs a selection in the shot's own season,
+    and ``repaired_names`` also admits the shooters whom the roster misspells. A difference that
+    holds under all three does not hang on how the roster was read.
+    """
+    shots = with_season_flags(
+        labelled_shots(spark, data_dir), read_table(spark, data_dir, "all_stars")
+    )
+    shots = flag_members(shots, misspelt_selections(spark, data_dir), ["player_name"], "misspelt")
+    tallied = tally_points(shots, "is_season_all_star", "misspelt")
+
+    rules = {
+        "any_year": F.col(COHORT),
+        "same_season": F.col("is_season_all_star"),
+        "repaired_names": F.greatest(COHORT, "misspelt"),
+    }
+    training = tallied.train.select(*FEATURES, POINTS, COUNT, named_rows(rules, "rule", COHORT))
+    models = fit_linear(training, tallied.encoding, POINTS, ["rule", COHORT], [RIDGE])
+    return compare_cohorts(models)
+
+
 JOBS = (
     cv_grid_scores,
     cv_best_model,
     season_backtest,
     feature_ablation,
     coefficient_gap_uncertainty,
+    cohort_rule_sensitivity,
 )

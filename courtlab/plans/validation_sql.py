@@ -1,5 +1,6 @@
 """The ridge jobs of ``validation`` in DuckDB SQL."""
 
+from courtlab.plans.rosters_sql import ROSTER_NAME_REPAIR
 from courtlab.plans.shots_sql import R2, RMSE, TOTALS, with_ridge
 
 _EARLIER_SEASONS = """
@@ -12,7 +13,8 @@ SELECT season, is_all_star, n_train, count(*) AS n_test, {RMSE} AS rmse, {R2} AS
 FROM kept JOIN models ON model = [season, is_all_star]
 GROUP BY season, is_all_star, n_train"""
 
-_VARIANTS = "(SELECT *, unnest(['none', 'action_type', 'zone_name', 'zone_range']) AS left_out FROM kept)"
+_VARIANTS = """
+(SELECT *, unnest(['none', 'action_type', 'zone_name', 'zone_range']) AS left_out FROM kept)"""
 
 _WITHOUT_A_COLUMN = f"""
 SELECT left_out || is_all_star AS model, shot_value,
@@ -26,3 +28,21 @@ SELECT is_all_star, left_out, {RMSE} AS rmse, {R2} AS r2
 FROM {_VARIANTS} JOIN models ON model = left_out || is_all_star
 WHERE NOT in_training
 GROUP BY is_all_star, left_out"""
+
+_UNDER_EACH_RULE = f"""
+SELECT *, {{'rule': 'any_year', 'member': is_all_star = 1}} AS model FROM kept WHERE in_training
+UNION ALL
+SELECT *, ('same_season',
+           EXISTS (FROM all_stars WHERE player = player_name AND selection_year = season))
+FROM kept WHERE in_training
+UNION ALL
+SELECT *, ('repaired_names',
+           (is_all_star = 1 OR player_name IN (SELECT player_name FROM ({ROSTER_NAME_REPAIR})))
+           IS TRUE)
+FROM kept WHERE in_training"""
+
+COHORT_RULE_SENSITIVITY = f"""{with_ridge(_UNDER_EACH_RULE)}
+SELECT model.rule AS rule, feature, max(coefficient) FILTER (model.member) AS as_coefficient,
+       max(coefficient) FILTER (NOT model.member) AS non_as_coefficient,
+       as_coefficient - non_as_coefficient AS difference
+FROM weights GROUP BY rule, feature"""

@@ -1,9 +1,14 @@
-"""The Spark session that the command line runs with."""
+"""Starting a Spark session, and running several of its jobs at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     # Lets Spark drop the checkpoints of DataFrames that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -14,6 +19,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Tables are partitioned by a few seasons, so a task can write them all without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -23,3 +30,13 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``SETTINGS``; the master and cluster size come from spark-submit."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("courtlab").config(map=settings).getOrCreate()
+
+
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps side by side, for work that is many small Spark jobs in a row.
+
+    The steps inherit the caller's job group and tags, so they are cancelled along with it.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

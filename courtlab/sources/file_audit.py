@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlab.functions.csv import TYPES_BY_WIDTH, narrowest_type
-from courtlab.functions.literals import array_literal
+from courtlab.functions.arrays import array_literal
+from courtlab.functions.csv import TYPES_BY_WIDTH, csv_fields, narrowest_type
 from courtlab.operators.lookup import lookup
-from courtlab.sources.season_files import as_header, file_headers, is_data_line, with_fields
+from courtlab.operators.sizing import spread
+from courtlab.sources.season_files import as_header, file_headers, is_data_line
 from courtlab.workspace import materialize
 
 
@@ -40,11 +41,12 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
     """
     headers = materialize(file_headers(lines))
     layouts = headers.select("file_name", "header", F.size("names").alias("n_columns"))
-    data = lookup(lines.where(is_data_line()), layouts, ["file_name"], "inner")
+    data = lookup(spread(lines, "line_id").where(is_data_line()), layouts, ["file_name"], "inner")
+    well_formed = F.when(F.array_size("fields") == F.col("n_columns"), F.col("fields"))
     widths = (
-        with_fields(data.where(as_header() != F.col("header")))
-        .where(F.array_size("fields") == F.col("n_columns"))
-        .select("file_name", F.posexplode("fields").alias("position", "field"))
+        data.where(as_header() != F.col("header"))
+        .withColumn("fields", csv_fields(F.col("line_text")))
+        .select("file_name", F.posexplode(well_formed).alias("position", "field"))
         .groupBy("file_name", "position")
         .agg(F.max(narrowest_type(F.col("field"))).alias("width"))
     )

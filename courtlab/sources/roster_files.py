@@ -17,8 +17,9 @@ def roster_records(files: DataFrame) -> DataFrame:
         parse_field(F.get("fields", position), data_type).alias(name)
         for position, (name, data_type) in enumerate(ALL_STARS.items())
     ]
+    records = F.posexplode(csv_records(F.col("csv_text"))).alias("number", "record")
     return (
-        files.select("file_id", F.posexplode(csv_records(F.col("csv_text"))).alias("number", "record"))
+        files.select("file_id", records)
         .where(F.col("number") > 0)
         .withColumn("fields", csv_fields(F.col("record")))
         .where(F.isnotnull("fields"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtlab.functions.csv import csv_fields, parse_field, without_byte_order_mark
 from courtlab.operators.lookup import lookup
+from courtlab.operators.sizing import spread
 from courtlab.sources.schemas import ATTEMPT, SEASON_LINES, SHOTS
 from courtlab.sources.store import Commit
 
@@ -20,6 +21,8 @@ BAD_NUMBER = "bad_number"
 LOADED_SHOTS = {**SHOTS, "file_name": "string", "line_no": "bigint"}
 QUARANTINE = {**SEASON_LINES, "reason": "string"}
 
+_NUMBERS = [name for name, data_type in ATTEMPT.items() if data_type != "string"]
+
 
 def season_of_file() -> Column:
     """The first four consecutive digits of ``file_name``, or null."""
@@ -37,7 +40,7 @@ def is_data_line() -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file with a line 1: ``header``, its text, and ``names``, empty if its quoting is broken."""
+    """Per file with a line 1: that ``header`` and its ``names``, none if its quoting is broken."""
     return (
         lines.where(F.col("line_no") == 1)
         .select("file_name", as_header().alias("header"))
@@ -45,35 +48,39 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the values of each line."""
-    # Catalyst would copy a plain column's expression into every filter on it, and split each line
-    # many times over. What a generator puts out is computed once.
-    return lines.withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text")))))
-
-
 def check_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Every data line with its ``season``, typed values and ``reason``, which is null if it is sound.
+    """Every data line with its ``season``, typed values and the ``reason``, if any, to reject it.
 
     ``headers`` are those of ``file_headers``, and by default come from ``lines`` themselves.
     """
     if headers is None:
         headers = file_headers(lines)
-    positions = F.transform(F.lit(list(ATTEMPT)), lambda name: F.array_position("names", name) - 1)
-    layouts = headers.select(
-        "file_name", F.size("names").alias("n_columns"), positions.cast("array<int>").alias("positions")
+    layouts = headers.withColumn("season", season_of_file()).selectExpr(
+        "file_name",
+        "season",
+        "size(names) AS n_columns",
+        *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in ATTEMPT),
+    )
+    texts = (
+        lookup(spread(lines, "line_id").where(is_data_line()), layouts, ["file_name"])
+        .withColumn("fields", csv_fields(F.col("line_text")))
+        .selectExpr(
+            "*",
+            "array_size(fields) <=> n_columns AS well_formed",
+            *(f"get(fields, {name}_at) AS {name}_text" for name in ATTEMPT),
+        )
+    )
+    typed = {name: parse_field(F.col(f"{name}_text"), kind) for name, kind in ATTEMPT.items()}
+    unread = " OR ".join(f"{name}_text <> '' AND {name} IS NULL" for name in _NUMBERS)
+    reason = F.expr(
+        f"""CASE WHEN n_columns IS NULL THEN '{NO_HEADER}'
+                 WHEN NOT well_formed THEN '{BAD_FIELDS}'
+                 WHEN {unread} THEN '{BAD_NUMBER}' END"""
     )
-    split = with_fields(lookup(lines.where(is_data_line()), layouts, ["file_name"]))
-
-    text = {name: F.expr(f"get(fields, positions[{i}])") for i, name in enumerate(ATTEMPT)}
-    typed = {name: parse_field(text[name], data_type) for name, data_type in ATTEMPT.items()}
-    reason = F.when(F.isnull("n_columns"), NO_HEADER)
-    reason = reason.when(~F.array_size("fields").eqNullSafe(F.col("n_columns")), BAD_FIELDS)
-    for name, data_type in ATTEMPT.items():
-        if data_type != "string":
-            reason = reason.when(F.isnull(name) & (text[name] != ""), BAD_NUMBER)
-    return split.withColumns(typed).select(
-        *SEASON_LINES, season_of_file().alias("season"), *ATTEMPT, reason.alias("reason")
+    # Catalyst would push a filter on a plain column down to the scan, and split each line again for
+    # every field that the filter uses. It leaves a filter on a generator's output where it is.
+    return texts.withColumns(typed).select(
+        *SEASON_LINES, "season", *ATTEMPT, F.explode(F.array(reason)).alias("reason")
     )
 
 

@@ -20,34 +20,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtlab.sources.filesystem import FileSystem
 from courtlab.sources.tables import small_table
 from courtlab.workspace import new_folder
 
 _TABLE = "table"
 
 
-class _Files:
-    """The few file operations needed, on whichever file system holds ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
-
-    def names_in(self, folder: str) -> list[str]:
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
-
-    def make_folder(self, folder: str) -> None:
-        self._system.mkdirs(self._path(folder))
-
-    def touch(self, path: str) -> None:
-        self._system.create(self._path(path), False).close()
-
-
 @dataclass(frozen=True)
 class Commit:
     """A set of tables being written."""
@@ -63,10 +42,10 @@ class Commit:
 
     def route(self, rows: DataFrame, tables: Mapping[str, Column], otherwise: str) -> None:
         """Write several tables in one pass. A row goes to the first whose condition it meets."""
-        destination = F.coalesce(*(F.when(test, name) for name, test in tables.items()), F.lit(otherwise))
-        routed = rows.withColumn(_TABLE, destination)
+        candidates = [F.when(condition, table) for table, condition in tables.items()]
+        routed = rows.withColumn(_TABLE, F.coalesce(*candidates, F.lit(otherwise)))
         routed.write.mode("append").partitionBy(_TABLE).parquet(self.path)
-        files = _Files(self.spark, self.path)
+        files = FileSystem(self.spark, self.path)
         for table in (*tables, otherwise):
             files.make_folder(self._folder(table))
 
@@ -89,7 +68,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._files = _Files(spark, self.path)
+        self._files = FileSystem(spark, self.path)
         markers = sorted(self._files.names_in(f"{self.path}/_published"))
         self._commits = {int(name.partition("-")[0]): name for name in markers}
 
@@ -110,7 +89,7 @@ class Store:
             raise ValueError(f"commit {number} is already published in {self.path}")
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         yield Commit(self.spark, number, f"{self.path}/commit={name}")
-        self._files.touch(f"{self.path}/_published/{name}")
+        self._files.make_empty_file(f"{self.path}/_published/{name}")
         self._commits[number] = name
 
     def last_commit_of(self, table: str) -> int | None:
@@ -148,7 +127,7 @@ class Store:
         return f"{self.path}/commit={self._commits[number]}/{_TABLE}={table}"
 
     def _holds(self, number: int, table: str) -> bool:
-        return self._files.exists(self._folder(number, table))
+        return self._files.is_folder(self._folder(number, table))
 
 
 def output_store(spark: SparkSession, output_dir: str | None) -> Store:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from courtlab.sources.filesystem import FileSystem
 from courtlab.sources.schemas import TABLES, ddl
 
 # A backlog is worked off in micro-batches of this size, so a stop loses at most that much work.
@@ -28,13 +29,13 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
     """Read an input table as a stream of its files, with its declared schema."""
-    # Spark streams a lone file only through a glob; the braces make one that matches just the table.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return (
-        spark.readStream.schema(ddl(TABLES[name]))
-        .option("maxBytesPerTrigger", batch_bytes)
-        .parquet(table_path(folder, f"{{{name}}}"))
-    )
+    path = table_path(data_dir, name)
+    if not FileSystem(spark, path).is_folder(path):
+        # Spark streams a lone file only through a glob. This one matches just that file.
+        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
+        path = table_path(folder, f"{{{name}}}")
+    reader = spark.readStream.schema(ddl(TABLES[name]))
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

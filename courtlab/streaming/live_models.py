@@ -103,7 +103,11 @@ def stream_make_probabilities(
 
 
 def start_model_monitor(
-    feed: DataFrame, roster: DataFrame, models: ModelTable, store: Store, interval: str | None = None
+    feed: DataFrame,
+    roster: DataFrame,
+    models: ModelTable,
+    store: Store,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each day's error per cohort over the unvoided deliveries that the models can score."""
     enriched = with_cohort(with_labels(feed.where(~F.col("voided"))), roster)
@@ -177,7 +181,11 @@ def stream_unseen_labels(
 
 
 def start_ridge_refresh(
-    feed: DataFrame, roster: DataFrame, history: ShotTally, store: Store, interval: str | None = None
+    feed: DataFrame,
+    roster: DataFrame,
+    history: ShotTally,
+    store: Store,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Refit both point models after each micro-batch, to the history and all first reports so far.
 

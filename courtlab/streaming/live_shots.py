@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtlab.operators.ranking import latest_per_key
 from courtlab.plans.shots import COHORT, OUTCOME, POINTS, with_cohort, with_labels
-from courtlab.sources.schemas import ATTEMPT, FEED_VERSION, ddl
+from courtlab.sources.schemas import FEED_VERSION, SHOTS, ddl
 from courtlab.sources.store import Commit, Store, output_store
 from courtlab.sources.tables import read_table, stream_table
 from courtlab.streaming.sinks import AppendedTable, KeyedTable, LiveReport, commit_each_batch
@@ -19,15 +19,22 @@ _ENRICHED = AppendedTable(
     {"delivery_id": "bigint", **_DELIVERY, "player_name": "string", **_LABELS},
 )
 # Withdrawn shots stay in these two tables, so that an older report cannot bring them back.
-_VERSIONS = KeyedTable("shots", {**_DELIVERY, "season": "int", **ATTEMPT}, ["shot_id"], FEED_VERSION)
-_COUNTED = KeyedTable("counted", {**_DELIVERY, "season": "int", **_LABELS}, ["shot_id"], FEED_VERSION)
+_VERSIONS = KeyedTable("shots", {**_DELIVERY, **SHOTS}, ["shot_id"], FEED_VERSION)
+_COUNTED = KeyedTable(
+    "counted", {**_DELIVERY, "season": "int", **_LABELS}, ["shot_id"], FEED_VERSION
+)
 
-_TOTALS_SCHEMA = f"season int, {COHORT} int, total bigint, made bigint, missed bigint, points bigint"
+_TOTALS = {"total": "bigint", "made": "bigint", "missed": "bigint", "points": "bigint"}
 
 _HOURLY = LiveReport(
     "hourly_efficiency",
     key={"shot_day": "date", "shot_hour": "int", COHORT: "int"},
-    figures={"n_shots": "bigint", "made": "bigint", "points": "bigint", "points_per_shot": "double"},
+    figures={
+        "n_shots": "bigint",
+        "made": "bigint",
+        "points": "bigint",
+        "points_per_shot": "double",
+    },
 )
 # First reports that agree in these columns are one shot, sent again.
 _SAME_REPORT = ("shot_id", "shot_at", "player_name", "event_type", "shot_type")
@@ -112,13 +119,12 @@ def start_outcome_counts(
             _COUNTED.upsert(store, commit, arrived)
             before = _COUNTED.read(store, keys=arrived.select("shot_id"))
             now = latest_per_key(arrived.unionByName(before), ["shot_id"], FEED_VERSION)
-            totals = read_outcome_counts(store)
             updated = (
                 _contributions(now, +1)
                 .unionByName(_contributions(before, -1))
-                .unionByName(totals)
+                .unionByName(read_outcome_counts(store))
                 .groupBy("season", COHORT)
-                .agg(*(F.sum(name).alias(name) for name in totals.columns[2:]))
+                .agg(*(F.sum(name).alias(name) for name in _TOTALS))
             )
             commit.write("totals", updated.where(F.col("total") > 0))
         finally:
@@ -130,7 +136,7 @@ def start_outcome_counts(
 
 def read_outcome_counts(store: Store) -> DataFrame:
     """The totals as of the last published micro-batch."""
-    return store.latest("totals", _TOTALS_SCHEMA)
+    return store.latest("totals", ddl({"season": "int", COHORT: "int", **_TOTALS}))
 
 
 def stream_outcome_counts(
@@ -152,9 +158,10 @@ def start_hourly_efficiency(
     report. Run it with the RocksDB state store, as ``courtlab.session`` does.
     """
     reports = first_reports(feed).where(F.isnotnull("shot_at")).select(*_SAME_REPORT).distinct()
+    hour = F.to_date("shot_at").alias("shot_day"), F.hour("shot_at").alias("shot_hour")
     hourly = (
         with_cohort(with_labels(reports), roster)
-        .groupBy(F.to_date("shot_at").alias("shot_day"), F.hour("shot_at").alias("shot_hour"), COHORT)
+        .groupBy(*hour, COHORT)
         .agg(
             F.count("*").alias("n_shots"),
             F.sum(OUTCOME).alias("made"),
@@ -176,7 +183,8 @@ def stream_hourly_efficiency(
     """Track each cohort's shooting by the hour, despite late and resent reports."""
     store = output_store(spark, output_dir)
     feed = stream_table(spark, data_dir, "shot_feed")
-    start_hourly_efficiency(feed, read_table(spark, data_dir, "all_stars"), store).awaitTermination()
+    roster = read_table(spark, data_dir, "all_stars")
+    start_hourly_efficiency(feed, roster, store).awaitTermination()
     return read_hourly_efficiency(store)
 
 

@@ -45,7 +45,8 @@ def start_season_files(
 
             headers = new_headers.unionByName(_FILES.read(store).where(F.isnotnull("header")))
             due = arrived.unionByName(_waiting(store).select(*SEASON_LINES))
-            write_checked_lines(commit, check_lines(due, headers), waiting=F.col("reason") == NO_HEADER)
+            checked = check_lines(due, headers)
+            write_checked_lines(commit, checked, waiting=F.col("reason") == NO_HEADER)
         finally:
             new_headers.unpersist()
 
@@ -87,7 +88,7 @@ def read_file_progress(store: Store) -> DataFrame:
 def stream_season_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load season files into a shot table as their lines arrive, and report each file's progress."""
+    """Load season files into a shot table as their lines arrive; report each file's progress."""
     store = output_store(spark, output_dir)
     start_season_files(stream_table(spark, data_dir, "season_lines"), store).awaitTermination()
     return read_file_progress(store)

@@ -19,7 +19,9 @@ COMPACT_AFTER = 16
 def _writer(stream: DataFrame, output_dir: str, interval: str | None) -> DataStreamWriter:
     """With an ``interval`` such as ``"1 minute"`` run on; without, stop once caught up."""
     writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/_checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval)
 
 
 def commit_each_batch(

@@ -33,4 +33,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later steps need not rescan."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    # If the rows came out so few that they lie in one partition, telling the planner so spares
+    # every later aggregate and window its shuffle. More partitions are left as they are.
+    in_one_partition = saved._jdf.queryExecution().toRdd().getNumPartitions() == 1
+    return saved.coalesce(1) if in_one_partition else saved

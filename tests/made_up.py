@@ -27,7 +27,7 @@ HEADER = ",".join(ATTEMPT).upper()
 _PLAYERS = ["Ada Vex"] * 6 + [
     "Bo Quill",
     "Zoë Ilv",
-    "Zoë Ilv",
+    "Zoe\u0308 Ilv",
     "Cy Orl, Jr.",
     'Di "Ace" Pel',
     "ada vex",
@@ -40,7 +40,9 @@ _PLAYERS = ["Ada Vex"] * 6 + [
 _CHOICES = {
     "player_name": _PLAYERS,
     "shot_type": ["2PT Field Goal"] * 8 + ["3PT Field Goal"] * 5 + ["3pt field goal", None],
-    "action_type": ["Jumper"] * 9 + ["Layup"] * 5 + ["Dunk", "Hook, Left"] * 2 + ["jumper", "", None],
+    "action_type": (
+        ["Jumper"] * 9 + ["Layup"] * 5 + ["Dunk", "Hook, Left"] * 2 + ["jumper", "", None]
+    ),
     "basic_zone": ["Rim", "Arc", "Paint", None],
     "zone_name": ["Center"] * 8 + ["Left", "Right"] * 4 + ["Center ", "Ｗing", "🏀", None],
     "zone_range": ["Under 8 ft."] * 8 + ["8-16 ft.", "24+ ft."] * 5 + ["it's \\ far", None],
@@ -200,7 +202,7 @@ def _odd_season_lines(rng):
     return season_lines(
         {
             "shots_2020_00001.csv": [HEADER, *lines(usual, 400), *damaged],
-            "shots_20215.csv": ["﻿" + ",".join(reordered), *lines(reordered, 400)],
+            "shots_20215.csv": ["\ufeff" + ",".join(reordered), *lines(reordered, 400)],
             "shots_2022.csv": [",".join(f'"{name}"' for name in shorter), *lines(shorter, 100)],
             "undated_123.csv": ["LOC_X,loc_x,Player_Name", "1,oops,Ada Vex", "2.5,,", "3"],
             "headless_2023.csv": [None, *lines(usual, 3), ""],
@@ -245,7 +247,7 @@ def lopsided_tables():
     training, held_out = ids_on_side(True), ids_on_side(False)
     return {
         "shots": [
-            *(shot(next(training), action_type=action) for action in ["Jumper", "Layup", "Dunk"] * 3),
+            *(shot(next(training), action_type=a) for a in ["Jumper", "Layup", "Dunk"] * 3),
             shot(next(training), event_type="Missed Shot", zone_range="24+ ft.", season=2022),
             shot(next(held_out), player_name="Ada Vex", action_type="Hook", season=2023),
         ],

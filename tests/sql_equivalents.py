@@ -75,6 +75,7 @@ SQL_OF = {
     point_models.cohort_gap_decomposition: point_models_sql.COHORT_GAP_DECOMPOSITION,
     validation.season_backtest: validation_sql.SEASON_BACKTEST,
     validation.feature_ablation: validation_sql.FEATURE_ABLATION,
+    validation.cohort_rule_sensitivity: validation_sql.COHORT_RULE_SENSITIVITY,
     players.player_points_over_expected: players_sql.PLAYER_POINTS_OVER_EXPECTED,
     players.per_player_models: players_sql.PER_PLAYER_MODELS,
     season_files.stream_season_files: season_files_sql.FILE_PROGRESS,

@@ -23,12 +23,13 @@ def crowded_dir(spark, tmp_path_factory):
         .when(per_mille < 423, "Just Under")
         .when(per_mille < 990, F.concat(F.lit("Player "), "id"))
     )
+    action = F.when(F.col("id") % 10 < 8, "Jumper").when(F.col("id") % 10 < 9, "Dunk")
     spark.range(300_000).select(
         F.col("id").alias("shot_id"),
         (2020 + F.col("id") % 3).cast("int").alias("season"),
         (F.col("id") / 3).cast("long").alias("game_id"),
         player.alias("player_name"),
-        F.when(F.col("id") % 10 < 8, "Jumper").when(F.col("id") % 10 < 9, "Dunk").alias("action_type"),
+        action.alias("action_type"),
     ).write.parquet(str(folder / "shots.parquet"))
     roster = frame(spark, "all_stars", made_up.roster(("Player 7", 2020), ("Player 11", 2020)))
     roster.write.parquet(str(folder / "all_stars.parquet"))
@@ -44,10 +45,12 @@ def test_distinct_players_and_games(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     exact = tuples(
         data_dir,
-        """SELECT action_type, season, count(*), count(DISTINCT player_name), count(DISTINCT game_id)
+        """SELECT action_type, season, count(*),
+                  count(DISTINCT player_name), count(DISTINCT game_id)
            FROM shots WHERE action_type IS NOT NULL GROUP BY action_type, ROLLUP (season)""",
     )
-    estimates = {row[:3]: row[3:] for row in rows_of(shooting.approx_distinct_shooters(spark, data_dir))}
+    result = shooting.approx_distinct_shooters(spark, data_dir)
+    estimates = {row[:3]: row[3:] for row in rows_of(result)}
     assert estimates == {row[:3]: pytest.approx(row[3:], rel=0.03) for row in exact}
 
 
@@ -72,13 +75,15 @@ def test_frequent_players(spark, request, folder):
                  FROM shots WHERE action_type || player_name IS NOT NULL
                  GROUP BY action_type, player_name)""",
     )
-    found = {row[:3]: row[3:] for row in rows_of(shooting.approx_frequent_player_actions(spark, data_dir))}
+    result = shooting.approx_frequent_player_actions(spark, data_dir)
+    found = {row[:3]: row[3:] for row in rows_of(result)}
 
     assert set(found) <= {row[:3] for row in exact}
     for *key, n_shots, group_shots in exact:
         if tuple(key) in found:
             assert n_shots >= 0.04 * group_shots
-            assert found[tuple(key)] == (group_shots, pytest.approx(n_shots, abs=0.002 * group_shots))
+            close_enough = pytest.approx(n_shots, abs=0.002 * group_shots)
+            assert found[tuple(key)] == (group_shots, close_enough)
         else:
             assert n_shots < 0.05 * group_shots
 

@@ -63,6 +63,13 @@ def test_metrics(spark, data_dir, design, held_out):
     assert_rows(make_model.classification_metrics(spark, data_dir), [expected])
 
 
+def test_confusion_matrix(spark, data_dir, held_out):
+    actual, probability = held_out
+    tp, fp, fn, tn = confusion(actual, probability > 0.5)
+    expected = [(1, 1, tp), (0, 1, fp), (1, 0, fn), (0, 0, tn)]
+    assert_rows(make_model.confusion_matrix(spark, data_dir), expected)
+
+
 def test_confusion_matrix_by_cohort(spark, data_dir, design, held_out):
     actual, probability = held_out
     cells = list(zip(design["is_all_star"][~design.train], actual, probability > 0.5, strict=True))
@@ -92,14 +99,17 @@ def test_calibration(spark, data_dir, held_out):
 
 def test_threshold_sweep(spark, data_dir, held_out):
     actual, probability = held_out
-    counts = {percent: confusion(actual, probability > percent / 100) for percent in range(10, 100, 10)}
-    expected = [(percent, *cell, *precision_recall_f1(*cell[:3])) for percent, cell in counts.items()]
+    expected = []
+    for percent in range(10, 100, 10):
+        tp, fp, fn, tn = confusion(actual, probability > percent / 100)
+        expected.append((percent, tp, fp, fn, tn, *precision_recall_f1(tp, fp, fn)))
     assert_rows(make_model.classifier_threshold_sweep(spark, data_dir), expected)
 
 
 def test_every_family_beats_chance_on_the_same_held_out_shots(spark, data_dir, held_out):
     actual, probability = held_out
-    scores = {row.model: row for row in make_model.classifier_family_comparison(spark, data_dir).collect()}
+    result = make_model.classifier_family_comparison(spark, data_dir)
+    scores = {row.model: row for row in result.collect()}
 
     assert set(scores) == {"logistic_regression", "linear_svm", "decision_tree", "boosted_trees"}
     assert scores["logistic_regression"].auc == pytest.approx(brute_force.auc(actual, probability))
@@ -125,18 +135,20 @@ def test_streamed_probabilities(spark, data_dir, design):
 
 
 def test_training_on_makes_alone_predicts_a_make_and_has_no_coefficients(spark, tmp_path):
-    training = [made_up.shot(i, action_type=str(i % 2)) for i in islice(made_up.ids_on_side(True), 6)]
-    held_out = made_up.shot(next(made_up.ids_on_side(False)), event_type="Missed Shot")
-    data_dir = made_up.write_tables(tmp_path, shots=[*training, held_out])
+    training_ids, test_id = islice(made_up.ids_on_side(True), 6), next(made_up.ids_on_side(False))
+    makes = [made_up.shot(shot_id, action_type=str(shot_id % 2)) for shot_id in training_ids]
+    miss = made_up.shot(test_id, event_type="Missed Shot")
+    data_dir = made_up.write_tables(tmp_path, shots=[*makes, miss])
 
     assert_rows(make_model.logistic_coefficients(spark, data_dir), [])
-    assert_rows(make_model.logistic_predictions(spark, data_dir), [(held_out["shot_id"], 0, 1.0, 1)])
+    assert_rows(make_model.logistic_predictions(spark, data_dir), [(test_id, 0, 1.0, 1)])
 
 
 def test_shots_of_one_kind_give_just_an_intercept(spark, tmp_path):
     events = zip(made_up.ids_on_side(True), ["Made Shot"] * 3 + ["Missed Shot"], strict=False)
-    data_dir = made_up.write_tables(tmp_path, shots=[made_up.shot(i, event_type=e) for i, e in events])
-    assert_rows(make_model.logistic_coefficients(spark, data_dir), [("intercept", math.log(3), 3.0)])
+    shots = [made_up.shot(shot_id, event_type=event) for shot_id, event in events]
+    result = make_model.logistic_coefficients(spark, made_up.write_tables(tmp_path, shots=shots))
+    assert_rows(result, [("intercept", math.log(3), 3.0)])
 
 
 def test_no_shots_give_zero_counts_and_null_rates(spark, empty_dir):

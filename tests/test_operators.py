@@ -10,8 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from courtlab.operators import comparison, metrics
-from courtlab.operators.encoding import Encoding
-from courtlab.operators.least_squares import NO_SLOT, Penalty, fit_cells
+from courtlab.operators.encoding import NO_SLOT, Encoding
+from courtlab.operators.least_squares import Cells, Penalty, fit_cells
 from courtlab.operators.linear import fit_linear, fit_pooled_linear
 from courtlab.operators.ranking import rows_with_smallest_keys
 from courtlab.operators.tally import each_once, tally
@@ -36,14 +36,14 @@ def test_outcome_and_points(spark):
 
 
 def test_cohort_needs_the_exact_name_in_any_year(spark):
-    roster = made_up.roster(("Ann", 2020), ("Ann", 2020), ("Ann", 2021), ("Zo?", 2020), (None, 2020))
+    roster = made_up.roster(*[("Ann", 2020)] * 2, ("Ann", 2021), ("Zo?", 2020), (None, 2020))
     shots = small_table(spark, [("Ann",), ("ann",), ("Zoë",), (None,)], "player_name string")
     flagged = with_cohort(shots, frame(spark, "all_stars", roster))
     assert_rows(flagged, [("Ann", 1), ("ann", 0), ("Zoë", 0), (None, 0)])
 
 
 def test_labels_are_indexed_by_count_then_code_point(spark):
-    rows = small_table(spark, [(label,) for label in ["z", "b", "m", "m", "🏀", "Ｗ", None]], "c string")
+    rows = small_table(spark, zip(["z", "b", "m", "m", "🏀", "Ｗ", None]), "c string")
     assert Encoding.fit(each_once(rows), ["c"]).labels == {"c": ["m", "b", "z", "Ｗ", "🏀"]}
 
 
@@ -112,7 +112,7 @@ def test_solver_meets_the_optimality_conditions_on_collinear_cells(seed):
     y = generator.normal(size=cells)
     penalty = Penalty(generator.choice([0.1, 0.001, 0.0]), generator.choice([0.0, 0.5, 1.0]))
 
-    fit = fit_cells(slots, counts, counts * y, counts * y**2, 16, penalty)
+    fit = fit_cells(Cells(slots, counts, counts * y, counts * y**2), 16, penalty)
 
     x = (slots[:, :, None] == np.arange(16)).any(axis=1).astype(float)
     share = counts / counts.sum()
@@ -125,12 +125,13 @@ def test_solver_meets_the_optimality_conditions_on_collinear_cells(seed):
     pull = (share * residual) @ x[:, varying] / spread - l2 * scaled
     assert share @ residual == pytest.approx(0, abs=1e-9)
     assert not fit.weights[~varying].any()
-    assert pull == pytest.approx(np.where(scaled, l1 * np.sign(scaled), pull.clip(-l1, l1)), abs=1e-6)
+    balanced = np.where(scaled, l1 * np.sign(scaled), pull.clip(-l1, l1))
+    assert pull == pytest.approx(balanced, abs=1e-6)
 
 
 def test_each_group_gets_its_own_model(spark):
-    rows = [("up", "a", 3.0), ("up", "b", 1.0), ("down", "a", 0.0), ("down", "b", 4.0), ("flat", "a", 0.1)]
-    rows += [("flat", "b", 0.1), ("flat", "b", None), ("flat", "unknown", 9.0)]
+    rows = [("up", "a", 3.0), ("up", "b", 1.0), ("down", "a", 0.0), ("down", "b", 4.0)]
+    rows += [("flat", "a", 0.1), ("flat", "b", 0.1), ("flat", "b", None), ("flat", "unknown", 9.0)]
     tallied = each_once(small_table(spark, rows, "g string, c string, y double"))
     models = fit_linear(tallied, Encoding({"c": ["a", "b"]}), "y", ["g"], [Penalty(0)])
     assert_rows(
@@ -140,20 +141,23 @@ def test_each_group_gets_its_own_model(spark):
 
 
 def test_classification_metrics_keep_precision_and_recall_apart(spark):
-    scored = small_table(spark, [(1, 1, 3), (0, 1, 1), (1, 0, 2), (0, 0, 4)], "y int, prediction int, n long")
+    rows = [(1, 1, 3), (0, 1, 1), (1, 0, 2), (0, 0, 4)]
+    scored = small_table(spark, rows, "y int, prediction int, n long")
     result = metrics.with_class_rates(scored.agg(*metrics.confusion_counts("y")))
     assert_rows(result, [(3, 1, 2, 4, 0.7, 0.75, 0.6, 2 / 3)])
 
 
 def test_regression_metrics(spark):
-    scored = small_table(spark, [(0, 1.0), (2, 1.0), (3, 2.0), (0, 0.0)], "y int, prediction double")
+    rows = [(0, 1.0), (2, 1.0), (3, 2.0), (0, 0.0)]
+    scored = small_table(spark, rows, "y int, prediction double")
     result = each_once(scored).agg(*metrics.regression_scores("y"))
     assert_rows(result, [(math.sqrt(0.75), 5 / 9, 4.0, 5)])
 
 
 def test_auc_counts_ties_half_and_survives_trillions_of_rows(spark):
     many = 10**12
-    rows = [("both", 1, 0.9, many), ("both", 1, 0.4, many), ("both", 0, 0.4, many), ("one", 1, 0.5, 1)]
+    rows = [("both", 1, 0.9, many), ("both", 1, 0.4, many), ("both", 0, 0.4, many)]
+    rows += [("one", 1, 0.5, 1)]
     scored = small_table(spark, rows, "g string, y int, p double, n long")
     result = metrics.ranking_quality(scored, "y", "p", ["g"])
     assert_rows(result, [("both", 3 * many, 0.75), ("one", 1, None)])
@@ -177,4 +181,5 @@ def test_top_lists_ignore_sign_and_float_noise(spark):
 def test_smallest_keys_look_past_a_key_with_thousands_of_copies(spark):
     rows = [("hot", 1)] * 2500 + [("hot", key) for key in (9, 5, 7, None)] + [(None, 8)]
     found = rows_with_smallest_keys(small_table(spark, rows, "g string, k int"), "k", 3, ["g"])
-    assert_rows(tally(found, "g", "k"), [("hot", 1, 2500), ("hot", 5, 1), ("hot", 7, 1), (None, 8, 1)])
+    expected = [("hot", 1, 2500), ("hot", 5, 1), ("hot", 7, 1), (None, 8, 1)]
+    assert_rows(tally(found, "g", "k"), expected)

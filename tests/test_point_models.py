@@ -72,7 +72,8 @@ def test_standard_errors_match_a_bootstrap_of_plain_rows(spark, data_dir, design
         variances.append(np.var([linear(x[rows], y[rows], 0.1)[1] for rows in resamples], axis=0))
         support.append(x.sum(axis=0))
 
-    result = {row.feature: row for row in validation.coefficient_gap_uncertainty(spark, data_dir).collect()}
+    gaps = validation.coefficient_gap_uncertainty(spark, data_dir)
+    result = {row.feature: row for row in gaps.collect()}
     assert set(result) == set(design.names)
     well_supported = np.minimum(*support) > 30
     assert well_supported.sum() > 8
@@ -111,5 +112,6 @@ def test_no_shots_give_no_models(spark, empty_dir):
     assert_rows(point_models.elastic_net_coefficients(spark, empty_dir), [])
     assert_rows(players.player_adjusted_points(spark, empty_dir), [])
     assert_rows(validation.coefficient_gap_uncertainty(spark, empty_dir), [])
-    assert_rows(validation.cv_grid_scores(spark, empty_dir), [(*c, None) for c in validation.CANDIDATES])
+    unscored = [(*candidate, None) for candidate in validation.CANDIDATES]
+    assert_rows(validation.cv_grid_scores(spark, empty_dir), unscored)
     assert_rows(validation.cv_best_model(spark, empty_dir), [(0.1, 0.0, None, 0, 0, None)])

@@ -27,8 +27,8 @@ def test_later_delivery_appends_only_its_new_files(spark, tmp_path):
     files = {"a_2021.csv": ["GAME_ID", "1", "1"]}
 
     def load():
-        lines = made_up.season_lines(files)
-        data_dir = made_up.write_tables(tmp_path / "data", shots=[made_up.shot(1)], season_lines=lines)
+        tables = {"shots": [made_up.shot(1)], "season_lines": made_up.season_lines(files)}
+        data_dir = made_up.write_tables(tmp_path / "data", **tables)
         return loading.season_union(spark, data_dir, str(output))
 
     assert_rows(load(), [(2021, 1, 2, 3, 1, 1)])
@@ -42,7 +42,8 @@ def test_later_delivery_appends_only_its_new_files(spark, tmp_path):
 
 def test_merging_the_same_feed_into_the_result_changes_nothing(spark, odd_dir, tmp_path):
     merged = run_sql(odd_dir, loading_sql.SHOT_CORRECTIONS_MERGE).to_pylist()
-    again = made_up.write_tables(tmp_path, shots=merged, shot_feed=made_up.odd_tables()["shot_feed"])
+    feed = made_up.odd_tables()["shot_feed"]
+    again = made_up.write_tables(tmp_path, shots=merged, shot_feed=feed)
     assert_rows(loading.shot_corrections_merge(spark, again), (row.values() for row in merged))
 
 

@@ -98,7 +98,8 @@ def test_each_line_is_split_once(spark, odd_dir):
 
 
 def test_scans_read_only_what_they_need(spark, odd_dir):
-    assert "ReadSchema: struct<event_type:string>" in physical_plan(counts.outcome_counts(spark, odd_dir))
+    plan = physical_plan(counts.outcome_counts(spark, odd_dir))
+    assert "ReadSchema: struct<event_type:string>" in plan
     assert "LessThanOrEqual(shot_id" in physical_plan(counts.shot_preview(spark, odd_dir))
 
 

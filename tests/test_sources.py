@@ -56,8 +56,8 @@ def test_fields_parse_strictly(spark, data_type, values):
 
 
 def test_narrowest_type(spark):
-    types = {"-2147483648": "int", "2147483648": "bigint", "9" * 19: "double", "1.": "double", "-": "string"}
-    assert [TYPES_BY_WIDTH[i] for i in evaluate(spark, narrowest_type, types)] == list(types.values())
+    widths = evaluate(spark, narrowest_type, ["-2147483648", "2147483648", "9" * 19, "1.", "-"])
+    assert [TYPES_BY_WIDTH[i] for i in widths] == ["int", "bigint", "double", "double", "string"]
     assert evaluate(spark, narrowest_type, [""]) == [None]
 
 
@@ -65,7 +65,7 @@ def test_each_file_is_read_by_its_own_header(spark):
     lines = made_up.season_lines(
         {
             "a_2020.csv": ["LOC_X,LOC_Y", "1,2", "", "LOC_X,LOC_Y", "1,2,3", '1,"2'],
-            "b.csv": ['﻿"loc_y",extra,Loc_X,loc_x', "2,,1,ignored"],
+            "b.csv": ['\ufeff"loc_y",extra,Loc_X,loc_x', "2,,1,ignored"],
             "c_2022.csv": [None, "1,2"],
         }
     )
@@ -92,7 +92,8 @@ def test_roster_file_with_any_line_ending(spark, tmp_path, ending):
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, configure):
-    files = {"a.csv": [f"{i},{'x' * (i % 9)}" if i % 7 else "" for i in range(1, 3000)], "b.csv": ["h", "1"]}
+    long_file = [f"{i},{'x' * (i % 9)}" if i % 7 else "" for i in range(1, 3000)]
+    files = {"a.csv": long_file, "b.csv": ["h", "1"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
     whole = rows_of(read_season_lines(spark, str(tmp_path)))

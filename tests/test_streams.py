@@ -18,9 +18,8 @@ from tests.sql_equivalents import SQL_OF
 
 STREAMED = ("shot_feed", "season_lines")
 FILE_SINK_JOBS = [live_shots.stream_enriched_shots, live_models.stream_make_probabilities]
-COMMITTING_JOBS = [
-    job for job in (*live_shots.JOBS, *live_models.JOBS, *season_files.JOBS) if job not in FILE_SINK_JOBS
-]
+ALL_JOBS = [*live_shots.JOBS, *live_models.JOBS, *season_files.JOBS]
+COMMITTING_JOBS = [job for job in ALL_JOBS if job not in FILE_SINK_JOBS]
 
 
 class Inbox:
@@ -60,7 +59,8 @@ def test_stream_resumes_after_stops_on_either_side_of_a_commit(spark, tmp_path,
     job(spark, inbox.data_dir, inbox.output_dir)
     for part, published in ((second, False), (third, True)):
         inbox.deliver(**part)
-        with stop_at_commit(published), pytest.raises(StreamingQueryException, match="made-up stop"):
+        stopped = pytest.raises(StreamingQueryException, match="made-up stop")
+        with stop_at_commit(published), stopped:
             job(spark, inbox.data_dir, inbox.output_dir)
     inbox.deliver(**fourth)
 
@@ -105,7 +105,8 @@ def test_only_a_higher_revision_changes_a_shot(spark, tmp_path, monkeypatch):
         inbox.deliver(shot_feed=[report])
         current = live_shots.stream_current_shots(spark, inbox.data_dir, str(tmp_path / "current"))
         assert [row.delivery_id for row in current.collect()] == current_deliveries
-        assert_rows(live_shots.stream_outcome_counts(spark, inbox.data_dir, inbox.output_dir), totals)
+        counted = live_shots.stream_outcome_counts(spark, inbox.data_dir, inbox.output_dir)
+        assert_rows(counted, totals)
     assert Store(spark, str(tmp_path / "current")).commits_of("shots") == [0, 2, 4]
 
 

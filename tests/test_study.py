@@ -7,6 +7,7 @@ import pytest
 from courtlab import cli
 from courtlab.plans import counts_sql, loading_sql, point_models_sql
 from courtlab.plans.study import shot_study
+from courtlab.sources.season_files import QUARANTINE
 from courtlab.sources.store import Store
 from tests import brute_force, made_up
 from tests.faults import stop_at_commit
@@ -45,7 +46,7 @@ def test_rerun_leaves_one_complete_set_of_results(store, data_dir, loaded_dir):
     for table, sql in expected.items():
         assert_matches_sql(store.appended(table), loaded_dir, sql)
 
-    quarantine = store.appended("quarantine").select("line_id", "file_name", "line_no", "line_text", "reason")
+    quarantine = store.appended("quarantine").select(*QUARANTINE)
     assert_matches_sql(quarantine, data_dir, loading_sql.CSV_REJECTED_LINES)
     incomplete = "SELECT shot_id FROM shots WHERE action_type || zone_name || zone_range IS NULL"
     assert_matches_sql(store.appended("incomplete_shots").select("shot_id"), loaded_dir, incomplete)
@@ -96,7 +97,8 @@ def test_command_line_studies_csv_files(spark, tmp_path, capsys):
 
     store = Store(spark, str(output))
     assert rows_of(store.latest("outcome_counts")) == [(200, 100, 100)]
-    assert rows_of(store.latest("quarantine").select("file_name", "line_no")) == [("Shots_2021.csv.gz", 82)]
+    rejected = store.latest("quarantine").select("file_name", "line_no")
+    assert rows_of(rejected) == [("Shots_2021.csv.gz", 82)]
     (gap,) = store.latest("coefficient_comparison").collect()
     assert gap.feature == "action_type_Dunk" and gap.difference > 3
     assert "action_type_Dunk" in capsys.readouterr().out
