@@ -1,13 +1,27 @@
 """Every job with an SQL equivalent returns the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_matches_sql
 from tests.sql_equivalents import SQL_OF
 
 
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir", "lopsided_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The outcome for each selected job. They run side by side, as each needs just one core."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = (item for item in request.session.items if item.module is request.module)
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), data_dir, SQL_OF[job])
+
+    with ThreadPoolExecutor(6) as pool:
+        jobs = {item.callspec.params["job"] for item in selected}
+        return {job: pool.submit(compare, job) for job in jobs}
+
+
 @pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir", "lopsided_dir", "empty_dir"])
-def test_job_matches_sql(spark, request, folder, job):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(job(spark, data_dir), data_dir, SQL_OF[job])
+def test_job_matches_sql(comparisons, job):
+    comparisons[job].result()
