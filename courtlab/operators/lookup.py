@@ -35,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
         if measured_bytes(table) <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
-        # A stream cannot be searched for hot keys, but its micro-batch size bounds them.
+        # A stream cannot be searched for hot keys; inside foreachBatch its batches can.
         return rows.join(table, keys, how)
     return _salted_join(rows, table, keys, how)
 

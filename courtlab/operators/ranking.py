@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# How many rows ``rows_with_smallest_keys`` looks at per group and pass. Spark trims a window
-# before its shuffle only up to ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1000.
-_KEYS_PER_PASS = 1000
-
 
 def top_k(
     rows: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()
@@ -35,7 +31,7 @@ def rows_with_smallest_keys(
     found: dict[tuple, list] = {}
     unsearched = F.isnotnull(key)
     while unsearched is not None:
-        heads = _lowest_keys(rows.where(unsearched), key, by)
+        heads = _lowest_keys(rows.where(unsearched), key, 2 * count, by)
         unsearched = None
         for *group, keys, may_have_more in heads.collect():
             smallest = found.setdefault(tuple(group), [])
@@ -52,11 +48,11 @@ def rows_with_smallest_keys(
     return rows.where((F.col(key) <= max(last_keys.values(), default=None)) & wanted)
 
 
-def _lowest_keys(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
-    """Per group: the distinct keys of its lowest rows, and whether it may have further rows."""
+def _lowest_keys(rows: DataFrame, key: str, n_rows: int, by: Sequence[str]) -> DataFrame:
+    """Per group: the distinct keys of its ``n_rows`` lowest rows, and whether more may follow."""
     keys = rows.select(*by, key)
-    lowest = top_k(keys, _KEYS_PER_PASS, [key], by) if by else keys.sort(key).limit(_KEYS_PER_PASS)
-    return lowest.groupBy(*by).agg(F.sort_array(F.collect_set(key)), F.count("*") == _KEYS_PER_PASS)
+    lowest = top_k(keys, n_rows, [key], by) if by else keys.orderBy(key).limit(n_rows)
+    return lowest.groupBy(*by).agg(F.sort_array(F.collect_set(key)), F.count("*") == n_rows)
 
 
 def _in_group(by: Sequence[str], values: Sequence) -> Column:

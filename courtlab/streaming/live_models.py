@@ -13,9 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from courtlab.operators.encoding import Encoding, index_column
 from courtlab.operators.linear import fit_linear
 from courtlab.operators.logistic import classify
-from courtlab.operators.metrics import regression_scores
 from courtlab.operators.models import LinearModel, ModelTable
-from courtlab.operators.tally import by_label, each_once, tally
+from courtlab.operators.tally import COUNT, by_label, each_once, tally
 from courtlab.plans.make_model import train_make_model
 from courtlab.plans.point_models import fit_point_models, tally_points
 from courtlab.plans.shots import (
@@ -36,28 +35,29 @@ from courtlab.sources import saved_models
 from courtlab.sources.store import Commit, Store, output_store
 from courtlab.sources.tables import read_table, stream_table
 from courtlab.streaming.live_shots import first_reports
-from courtlab.streaming.sinks import AppendedTable, LiveReport, commit_each_batch
+from courtlab.streaming.sinks import RunningTotals, commit_each_batch, commit_new_rows
 
-_PROBABILITIES = AppendedTable(
-    "make_probabilities",
-    {"delivery_id": "bigint", "shot_id": "bigint", "status": "string", "probability": "double"},
+_PROBABILITIES_SCHEMA = "delivery_id bigint, shot_id bigint, status string, probability double"
+_UNSEEN_SCHEMA = (
+    "column_name string, label string, n_deliveries bigint, first_day date, last_day date"
 )
-_MONITOR = LiveReport(
-    "model_monitor",
+_COEFFICIENTS_SCHEMA = f"{COHORT} int, feature string, coefficient double"
+
+_DAILY_ERRORS = RunningTotals(
+    "daily_errors",
     key={"received_day": "date", COHORT: "int"},
-    figures={
+    sums={
         "n_scored": "bigint",
-        "rmse": "double",
+        "squared_error": "double",
         "predicted_total": "double",
         "actual_total": "bigint",
     },
 )
-_UNSEEN = LiveReport(
-    "unseen_labels",
-    key={"column_name": "string", "label": "string"},
-    figures={"n_deliveries": "bigint", "first_day": "date", "last_day": "date"},
+_LIVE_TALLY = RunningTotals(
+    "tally",
+    key={**dict.fromkeys(FEATURES, "string"), COHORT: "int", POINTS: "int"},
+    sums={COUNT: "bigint"},
 )
-_COEFFICIENTS_SCHEMA = f"{COHORT} int, feature string, coefficient double"
 
 
 def _fitted_once(store: Store, fit_and_save: Callable[[Commit], None]) -> Store:
@@ -73,18 +73,23 @@ def start_make_probabilities(
     feed: DataFrame, model: LinearModel, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append each delivery's make probability, or the ``status`` that says why it has none."""
+
+    def write(scores: DataFrame, commit: Commit) -> None:
+        commit.write("probabilities", scores)
+
     status = (
         F.when(~has_features(), "null_label")
         .when(~model.encoding.is_known(), "unseen_label")
         .otherwise("scored")
     )
     checked = model.encoding.index(feed).select(*feed.columns, status.alias("status"))
-    return _PROBABILITIES.follow(classify(model, checked), store, interval)
+    scored = classify(model, checked).select("delivery_id", "shot_id", "status", "probability")
+    return commit_each_batch(scored, store, write, interval)
 
 
 def read_make_probabilities(store: Store) -> DataFrame:
     """The scores appended so far."""
-    return _PROBABILITIES.read(store)
+    return store.appended("probabilities", _PROBABILITIES_SCHEMA)
 
 
 def stream_make_probabilities(
@@ -110,19 +115,31 @@ def start_model_monitor(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each day's error per cohort over the unvoided deliveries that the models can score."""
-    enriched = with_cohort(with_labels(feed.where(~F.col("voided"))), roster)
-    daily = (
-        each_once(models.predict(enriched).where(F.isnotnull("prediction")))
-        .groupBy(F.to_date("received_at").alias("received_day"), COHORT)
-        .agg(F.count("*").alias("n_scored"), *regression_scores(POINTS))
-        .drop("r2")
+
+    def write(deliveries: DataFrame, commit: Commit) -> None:
+        tallied = tally(with_cohort(deliveries, roster), "received_day", COHORT, *FEATURES, POINTS)
+        scored = models.predict(tallied).where(F.isnotnull("prediction"))
+        n, actual, predicted = F.col(COUNT), F.col(POINTS), F.col("prediction")
+        amounts = {
+            "n_scored": n,
+            "squared_error": n * F.pow(actual - predicted, 2),
+            "predicted_total": n * predicted,
+            "actual_total": n * actual,
+        }
+        _DAILY_ERRORS.add(store, commit, scored.withColumns(amounts))
+
+    unvoided = with_labels(feed.where(~F.col("voided"))).select(
+        F.to_date("received_at").alias("received_day"), "player_name", *FEATURES, POINTS
     )
-    return _MONITOR.follow(daily, store, interval)
+    return commit_each_batch(unvoided, store, write, interval)
 
 
 def read_model_monitor(store: Store) -> DataFrame:
     """The daily figures as of the last published micro-batch."""
-    return _MONITOR.read(store)
+    rmse = F.sqrt(F.col("squared_error") / F.col("n_scored")).alias("rmse")
+    return _DAILY_ERRORS.read(store).select(
+        "received_day", COHORT, "n_scored", rmse, "predicted_total", "actual_total"
+    )
 
 
 def stream_model_monitor(
@@ -146,6 +163,10 @@ def start_unseen_labels(
     feed: DataFrame, encoding: Encoding, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Count the deliveries of each label that ``encoding`` lacks, with its first and last day."""
+
+    def write(report: DataFrame, commit: Commit) -> None:
+        commit.write("unseen_labels", report)
+
     unknown = [F.when(F.isnull(index_column(name)), F.col(name)).alias(name) for name in FEATURES]
     deliveries = encoding.index(feed).select(F.to_date("received_at").alias("day"), *unknown)
     unseen = (
@@ -157,12 +178,12 @@ def start_unseen_labels(
             F.max("day").alias("last_day"),
         )
     )
-    return _UNSEEN.follow(unseen, store, interval)
+    return commit_each_batch(unseen, store, write, interval, output_mode="complete")
 
 
 def read_unseen_labels(store: Store) -> DataFrame:
     """The report as of the last published micro-batch."""
-    return _UNSEEN.read(store)
+    return store.latest("unseen_labels", _UNSEEN_SCHEMA)
 
 
 def stream_unseen_labels(
@@ -180,6 +201,11 @@ def stream_unseen_labels(
     return read_unseen_labels(store)
 
 
+def _ridge_coefficients(tallied: DataFrame, encoding: Encoding) -> DataFrame:
+    models = fit_linear(tallied, encoding, POINTS, [COHORT], [RIDGE])
+    return models.coefficients(with_intercept=True).select(COHORT, "feature", "coefficient")
+
+
 def start_ridge_refresh(
     feed: DataFrame,
     roster: DataFrame,
@@ -190,20 +216,19 @@ def start_ridge_refresh(
     """Refit both point models after each micro-batch, to the history and all first reports so far.
 
     ``history`` is a tally by cohort and points. The stream keeps another, and tallies add up, so
-    each refit equals a fit to all the rows at a cost that does not grow with them. Recognising
-    resent reports keeps a state entry per report, as in ``start_hourly_efficiency``.
+    each refit equals a fit to all the rows at a cost that does not grow with them. A resent report
+    counts once, and one with a label that the history lacks does not count.
     """
     encoding = history.encoding
-    reports = first_reports(feed).drop("delivery_id", "received_at")
-    usable = encoding.index(reports).where(encoding.is_known()).select(reports.columns).distinct()
-    live = tally(with_cohort(with_labels(usable), roster), *FEATURES, COHORT, POINTS)
 
-    def write(so_far: DataFrame, commit: Commit) -> None:
-        models = fit_linear(so_far.unionByName(history.rows), encoding, POINTS, [COHORT], [RIDGE])
-        coefficients = models.coefficients(with_intercept=True)
-        commit.write("coefficients", coefficients.select(COHORT, "feature", "coefficient"))
+    def write(new_reports: DataFrame, commit: Commit) -> None:
+        enriched = with_cohort(with_labels(new_reports), roster)
+        live = _LIVE_TALLY.add(store, commit, each_once(enriched))
+        commit.write("coefficients", _ridge_coefficients(live.unionByName(history.rows), encoding))
 
-    return commit_each_batch(live, store, write, "complete", interval)
+    reports = first_reports(feed).drop("delivery_id", "received_at")
+    usable = encoding.index(reports).where(encoding.is_known()).select(reports.columns)
+    return commit_new_rows(usable, store, write, interval)
 
 
 def read_ridge_refresh(store: Store) -> DataFrame:
@@ -227,6 +252,8 @@ def stream_ridge_refresh(
     feed = stream_table(spark, data_dir, "shot_feed")
     roster = read_table(spark, data_dir, "all_stars")
     start_ridge_refresh(feed, roster, history, store).awaitTermination()
+    if store.is_empty:
+        return _ridge_coefficients(history.rows, history.encoding)
     return read_ridge_refresh(store)
 
 

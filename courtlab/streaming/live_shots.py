@@ -9,32 +9,33 @@ from courtlab.plans.shots import COHORT, OUTCOME, POINTS, with_cohort, with_labe
 from courtlab.sources.schemas import FEED_VERSION, SHOTS, ddl
 from courtlab.sources.store import Commit, Store, output_store
 from courtlab.sources.tables import read_table, stream_table
-from courtlab.streaming.sinks import AppendedTable, KeyedTable, LiveReport, commit_each_batch
+from courtlab.streaming.sinks import (
+    KeyedTable,
+    RunningTotals,
+    cached,
+    commit_each_batch,
+    commit_new_rows,
+)
 
 _DELIVERY = {"shot_id": "bigint", "delivery_id": "bigint", "revision": "int", "voided": "boolean"}
 _LABELS = {OUTCOME: "int", POINTS: "int", COHORT: "int"}
+_ENRICHED = {"delivery_id": "bigint", **_DELIVERY, "player_name": "string", **_LABELS}
 
-_ENRICHED = AppendedTable(
-    "enriched_deliveries",
-    {"delivery_id": "bigint", **_DELIVERY, "player_name": "string", **_LABELS},
-)
 # Withdrawn shots stay in these two tables, so that an older report cannot bring them back.
 _VERSIONS = KeyedTable("shots", {**_DELIVERY, **SHOTS}, ["shot_id"], FEED_VERSION)
 _COUNTED = KeyedTable(
     "counted", {**_DELIVERY, "season": "int", **_LABELS}, ["shot_id"], FEED_VERSION
 )
 
-_TOTALS = {"total": "bigint", "made": "bigint", "missed": "bigint", "points": "bigint"}
-
-_HOURLY = LiveReport(
+_OUTCOMES = RunningTotals(
+    "outcome_counts",
+    key={"season": "int", COHORT: "int"},
+    sums={"total": "bigint", "made": "bigint", "missed": "bigint", "points": "bigint"},
+)
+_HOURLY = RunningTotals(
     "hourly_efficiency",
     key={"shot_day": "date", "shot_hour": "int", COHORT: "int"},
-    figures={
-        "n_shots": "bigint",
-        "made": "bigint",
-        "points": "bigint",
-        "points_per_shot": "double",
-    },
+    sums={"n_shots": "bigint", "made": "bigint", "points": "bigint"},
 )
 # First reports that agree in these columns are one shot, sent again.
 _SAME_REPORT = ("shot_id", "shot_at", "player_name", "event_type", "shot_type")
@@ -49,12 +50,17 @@ def start_enriched_shots(
     feed: DataFrame, roster: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append every delivery with its outcome, points and cohort."""
-    return _ENRICHED.follow(with_cohort(with_labels(feed), roster), store, interval)
+
+    def write(deliveries: DataFrame, commit: Commit) -> None:
+        commit.write("deliveries", with_cohort(with_labels(deliveries), roster).select(*_ENRICHED))
+
+    needed = feed.select(*_DELIVERY, "player_name", "event_type", "shot_type")
+    return commit_each_batch(needed, store, write, interval)
 
 
 def read_enriched_shots(store: Store) -> DataFrame:
     """The deliveries appended so far."""
-    return _ENRICHED.read(store)
+    return store.appended("deliveries", ddl(_ENRICHED))
 
 
 def stream_enriched_shots(
@@ -78,7 +84,7 @@ def start_current_shots(
     def write(deliveries: DataFrame, commit: Commit) -> None:
         _VERSIONS.upsert(store, commit, latest_per_key(deliveries, ["shot_id"], FEED_VERSION))
 
-    return commit_each_batch(feed.select(*_VERSIONS.columns), store, write, interval=interval)
+    return commit_each_batch(feed.select(*_VERSIONS.columns), store, write, interval)
 
 
 def read_current_shots(store: Store) -> DataFrame:
@@ -114,29 +120,21 @@ def start_outcome_counts(
     """
 
     def write(deliveries: DataFrame, commit: Commit) -> None:
-        arrived = latest_per_key(deliveries, ["shot_id"], FEED_VERSION).persist()
-        try:
+        with cached(latest_per_key(deliveries, ["shot_id"], FEED_VERSION)) as latest:
+            arrived = with_cohort(latest, roster).select(*_COUNTED.columns)
             _COUNTED.upsert(store, commit, arrived)
-            before = _COUNTED.read(store, keys=arrived.select("shot_id"))
+
+            before = _COUNTED.read(store, keys=latest.select("shot_id"))
             now = latest_per_key(arrived.unionByName(before), ["shot_id"], FEED_VERSION)
-            updated = (
-                _contributions(now, +1)
-                .unionByName(_contributions(before, -1))
-                .unionByName(read_outcome_counts(store))
-                .groupBy("season", COHORT)
-                .agg(*(F.sum(name).alias(name) for name in _TOTALS))
-            )
-            commit.write("totals", updated.where(F.col("total") > 0))
-        finally:
-            arrived.unpersist()
+            _OUTCOMES.add(store, commit, _contributions(now, +1).union(_contributions(before, -1)))
 
-    enriched = with_cohort(with_labels(feed), roster).select(*_COUNTED.columns)
-    return commit_each_batch(enriched, store, write, interval=interval)
+    needed = with_labels(feed).select(*_DELIVERY, "season", "player_name", OUTCOME, POINTS)
+    return commit_each_batch(needed, store, write, interval)
 
 
 def read_outcome_counts(store: Store) -> DataFrame:
     """The totals as of the last published micro-batch."""
-    return store.latest("totals", ddl({"season": "int", COHORT: "int", **_TOTALS}))
+    return _OUTCOMES.read(store).where(F.col("total") > 0)
 
 
 def stream_outcome_counts(
@@ -152,29 +150,26 @@ def stream_outcome_counts(
 def start_hourly_efficiency(
     feed: DataFrame, roster: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Total first reports by the hour of the shot, counting a resent one once.
-
-    A report counts however late it is, so there is no watermark and the state keeps an entry per
-    report. Run it with the RocksDB state store, as ``courtlab.session`` does.
-    """
-    reports = first_reports(feed).where(F.isnotnull("shot_at")).select(*_SAME_REPORT).distinct()
-    hour = F.to_date("shot_at").alias("shot_day"), F.hour("shot_at").alias("shot_hour")
-    hourly = (
-        with_cohort(with_labels(reports), roster)
-        .groupBy(*hour, COHORT)
-        .agg(
-            F.count("*").alias("n_shots"),
-            F.sum(OUTCOME).alias("made"),
-            F.sum(POINTS).alias("points"),
-            F.avg(POINTS).alias("points_per_shot"),
+    """Total first reports by the hour of the shot, however late, counting a resent one once."""
+
+    def write(reports: DataFrame, commit: Commit) -> None:
+        amounts = with_cohort(with_labels(reports), roster).select(
+            F.to_date("shot_at").alias("shot_day"),
+            F.hour("shot_at").alias("shot_hour"),
+            COHORT,
+            F.lit(1).alias("n_shots"),
+            F.col(OUTCOME).alias("made"),
+            F.col(POINTS).alias("points"),
         )
-    )
-    return _HOURLY.follow(hourly, store, interval)
+        _HOURLY.add(store, commit, amounts)
+
+    timed = first_reports(feed).where(F.isnotnull("shot_at"))
+    return commit_new_rows(timed.select(*_SAME_REPORT), store, write, interval)
 
 
 def read_hourly_efficiency(store: Store) -> DataFrame:
     """The hourly figures as of the last published micro-batch."""
-    return _HOURLY.read(store)
+    return _HOURLY.read(store).withColumn("points_per_shot", F.col("points") / F.col("n_shots"))
 
 
 def stream_hourly_efficiency(

@@ -17,7 +17,7 @@ from courtlab.sources.season_files import (
 )
 from courtlab.sources.store import Commit, Store, output_store
 from courtlab.sources.tables import stream_table
-from courtlab.streaming.sinks import KeyedTable, commit_each_batch
+from courtlab.streaming.sinks import KeyedTable, cached, commit_each_batch
 
 # Every file seen so far. A row with the file's header replaces one without.
 _FILES = KeyedTable(
@@ -38,8 +38,7 @@ def start_season_files(
     """
 
     def write(arrived: DataFrame, commit: Commit) -> None:
-        new_headers = file_headers(arrived).persist()
-        try:
+        with cached(file_headers(arrived)) as new_headers:
             seen = arrived.select("file_name").distinct()
             _FILES.upsert(store, commit, seen.join(new_headers, "file_name", "left"))
 
@@ -47,10 +46,8 @@ def start_season_files(
             due = arrived.unionByName(_waiting(store).select(*SEASON_LINES))
             checked = check_lines(due, headers)
             write_checked_lines(commit, checked, waiting=F.col("reason") == NO_HEADER)
-        finally:
-            new_headers.unpersist()
 
-    return commit_each_batch(lines, store, write, interval=interval)
+    return commit_each_batch(lines, store, write, interval)
 
 
 def _waiting(store: Store) -> DataFrame:

@@ -1,11 +1,16 @@
-"""Exactly-once outputs for streams. Each keeps its checkpoint inside its own output folder."""
+"""Exactly-once output for streams: one commit per micro-batch, and the tables kept in them.
 
-from collections.abc import Callable, Mapping, Sequence
+Joins are done inside the micro-batch, where ``lookup`` can check sizes and find hot keys. A join on
+the stream itself would send all of a busy player's reports to one task.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from courtlab.operators.lookup import lookup
 from courtlab.operators.ranking import latest_per_key
@@ -15,23 +20,30 @@ from courtlab.sources.store import Commit, Store
 # A keyed table is written out whole after this many micro-batches of changes.
 COMPACT_AFTER = 16
 
+WriteBatch = Callable[[DataFrame, Commit], None]
+
 
-def _writer(stream: DataFrame, output_dir: str, interval: str | None) -> DataStreamWriter:
-    """With an ``interval`` such as ``"1 minute"`` run on; without, stop once caught up."""
-    writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/_checkpoint")
-    if interval is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval)
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one micro-batch uses several times, and release them afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def commit_each_batch(
     stream: DataFrame,
     store: Store,
-    write: Callable[[DataFrame, Commit], None],
-    output_mode: str = "append",
+    write: WriteBatch,
     interval: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Give each micro-batch one commit of ``store``, so that a replayed batch changes nothing."""
+    """Give each micro-batch one commit of ``store``, so that a replayed batch changes nothing.
+
+    With an ``interval`` such as ``"1 minute"`` the query runs on; without, it stops once it has
+    caught up. Its checkpoint lies inside the store, so the two cannot get out of step.
+    """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         if number in store:
@@ -41,25 +53,54 @@ def commit_each_batch(
         with store.commit(number) as commit:
             write(batch, commit)
 
-    writer = _writer(stream, store.path, interval).outputMode(output_mode)
-    return writer.foreachBatch(commit_batch).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{store.path}/_checkpoint")
+        .trigger(**trigger)
+        .foreachBatch(commit_batch)
+        .start()
+    )
+
+
+def commit_new_rows(
+    stream: DataFrame, store: Store, write: WriteBatch, interval: str | None = None
+) -> StreamingQuery:
+    """Like ``commit_each_batch``, but each distinct row is handed over once, however late a copy.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines copies
+    before the shuffle, and a row is new if all its sightings carry the same batch time. The state
+    keeps an entry per row, so use the RocksDB state store, as ``courtlab.session`` does.
+    """
+    sightings = (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    )
+
+    def write_new(sighted: DataFrame, commit: Commit) -> None:
+        write(sighted.where("_is_new").drop("_is_new"), commit)
+
+    return commit_each_batch(sightings, store, write_new, interval, output_mode="update")
 
 
 @dataclass(frozen=True)
-class AppendedTable:
-    """A Parquet table that a stream only adds to, through Spark's own file sink."""
+class RunningTotals:
+    """A stored table of ``sums`` over few values of ``key``, which each micro-batch adds to."""
 
     name: str
-    columns: Mapping[str, str]
-
-    def follow(self, stream: DataFrame, store: Store, interval: str | None) -> StreamingQuery:
-        """Append the stream's rows."""
-        writer = _writer(stream.select(*self.columns), store.path, interval)
-        return writer.format("parquet").start(f"{store.path}/{self.name}")
+    key: Mapping[str, str]
+    sums: Mapping[str, str]
 
     def read(self, store: Store) -> DataFrame:
-        """The rows of all finished micro-batches."""
-        return store.spark.read.schema(ddl(self.columns)).parquet(f"{store.path}/{self.name}")
+        """The totals as of the last published micro-batch."""
+        return store.latest(self.name, ddl({**self.key, **self.sums}))
+
+    def add(self, store: Store, commit: Commit, amounts: DataFrame) -> DataFrame:
+        """Add rows that have the key and an amount for each sum, and return the new totals."""
+        rows = amounts.select(*self.key, *self.sums).unionByName(self.read(store))
+        totals = rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in self.sums))
+        return commit.write(self.name, totals)
 
 
 @dataclass(frozen=True)
@@ -99,30 +140,3 @@ class KeyedTable:
         schema = ddl(self.columns)
         changed = store.read(f"{self.name}_changes", self._changes(store), schema)
         return store.latest(self.name, schema).unionByName(changed)
-
-
-@dataclass(frozen=True)
-class LiveReport:
-    """A stored table that follows a streaming aggregate, grouped by ``key``."""
-
-    name: str
-    key: Mapping[str, str]
-    figures: Mapping[str, str]
-
-    @property
-    def _table(self) -> KeyedTable:
-        columns = {**self.key, **self.figures, "batch": "bigint"}
-        return KeyedTable(self.name, columns, list(self.key), ["batch"])
-
-    def follow(self, totals: DataFrame, store: Store, interval: str | None) -> StreamingQuery:
-        """Store a group's new figures whenever a micro-batch changes them."""
-
-        def write(changed: DataFrame, commit: Commit) -> None:
-            stamped = changed.withColumn("batch", F.lit(commit.number).cast("long"))
-            self._table.upsert(store, commit, stamped)
-
-        return commit_each_batch(totals, store, write, "update", interval)
-
-    def read(self, store: Store) -> DataFrame:
-        """The report as of the last published micro-batch."""
-        return self._table.read(store).drop("batch")

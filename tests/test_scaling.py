@@ -67,6 +67,7 @@ def test_lookup_refuses_joins_that_salting_would_get_wrong(skewed, table):
         point_models.prediction_preview,
         point_models.saved_model_scoring,
         live_shots.stream_outcome_counts,
+        live_shots.stream_hourly_efficiency,
         live_models.stream_model_monitor,
         season_files.stream_season_files,
     ],

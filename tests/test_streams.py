@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is cut up, and wherever they are stopped."""
 
 import random
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,9 +18,7 @@ from tests.made_up import delivery
 from tests.sql_equivalents import SQL_OF
 
 STREAMED = ("shot_feed", "season_lines")
-FILE_SINK_JOBS = [live_shots.stream_enriched_shots, live_models.stream_make_probabilities]
 ALL_JOBS = [*live_shots.JOBS, *live_models.JOBS, *season_files.JOBS]
-COMMITTING_JOBS = [job for job in ALL_JOBS if job not in FILE_SINK_JOBS]
 
 
 class Inbox:
@@ -49,8 +48,8 @@ def in_parts(tables, count):
     return [{name: rows[part::count] for name, rows in shuffled.items()} for part in range(count)]
 
 
-@pytest.mark.parametrize("job", COMMITTING_JOBS, ids=lambda job: job.__name__)
-def test_stream_resumes_after_stops_on_either_side_of_a_commit(spark, tmp_path, job):
+@pytest.mark.parametrize("job", ALL_JOBS, ids=lambda job: job.__name__)
+def test_stream_resumes_after_stops_on_either_side_of_a_commit(spark, tmp_path, odd_dir, job):
     tables = made_up.odd_tables()
     inbox = Inbox(tmp_path, **tables)
     first, second, third, fourth = in_parts(tables, 4)
@@ -64,18 +63,21 @@ def test_stream_resumes_after_stops_on_either_side_of_a_commit(spark, tmp_path,
             job(spark, inbox.data_dir, inbox.output_dir)
     inbox.deliver(**fourth)
 
-    assert_matches_sql(job(spark, inbox.data_dir, inbox.output_dir), inbox.data_dir, SQL_OF[job])
+    result = job(spark, inbox.data_dir, inbox.output_dir)
+    if job in SQL_OF:
+        assert_matches_sql(result, inbox.data_dir, SQL_OF[job])
+    else:
+        assert_rows(result, rows_of(job(spark, odd_dir)))
+    assert_rows(job(spark, inbox.data_dir, inbox.output_dir), rows_of(result))
 
 
-@pytest.mark.parametrize("job", FILE_SINK_JOBS, ids=lambda job: job.__name__)
-def test_appending_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, odd_dir, job):
-    tables = made_up.odd_tables()
-    inbox = Inbox(tmp_path, **tables)
-    for part in in_parts(tables, 2):
-        inbox.deliver(**part)
-        job(spark, inbox.data_dir, inbox.output_dir)
+def test_refresh_before_any_delivery_gives_the_fit_to_the_history(spark, tmp_path):
+    job = live_models.stream_ridge_refresh
+    inbox = Inbox(tmp_path, **made_up.odd_tables())
+    result = job(spark, inbox.data_dir, inbox.output_dir)
 
-    assert_rows(job(spark, inbox.data_dir, inbox.output_dir), rows_of(job(spark, odd_dir)))
+    inbox.deliver()
+    assert_matches_sql(result, inbox.data_dir, SQL_OF[job])
 
 
 def test_resumed_refresh_does_not_reread_the_history(spark, tmp_path, odd_dir):
@@ -110,6 +112,23 @@ def test_only_a_higher_revision_changes_a_shot(spark, tmp_path, monkeypatch):
     assert Store(spark, str(tmp_path / "current")).commits_of("shots") == [0, 2, 4]
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"], ids=["broadcast", "salted"])
+def test_late_report_updates_its_hour_and_a_resent_one_does_not(
+    spark, tmp_path, configure, broadcast_threshold
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    inbox = Inbox(tmp_path)
+    a_year_later = {"received_at": datetime(2025, 10, 20)}
+    steps = [
+        ([delivery(1, 1), delivery(2, 1)], 1),
+        ([delivery(3, 1, **a_year_later), delivery(4, 2, **a_year_later)], 2),
+    ]
+    for reports, n_shots in steps:
+        inbox.deliver(shot_feed=reports)
+        hourly = live_shots.stream_hourly_efficiency(spark, inbox.data_dir, inbox.output_dir)
+        assert_rows(hourly, [(date(2024, 10, 20), 23, 0, n_shots, n_shots, 2 * n_shots, 2.0)])
+
+
 def test_lines_wait_for_their_header(spark, tmp_path):
     inbox = Inbox(tmp_path)
     header, *lines = made_up.season_lines({"s2020.csv": ["EVENT_TYPE,LOC_X", "Made Shot,1", "x,y"]})
