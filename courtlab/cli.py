@@ -70,8 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     arguments = _parser(list(jobs)).parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:35}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:35}{job.__doc__.splitlines()[0]}" for name, job in jobs.items()))
         return
 
     spark = build_session(dict(arguments.conf))

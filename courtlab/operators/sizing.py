@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # What a broadcast hash table spends on each row, on top of its values.
 _ROW_OVERHEAD_BYTES = 32
 
-# Spark cuts files no finer than the first size, while parsing is worth a task from the second.
+# By default Spark cuts files no finer than the first size; parsing is worth a task from the second.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _SMALLEST_SHARE_BYTES = 256 * 2**10
 

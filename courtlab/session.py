@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Tables are partitioned by a few seasons, so a task can write them all without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Hashing and parsing cost much more per byte than reading, so small inputs are cut finer.
+    "spark.sql.files.openCostInBytes": "1m",
+    # One study or micro-batch generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

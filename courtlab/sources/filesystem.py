@@ -10,6 +10,10 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_file(self, path: str) -> bool:
+        """True if the path exists and is a file."""
+        return self._system.isFile(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         """True if the path exists and is a folder."""
         return self._system.isDirectory(self._path(path))

@@ -98,7 +98,8 @@ def write_checked_lines(commit: Commit, checked: DataFrame, **set_aside: Column)
     """Write sound lines to table ``shots`` and the others to ``quarantine``, parsing them once.
 
     Lines that meet a condition of ``set_aside`` go to the table of that name instead. The files
-    have no shot id, so a line's own id serves as one.
+    have no shot id, so a line's own id serves as one. The tables share their columns, and those
+    that only ``quarantine`` needs are null in the others.
     """
     sound = F.isnull("reason")
     rows = checked.withColumns(

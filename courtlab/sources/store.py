@@ -32,7 +32,6 @@ class Commit:
     """A set of tables being written."""
 
     spark: SparkSession
-    number: int
     path: str
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -88,7 +87,7 @@ class Store:
         if number in self:
             raise ValueError(f"commit {number} is already published in {self.path}")
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield Commit(self.spark, number, f"{self.path}/commit={name}")
+        yield Commit(self.spark, f"{self.path}/commit={name}")
         self._files.make_empty_file(f"{self.path}/_published/{name}")
         self._commits[number] = name
 

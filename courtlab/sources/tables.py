@@ -30,7 +30,7 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream of its files, with its declared schema."""
     path = table_path(data_dir, name)
-    if not FileSystem(spark, path).is_folder(path):
+    if FileSystem(spark, path).is_file(path):
         # Spark streams a lone file only through a glob. This one matches just that file.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
         path = table_path(folder, f"{{{name}}}")

@@ -98,7 +98,7 @@ class RunningTotals:
 
     def add(self, store: Store, commit: Commit, amounts: DataFrame) -> DataFrame:
         """Add rows that have the key and an amount for each sum, and return the new totals."""
-        rows = amounts.select(*self.key, *self.sums).unionByName(self.read(store))
+        rows = self.read(store).unionByName(amounts.select(*self.key, *self.sums))
         totals = rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in self.sums))
         return commit.write(self.name, totals)
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from courtlab.sources.store import Store
 from courtlab.sources.tables import stream_table
@@ -145,6 +145,11 @@ def test_lines_wait_for_their_header(spark, tmp_path):
     assert catch_up([header]) == ([("s2020.csv", 2020, 1, 1, 1)], [(3, "bad_number")])
 
 
+def test_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        live_shots.stream_current_shots(spark, str(tmp_path))
+
+
 def test_running_stream_takes_a_backlog_in_bounded_batches(spark, tmp_path):
     inbox = Inbox(tmp_path)
     for number in range(3):
