@@ -13,7 +13,8 @@ def array_literal(values: Sequence[str] | Sequence[float], element_type: str) ->
     ``F.lit`` calls the JVM once per element. This takes one call, and Catalyst folds it to the same
     literal.
     """
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    text = F.lit(json.dumps(list(values)))
+    return F.from_json(text, f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
 def named_rows(values: Mapping[str, Column], name_column: str, value_column: str) -> Column:

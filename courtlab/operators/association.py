@@ -6,10 +6,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtlab.frames import small_table
 from courtlab.functions.arrays import array_literal
 from courtlab.operators.encoding import NO_SLOT, Encoding
 from courtlab.operators.tally import COUNT, by_label, total_of
-from courtlab.sources.tables import small_table
 
 
 def outcome_association(tallied: DataFrame, columns: Sequence[str], outcome: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtlab.frames import small_table
 from courtlab.functions.arrays import array_literal
 from courtlab.operators.lookup import lookup
 from courtlab.operators.tally import COUNT, by_label
-from courtlab.sources.tables import small_table
 
 # The labels are part of the model and are held in memory. More than this is free text or an id.
 MAX_LABELS = 1_000_000
@@ -47,8 +47,8 @@ def index_column(column: str) -> str:
 
 
 def _position_in(labels: Sequence[str], column: str) -> Column:
-    from_one = F.array_position(array_literal(labels, "string"), F.col(column))
-    return F.nullifzero(from_one).cast("int") - 1
+    positions = array_literal(range(len(labels)), "int")
+    return F.try_element_at(F.map_from_arrays(array_literal(labels, "string"), positions), column)
 
 
 def label_dictionary(tallied: DataFrame, columns: Sequence[str]) -> DataFrame:

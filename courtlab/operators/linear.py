@@ -16,12 +16,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtlab.frames import ddl
 from courtlab.operators import least_squares
 from courtlab.operators.encoding import Encoding
 from courtlab.operators.least_squares import Cells, Fit, Penalty, fit_cells, resamples
 from courtlab.operators.models import FIT_COLUMNS, LinearModel, ModelTable
 from courtlab.operators.tally import COUNT
-from courtlab.sources.schemas import ddl
 
 # The solver travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(least_squares)

@@ -10,8 +10,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtlab.frames import small_table
 from courtlab.operators.tally import COUNT, count_where, mean_of, total_of
-from courtlab.sources.tables import small_table
 
 
 def regression_scores(label: str, where: Column | None = None) -> list[Column]:

@@ -7,10 +7,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtlab.frames import small_table
 from courtlab.functions.arrays import array_literal
 from courtlab.operators.encoding import Encoding
 from courtlab.operators.lookup import lookup
-from courtlab.sources.tables import small_table
 from courtlab.workspace import materialize
 
 INTERCEPT = "intercept"

@@ -10,13 +10,13 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtlab.frames import small_table
 from courtlab.operators.encoding import Encoding
 from courtlab.operators.least_squares import Penalty
 from courtlab.operators.linear import fit_linear
 from courtlab.operators.lookup import lookup
 from courtlab.operators.metrics import regression_scores
 from courtlab.operators.tally import count_where
-from courtlab.sources.tables import small_table
 
 NOTHING_LEFT_OUT = "none"
 

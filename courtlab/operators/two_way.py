@@ -14,11 +14,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtlab.frames import small_table
 from courtlab.functions.arrays import array_literal
 from courtlab.operators.encoding import MAX_LABELS
 from courtlab.operators.lookup import lookup
 from courtlab.operators.tally import COUNT
-from courtlab.sources.tables import small_table
 from courtlab.workspace import materialize
 
 # Up to this many kinds their equations are summed in one pass; more are solved in several.

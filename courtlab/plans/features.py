@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtlab.frames import small_table
 from courtlab.functions.splits import fold_number, randomly_in_training, split_name
 from courtlab.operators.association import indicator_correlations, outcome_association
 from courtlab.operators.encoding import FEATURE_SCHEMA, index_column, label_dictionary
@@ -22,7 +23,7 @@ from courtlab.plans.shots import (
 )
 from courtlab.sources.saved_models import load_encoding, save_encoding
 from courtlab.sources.store import output_store
-from courtlab.sources.tables import read_table, small_table
+from courtlab.sources.tables import read_table
 
 INDICES = tuple(map(index_column, FEATURES))
 CANDIDATE_FEATURES = ("action_type", "basic_zone", "zone_name", "zone_range")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtlab.frames import ddl
 from courtlab.operators.lookup import lookup
 from courtlab.operators.revisions import merge_revisions
 from courtlab.plans.counts import outcome_totals
 from courtlab.plans.shots import COHORT, OUTCOME, POINTS, cohort_shots, with_cohort, with_labels
 from courtlab.sources.file_audit import header_drift, inferred_schemas
 from courtlab.sources.roster_files import roster_records
-from courtlab.sources.schemas import ATTEMPT, FEED_VERSION, SHOTS, ddl
+from courtlab.sources.schemas import ATTEMPT, FEED_VERSION, SHOTS
 from courtlab.sources.season_files import (
     LOADED_SHOTS,
     QUARANTINE,

@@ -7,12 +7,13 @@ player with a third of all shots is one row in the join.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtlab.frames import ddl
 from courtlab.operators.lookup import lookup
 from courtlab.operators.membership import near_matches
 from courtlab.operators.ranking import top_k
 from courtlab.plans.shots import COHORT, OUTCOME, POINTS, labelled_shots, with_cohort
 from courtlab.sources.roster_files import roster_records
-from courtlab.sources.schemas import ALL_STARS, ddl
+from courtlab.sources.schemas import ALL_STARS
 from courtlab.sources.store import output_store
 from courtlab.sources.tables import read_table
 

@@ -7,8 +7,9 @@ glob, compressed or not, and is turned into the same columns.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtlab.frames import ddl
 from courtlab.operators.lookup import lookup
-from courtlab.sources.schemas import ROSTER_FILES, SEASON_LINES, ddl
+from courtlab.sources.schemas import ROSTER_FILES, SEASON_LINES
 from courtlab.workspace import materialize, new_folder
 
 

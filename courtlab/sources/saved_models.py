@@ -5,10 +5,10 @@ A model is written in the same commit as its encoding, so the two always belong
 
 from pyspark.sql import functions as F
 
+from courtlab.frames import small_table
 from courtlab.operators.encoding import Encoding
 from courtlab.operators.models import LinearModel, ModelTable
 from courtlab.sources.store import Commit, Store
-from courtlab.sources.tables import small_table
 
 _ENCODING_SCHEMA = "position int, column_name string, labels array<string>"
 _MODEL_SCHEMA = "intercept double, weights array<double>, numeric array<string>"

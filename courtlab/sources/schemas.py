@@ -1,7 +1,5 @@
 """Declared columns of the input tables. Declaring them spares every read an inference pass."""
 
-from collections.abc import Mapping
-
 # What a scorer records about one attempt; also the columns of a season file.
 ATTEMPT = {
     "game_id": "bigint",
@@ -45,8 +43,3 @@ TABLES = {
     "roster_files": ROSTER_FILES,
     "shot_feed": SHOT_FEED,
 }
-
-
-def ddl(columns: Mapping[str, str]) -> str:
-    """The schema string that Spark's readers take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

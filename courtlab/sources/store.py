@@ -15,13 +15,14 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtlab.frames import small_table
 from courtlab.sources.filesystem import FileSystem
-from courtlab.sources.tables import small_table
 from courtlab.workspace import new_folder
 
 _TABLE = "table"
@@ -79,11 +80,16 @@ class Store:
         """True until a commit is published."""
         return not self._commits
 
+    @property
+    def next_number(self) -> int:
+        """The number that follows the last published commit's, from 0."""
+        return max(self._commits, default=-1) + 1
+
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Commit]:
         """Open a commit, by default the next, and publish it if the block ends without error."""
         if number is None:
-            number = max(self._commits, default=-1) + 1
+            number = self.next_number
         if number in self:
             raise ValueError(f"commit {number} is already published in {self.path}")
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
@@ -91,24 +97,13 @@ class Store:
         self._files.make_empty_file(f"{self.path}/_published/{name}")
         self._commits[number] = name
 
-    def last_commit_of(self, table: str) -> int | None:
-        """The number of the newest commit that holds ``table``."""
-        newest_first = sorted(self._commits, reverse=True)
-        return next((number for number in newest_first if self._holds(number, table)), None)
-
-    def commits_of(self, table: str, after: int | None = None) -> list[int]:
-        """The numbers of the commits that hold ``table``, optionally only those past ``after``."""
-        later = (number for number in sorted(self._commits) if after is None or number > after)
-        return [number for number in later if self._holds(number, table)]
-
     def latest(self, table: str, schema: str | None = None) -> DataFrame:
         """Read a table that each commit replaces."""
-        number = self.last_commit_of(table)
-        return self.read(table, [] if number is None else [number], schema)
+        return self.read(table, list(islice(self._commits_with(table), 1)), schema)
 
     def appended(self, table: str, schema: str | None = None) -> DataFrame:
         """Read a table that each commit adds to."""
-        return self.read(table, self.commits_of(table), schema)
+        return self.read(table, list(self._commits_with(table)), schema)
 
     def read(self, table: str, numbers: Sequence[int], schema: str | None = None) -> DataFrame:
         """Read ``table`` from the given commits. With a schema, no commits give an empty table."""
@@ -125,8 +120,10 @@ class Store:
     def _folder(self, number: int, table: str) -> str:
         return f"{self.path}/commit={self._commits[number]}/{_TABLE}={table}"
 
-    def _holds(self, number: int, table: str) -> bool:
-        return self._files.is_folder(self._folder(number, table))
+    def _commits_with(self, table: str) -> Iterator[int]:
+        """The commits that hold ``table``, newest first."""
+        numbers = sorted(self._commits, reverse=True)
+        return (number for number in numbers if self._files.is_folder(self._folder(number, table)))
 
 
 def output_store(spark: SparkSession, output_dir: str | None) -> Store:

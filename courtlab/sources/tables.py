@@ -1,15 +1,12 @@
 """The Parquet tables of a data folder, as batches or streams."""
 
 import re
-from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from courtlab.frames import ddl
 from courtlab.sources.filesystem import FileSystem
-from courtlab.sources.schemas import TABLES, ddl
+from courtlab.sources.schemas import TABLES
 
 # A backlog is worked off in micro-batches of this size, so a stop loses at most that much work.
 MICRO_BATCH_BYTES = 64 * 2**30
@@ -36,10 +33,3 @@ def stream_table(
         path = table_path(folder, f"{{{name}}}")
     reader = spark.readStream.schema(ddl(TABLES[name]))
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn model-sized Python rows into a DataFrame that needs no Python worker to read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

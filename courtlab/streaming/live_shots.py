@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courtlab.frames import ddl
 from courtlab.operators.ranking import latest_per_key
 from courtlab.plans.shots import COHORT, OUTCOME, POINTS, with_cohort, with_labels
-from courtlab.sources.schemas import FEED_VERSION, SHOTS, ddl
+from courtlab.sources.schemas import FEED_VERSION, SHOTS
 from courtlab.sources.store import Commit, Store, output_store
 from courtlab.sources.tables import read_table, stream_table
 from courtlab.streaming.sinks import (

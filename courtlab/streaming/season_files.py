@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courtlab.frames import ddl
 from courtlab.functions.shots import is_made
-from courtlab.sources.schemas import SEASON_LINES, ddl
+from courtlab.sources.schemas import SEASON_LINES
 from courtlab.sources.season_files import (
     LOADED_SHOTS,
     NO_HEADER,

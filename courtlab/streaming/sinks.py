@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courtlab.frames import ddl
 from courtlab.operators.lookup import lookup
 from courtlab.operators.ranking import latest_per_key
-from courtlab.sources.schemas import ddl
 from courtlab.sources.store import Commit, Store
 
-# A keyed table is written out whole after this many micro-batches of changes.
-COMPACT_AFTER = 16
+# How many parts of a keyed table are merged at a time. It must not change for a stored table.
+PARTS_PER_MERGE = 16
 
 WriteBatch = Callable[[DataFrame, Commit], None]
 
@@ -107,8 +107,9 @@ class RunningTotals:
 class KeyedTable:
     """A stored table with one current row per ``key``: the highest in its ``version`` columns.
 
-    A micro-batch writes only the rows that it changes, so its cost follows the batch and not the
-    table. Readers lay those over the last whole copy, which is renewed every ``COMPACT_AFTER``.
+    Each micro-batch writes its rows as one part, and readers take the highest version over the
+    parts. Sixteen parts that cover equally many batches are merged into one, like the carry of a
+    counter. After a million batches a row has been rewritten four times, and under 80 parts remain.
     """
 
     name: str
@@ -118,25 +119,34 @@ class KeyedTable:
 
     def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of the distinct ``keys``."""
-        rows = self._versions(store)
-        if keys is not None:
+        parts = _parts_covering(0, store.next_number)
+        rows = store.read(self.name, parts, ddl(self.columns))
+        if keys is not None and parts:
             rows = lookup(rows, keys, self.key, "left_semi")
-        return latest_per_key(rows, self.key, self.version) if self._changes(store) else rows
+        return latest_per_key(rows, self.key, self.version) if len(parts) > 1 else rows
 
     def upsert(self, store: Store, commit: Commit, rows: DataFrame) -> None:
-        """Insert or update ``rows``, which hold one row per key."""
-        if store.last_commit_of(self.name) is None:
-            commit.write(self.name, rows)
-        elif len(self._changes(store)) < COMPACT_AFTER:
-            commit.write(f"{self.name}_changes", rows)
-        else:
-            versions = rows.unionByName(self._versions(store))
-            commit.write(self.name, latest_per_key(versions, self.key, self.version))
-
-    def _changes(self, store: Store) -> list[int]:
-        return store.commits_of(f"{self.name}_changes", after=store.last_commit_of(self.name))
-
-    def _versions(self, store: Store) -> DataFrame:
-        schema = ddl(self.columns)
-        changed = store.read(f"{self.name}_changes", self._changes(store), schema)
-        return store.latest(self.name, schema).unionByName(changed)
+        """Insert or update ``rows``, one per key. Every commit of the store must call this once."""
+        batches = store.next_number + 1
+        absorbed = _parts_covering(batches - _last_part_length(batches), store.next_number)
+        if absorbed:
+            versions = store.read(self.name, absorbed, ddl(self.columns)).unionByName(rows)
+            rows = latest_per_key(versions, self.key, self.version)
+        commit.write(self.name, rows)
+
+
+def _last_part_length(batches: int) -> int:
+    """Of so many micro-batches, how many the newest part covers."""
+    length = 1
+    while batches % (length * PARTS_PER_MERGE) == 0:
+        length *= PARTS_PER_MERGE
+    return length
+
+
+def _parts_covering(start: int, end: int) -> list[int]:
+    """The commits whose parts together cover the micro-batches in ``range(start, end)``."""
+    commits = []
+    while end > start:
+        commits.append(end - 1)
+        end -= _last_part_length(end)
+    return commits

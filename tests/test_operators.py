@@ -9,6 +9,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from courtlab.frames import small_table
 from courtlab.operators import comparison, metrics
 from courtlab.operators.encoding import NO_SLOT, Encoding
 from courtlab.operators.least_squares import Cells, Penalty, fit_cells
@@ -17,7 +18,6 @@ from courtlab.operators.ranking import rows_with_smallest_keys
 from courtlab.operators.tally import each_once, tally
 from courtlab.plans.point_models import top_gaps
 from courtlab.plans.shots import FEATURES, has_features, labelled_shots, with_cohort, with_labels
-from courtlab.sources.tables import small_table
 from tests import made_up
 from tests.helpers import assert_rows, frame, rows_of
 
@@ -36,6 +36,7 @@ def test_outcome_and_points(spark):
 
 
 def test_cohort_needs_the_exact_name_in_any_year(spark):
+    # Made-up names, one with its accent deliberately lost.
     roster = made_up.roster(*[("Ann", 2020)] * 2, ("Ann", 2021), ("Zo?", 2020), (None, 2020))
     shots = small_table(spark, [("Ann",), ("ann",), ("Zoë",), (None,)], "player_name string")
     flagged = with_cohort(shots, frame(spark, "all_stars", roster))

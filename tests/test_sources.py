@@ -1,4 +1,7 @@
-"""CSV text, raw files, the output store and the shared folder."""
+"""CSV text, raw files, the output store and the shared folder.
+
+All names and damaged lines here are made up for the tests.
+"""
 
 from types import SimpleNamespace
 
@@ -8,12 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from courtlab import workspace
+from courtlab.frames import small_table
 from courtlab.functions.csv import TYPES_BY_WIDTH, csv_fields, narrowest_type, parse_field
 from courtlab.sources.raw_files import read_roster_files, read_season_lines
 from courtlab.sources.roster_files import roster_records
 from courtlab.sources.season_files import check_lines
 from courtlab.sources.store import Store
-from courtlab.sources.tables import small_table
 from tests import made_up
 from tests.helpers import assert_rows, frame, rows_of
 
@@ -36,7 +39,6 @@ def test_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_broken_quoting_gives_null(spark):
-    # Made-up damage.
     broken = ['"', 'a,"b', 'a,"b"c', 'a"b', '"a""', ' "a"', '"a" ,b']
     assert evaluate(spark, csv_fields, broken) == [None] * len(broken)
 

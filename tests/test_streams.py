@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is cut up, and wherever they are stopped."""
 
 import random
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from courtlab.frames import small_table
 from courtlab.sources.store import Store
 from courtlab.sources.tables import stream_table
 from courtlab.streaming import live_models, live_shots, season_files, sinks
@@ -42,6 +44,10 @@ class Inbox:
             pq.write_table(made_up.arrow_table(name, rows.get(name, [])), path)
 
 
+def commits_read_by(rows):
+    return {int(re.search(r"commit=(\d+)", path)[1]) for path in rows.inputFiles()}
+
+
 def in_parts(tables, count):
     """The streamed tables' rows, shuffled and dealt into parts."""
     shuffled = {name: random.Random(3).sample(tables[name], len(tables[name])) for name in STREAMED}
@@ -92,7 +98,7 @@ def test_resumed_refresh_does_not_reread_the_history(spark, tmp_path, odd_dir):
 
 
 def test_only_a_higher_revision_changes_a_shot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_AFTER", 1)
+    monkeypatch.setattr(sinks, "PARTS_PER_MERGE", 2)
     inbox = Inbox(tmp_path, all_stars=made_up.roster(("Ada Vex", 2020)))
     three = {"shot_type": "3PT Field Goal", "player_name": "Ada Vex"}
     steps = [
@@ -109,7 +115,21 @@ def test_only_a_higher_revision_changes_a_shot(spark, tmp_path, monkeypatch):
         assert [row.delivery_id for row in current.collect()] == current_deliveries
         counted = live_shots.stream_outcome_counts(spark, inbox.data_dir, inbox.output_dir)
         assert_rows(counted, totals)
-    assert Store(spark, str(tmp_path / "current")).commits_of("shots") == [0, 2, 4]
+    assert commits_read_by(current) == {3, 5}
+
+
+def test_keyed_table_merges_its_parts_without_losing_a_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "PARTS_PER_MERGE", 3)
+    table = sinks.KeyedTable("t", {"key": "int", "version": "int"}, ["key"], ["version"])
+    store, rng, highest = Store(spark, str(tmp_path)), random.Random(5), {}
+    for _ in range(14):
+        rows = [(key, rng.randrange(100)) for key in rng.sample(range(30), 4)]
+        with store.commit() as commit:
+            table.upsert(store, commit, small_table(spark, rows, "key int, version int"))
+        highest |= {key: max(version, highest.get(key, 0)) for key, version in rows}
+        assert_rows(table.read(store), highest.items())
+
+    assert commits_read_by(table.read(store)) == {8, 11, 12, 13}
 
 
 @pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"], ids=["broadcast", "salted"])

@@ -79,6 +79,7 @@ def test_study_of_no_files_has_zero_counts_and_no_models(spark, empty_dir):
 
 
 def test_command_line_studies_csv_files(spark, tmp_path, capsys):
+    # Made-up players; the torn last line and the lost accent are deliberate.
     seasons = tmp_path / "seasons"
     seasons.mkdir()
     star_dunk = "Ada Vex,Made Shot,Dunk,Center,Near\n"
