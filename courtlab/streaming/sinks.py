@@ -15,11 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 from courtlab.frames import ddl
 from courtlab.operators.lookup import lookup
 from courtlab.operators.ranking import latest_per_key
+from courtlab.session import default_settings
 from courtlab.sources.store import Commit, Store
 
 # How many parts of a keyed table are merged at a time. It must not change for a stored table.
 PARTS_PER_MERGE = 16
 
+# State that grows with the stream belongs on disk. Spark's default store holds it on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 WriteBatch = Callable[[DataFrame, Commit], None]
 
 
@@ -70,7 +79,7 @@ def commit_new_rows(
 
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines copies
     before the shuffle, and a row is new if all its sightings carry the same batch time. The state
-    keeps an entry per row, so use the RocksDB state store, as ``courtlab.session`` does.
+    keeps an entry per row, in RocksDB unless the session names another state store.
     """
     sightings = (
         stream.withColumn("_batch_time", F.current_timestamp())
@@ -81,7 +90,8 @@ def commit_new_rows(
     def write_new(sighted: DataFrame, commit: Commit) -> None:
         write(sighted.where("_is_new").drop("_is_new"), commit)
 
-    return commit_each_batch(sightings, store, write_new, interval, output_mode="update")
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        return commit_each_batch(sightings, store, write_new, interval, output_mode="update")
 
 
 @dataclass(frozen=True)

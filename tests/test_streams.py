@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from courtlab.frames import small_table
 from courtlab.sources.store import Store
-from courtlab.sources.tables import stream_table
+from courtlab.sources.tables import read_table, stream_table
 from courtlab.streaming import live_models, live_shots, season_files, sinks
 from tests import made_up
 from tests.faults import stop_at_commit
@@ -149,6 +149,17 @@ def test_late_report_updates_its_hour_and_a_resent_one_does_not(
         assert_rows(hourly, [(date(2024, 10, 20), 23, 0, n_shots, n_shots, 2 * n_shots, 2.0)])
 
 
+def test_growing_state_is_kept_off_the_heap_without_changing_the_session(spark, odd_dir, tmp_path):
+    feed = stream_table(spark, odd_dir, "shot_feed")
+    store, roster = Store(spark, str(tmp_path)), read_table(spark, odd_dir, "all_stars")
+    query = live_shots.start_hourly_efficiency(feed, roster, store)
+    query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_lines_wait_for_their_header(spark, tmp_path):
     inbox = Inbox(tmp_path)
     header, *lines = made_up.season_lines({"s2020.csv": ["EVENT_TYPE,LOC_X", "Made Shot,1", "x,y"]})
