@@ -9,6 +9,8 @@ from courtlab.operators.sizing import broadcast_threshold, estimated_bytes, meas
 from courtlab.workspace import materialize
 
 MAX_BROADCAST_BYTES = 128 * 2**20
+# Estimates come from compressed file sizes, so only one far below the limit spares the measuring.
+_SURELY_SMALL_BYTES = 2**20
 
 # A key is hot if it holds one row in this many, so there are at most this many hot keys.
 _HOT_KEY_ODDS = 1000
@@ -18,9 +20,9 @@ _SALT = "_salt"
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table``, without sending a hot key of ``rows`` to one task.
 
-    ``table`` must hold only a few rows per key. It is broadcast if Spark's own estimate is under
-    ``spark.sql.autoBroadcastJoinThreshold``, or else if it measures under ``MAX_BROADCAST_BYTES``.
-    Otherwise, or where broadcasts are switched off, the join is shuffled with its hot keys salted.
+    ``table`` must hold only a few rows per key. It is broadcast if it is under
+    ``MAX_BROADCAST_BYTES``. Otherwise, or where the session has switched broadcasts off, the join
+    is shuffled with its hot keys salted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -29,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
         raise TypeError(f"the keys {keys} must have the same types on both sides of a lookup")
     threshold = broadcast_threshold(table.sparkSession)
     if threshold >= 0:
-        if estimated_bytes(table) <= threshold:
+        if estimated_bytes(table) <= min(threshold, _SURELY_SMALL_BYTES):
             return rows.join(F.broadcast(table), keys, how)
         table = materialize(table)
         if measured_bytes(table) <= MAX_BROADCAST_BYTES:

@@ -16,6 +16,7 @@ from courtlab.sources.season_files import (
     QUARANTINE,
     accepted_lines,
     check_lines,
+    file_headers,
     rejected_lines,
     write_checked_lines,
 )
@@ -95,20 +96,32 @@ def shot_load_and_count(
 
 
 def append_season_files(store: Store, stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the files not yet loaded to table ``shots``, partitioned by season, and return the table.
+    """Add the lines not yet loaded to table ``season_shots``, by season, and return the table.
 
-    The first commit also takes in ``stored``. A file counts as loaded once its name is in table
-    ``loaded_files``, so a rerun compares file names and never reads the shots already there.
+    The first load also takes in ``stored``. Table ``loaded_files`` records how far each file has
+    been read, so a rerun never reads the shots already there, and a file that has grown adds just
+    its new lines. A file without its header is left for a later load.
     """
-    loaded = store.appended("loaded_files", "file_name string")
-    new_lines = lookup(lines, loaded, ["file_name"], "left_anti")
-    new_shots = accepted_lines(check_lines(new_lines)).withColumnRenamed("line_id", "shot_id")
-    if store.is_empty:
+    loaded = store.latest("loaded_files", "file_name string, line_no bigint")
+    unread = lookup(lines, loaded.withColumnRenamed("line_no", "read_to"), ["file_name"]).where(
+        F.isnull("read_to") | (F.col("line_no") > F.col("read_to"))
+    )
+    checked = check_lines(unread, file_headers(lines))
+    new_shots = accepted_lines(checked).withColumnRenamed("line_id", "shot_id")
+    if not store.has("loaded_files"):
         new_shots = stored.select(*SHOTS).unionByName(new_shots, allowMissingColumns=True)
+
+    loaded_now = (
+        lines.select(*loaded.columns, (F.col("line_no") == 1).alias("readable"))
+        .unionByName(loaded.withColumn("readable", F.lit(True)))
+        .groupBy("file_name")
+        .agg(F.when(F.bool_or("readable"), F.max("line_no")).alias("line_no"))
+        .dropna()
+    )
     with store.commit() as commit:
-        commit.write("shots", new_shots.select(*LOADED_SHOTS), partition_by=["season"])
-        commit.write("loaded_files", new_lines.select("file_name").distinct())
-    return store.appended("shots", ddl(LOADED_SHOTS))
+        commit.write("season_shots", new_shots.select(*LOADED_SHOTS), partition_by=["season"])
+        commit.write("loaded_files", loaded_now)
+    return store.appended("season_shots", ddl(LOADED_SHOTS))
 
 
 def season_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

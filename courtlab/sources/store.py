@@ -97,6 +97,10 @@ class Store:
         self._files.make_empty_file(f"{self.path}/_published/{name}")
         self._commits[number] = name
 
+    def has(self, table: str) -> bool:
+        """True if some published commit holds ``table``."""
+        return next(self._commits_with(table), None) is not None
+
     def latest(self, table: str, schema: str | None = None) -> DataFrame:
         """Read a table that each commit replaces."""
         return self.read(table, list(islice(self._commits_with(table), 1)), schema)

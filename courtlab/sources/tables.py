@@ -31,5 +31,6 @@ def stream_table(
         # Spark streams a lone file only through a glob. This one matches just that file.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
         path = table_path(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # By default Spark would skip a late file that is a week older than the newest it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(ddl(TABLES[name])).parquet(path)

@@ -84,7 +84,7 @@ def start_make_probabilities(
     )
     checked = model.encoding.index(feed).select(*feed.columns, status.alias("status"))
     scored = classify(model, checked).select("delivery_id", "shot_id", "status", "probability")
-    return commit_each_batch(scored, store, write, interval)
+    return commit_each_batch("make_probabilities", scored, store, write, interval)
 
 
 def read_make_probabilities(store: Store) -> DataFrame:
@@ -131,7 +131,7 @@ def start_model_monitor(
     unvoided = with_labels(feed.where(~F.col("voided"))).select(
         F.to_date("received_at").alias("received_day"), "player_name", *FEATURES, POINTS
     )
-    return commit_each_batch(unvoided, store, write, interval)
+    return commit_each_batch("model_monitor", unvoided, store, write, interval)
 
 
 def read_model_monitor(store: Store) -> DataFrame:
@@ -178,7 +178,7 @@ def start_unseen_labels(
             F.max("day").alias("last_day"),
         )
     )
-    return commit_each_batch(unseen, store, write, interval, output_mode="complete")
+    return commit_each_batch("unseen_labels", unseen, store, write, interval, "complete")
 
 
 def read_unseen_labels(store: Store) -> DataFrame:
@@ -228,7 +228,7 @@ def start_ridge_refresh(
 
     reports = first_reports(feed).drop("delivery_id", "received_at")
     usable = encoding.index(reports).where(encoding.is_known()).select(reports.columns)
-    return commit_new_rows(usable, store, write, interval)
+    return commit_new_rows("ridge_refresh", usable, store, write, interval)
 
 
 def read_ridge_refresh(store: Store) -> DataFrame:

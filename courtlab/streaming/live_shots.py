@@ -56,7 +56,7 @@ def start_enriched_shots(
         commit.write("deliveries", with_cohort(with_labels(deliveries), roster).select(*_ENRICHED))
 
     needed = feed.select(*_DELIVERY, "player_name", "event_type", "shot_type")
-    return commit_each_batch(needed, store, write, interval)
+    return commit_each_batch("enriched_shots", needed, store, write, interval)
 
 
 def read_enriched_shots(store: Store) -> DataFrame:
@@ -85,7 +85,8 @@ def start_current_shots(
     def write(deliveries: DataFrame, commit: Commit) -> None:
         _VERSIONS.upsert(store, commit, latest_per_key(deliveries, ["shot_id"], FEED_VERSION))
 
-    return commit_each_batch(feed.select(*_VERSIONS.columns), store, write, interval)
+    needed = feed.select(*_VERSIONS.columns)
+    return commit_each_batch("current_shots", needed, store, write, interval)
 
 
 def read_current_shots(store: Store) -> DataFrame:
@@ -130,7 +131,7 @@ def start_outcome_counts(
             _OUTCOMES.add(store, commit, _contributions(now, +1).union(_contributions(before, -1)))
 
     needed = with_labels(feed).select(*_DELIVERY, "season", "player_name", OUTCOME, POINTS)
-    return commit_each_batch(needed, store, write, interval)
+    return commit_each_batch("outcome_counts", needed, store, write, interval)
 
 
 def read_outcome_counts(store: Store) -> DataFrame:
@@ -165,7 +166,7 @@ def start_hourly_efficiency(
         _HOURLY.add(store, commit, amounts)
 
     timed = first_reports(feed).where(F.isnotnull("shot_at"))
-    return commit_new_rows(timed.select(*_SAME_REPORT), store, write, interval)
+    return commit_new_rows("hourly_efficiency", timed.select(*_SAME_REPORT), store, write, interval)
 
 
 def read_hourly_efficiency(store: Store) -> DataFrame:

@@ -48,7 +48,7 @@ def start_season_files(
             checked = check_lines(due, headers)
             write_checked_lines(commit, checked, waiting=F.col("reason") == NO_HEADER)
 
-    return commit_each_batch(lines, store, write, interval)
+    return commit_each_batch("season_files", lines, store, write, interval)
 
 
 def _waiting(store: Store) -> DataFrame:

@@ -16,6 +16,7 @@ from courtlab.frames import ddl
 from courtlab.operators.lookup import lookup
 from courtlab.operators.ranking import latest_per_key
 from courtlab.session import default_settings
+from courtlab.sources.filesystem import FileSystem
 from courtlab.sources.store import Commit, Store
 
 # How many parts of a keyed table are merged at a time. It must not change for a stored table.
@@ -42,6 +43,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def commit_each_batch(
+    job: str,
     stream: DataFrame,
     store: Store,
     write: WriteBatch,
@@ -53,6 +55,11 @@ def commit_each_batch(
     With an ``interval`` such as ``"1 minute"`` the query runs on; without, it stops once it has
     caught up. Its checkpoint lies inside the store, so the two cannot get out of step.
     """
+    checkpoints = f"{store.path}/_checkpoint"
+    owners = FileSystem(store.spark, store.path).names_in(checkpoints)
+    if job not in owners and (owners or not store.is_empty):
+        # Its commits would be mistaken for this stream's, and their batches skipped.
+        raise ValueError(f"{store.path} holds the output of another job than {job}")
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         if number in store:
@@ -65,7 +72,7 @@ def commit_each_batch(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.path}/_checkpoint")
+        .option("checkpointLocation", f"{checkpoints}/{job}")
         .trigger(**trigger)
         .foreachBatch(commit_batch)
         .start()
@@ -73,7 +80,7 @@ def commit_each_batch(
 
 
 def commit_new_rows(
-    stream: DataFrame, store: Store, write: WriteBatch, interval: str | None = None
+    job: str, stream: DataFrame, store: Store, write: WriteBatch, interval: str | None = None
 ) -> StreamingQuery:
     """Like ``commit_each_batch``, but each distinct row is handed over once, however late a copy.
 
@@ -91,7 +98,7 @@ def commit_new_rows(
         write(sighted.where("_is_new").drop("_is_new"), commit)
 
     with default_settings(stream.sparkSession, _STATE_ON_DISK):
-        return commit_each_batch(sightings, store, write_new, interval, output_mode="update")
+        return commit_each_batch(job, sightings, store, write_new, interval, output_mode="update")
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ def test_rerun_after_stops_gives_the_same_result(spark, odd_dir, tmp_path, job):
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), odd_dir, SQL_OF[job])
 
 
-def test_later_delivery_appends_only_its_new_files(spark, tmp_path):
+def test_later_delivery_appends_only_its_new_lines(spark, tmp_path):
     output = tmp_path / "output"
     files = {"a_2021.csv": ["GAME_ID", "1", "1"]}
 
@@ -34,10 +34,15 @@ def test_later_delivery_appends_only_its_new_files(spark, tmp_path):
     assert_rows(load(), [(2021, 1, 2, 3, 1, 1)])
     files["b_2022.csv"] = ["PLAYER_NAME,GAME_ID", "Ada Vex,2"]
     assert_rows(load(), [(2021, 1, 2, 3, 1, 1), (2022, 0, 1, 1, 1, 1)])
-    assert [path.name for path in sorted(output.glob("*/table=shots/season=*"))] == [
-        "season=2021",
-        "season=2022",
-    ]
+    partitions = sorted(output.glob("*/table=season_shots/season=*"))
+    assert [path.name for path in partitions] == ["season=2021", "season=2022"]
+
+    files["a_2021.csv"].append("3")
+    files["c_2023.csv"] = [None, "4"]
+    grown = [(2021, 1, 3, 4, 2, 1), (2022, 0, 1, 1, 1, 1)]
+    assert_rows(load(), grown)
+    files["c_2023.csv"][0] = "GAME_ID"
+    assert_rows(load(), [*grown, (2023, 0, 1, 1, 1, 0)])
 
 
 def test_merging_the_same_feed_into_the_result_changes_nothing(spark, odd_dir, tmp_path):

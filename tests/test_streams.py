@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut up, and wherever they are stopped."""
 
+import os
 import random
 import re
 from datetime import date, datetime
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from courtlab.frames import small_table
+from courtlab.plans import loading
 from courtlab.sources.store import Store
 from courtlab.sources.tables import read_table, stream_table
 from courtlab.streaming import live_models, live_shots, season_files, sinks
@@ -181,6 +183,23 @@ def test_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
         live_shots.stream_current_shots(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("owner", [loading.enriched_shots, live_shots.stream_current_shots])
+def test_stream_refuses_the_output_folder_of_another_job(spark, odd_dir, tmp_path, owner):
+    owner(spark, odd_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="another job"):
+        live_shots.stream_enriched_shots(spark, odd_dir, str(tmp_path))
+
+
+def test_file_that_was_written_long_before_it_arrives_is_read(spark, tmp_path):
+    inbox = Inbox(tmp_path)
+    inbox.deliver(shot_feed=[delivery(1, 1)])
+    live_shots.stream_enriched_shots(spark, inbox.data_dir, inbox.output_dir)
+
+    inbox.deliver(shot_feed=[delivery(2, 2)])
+    os.utime(tmp_path / "shot_feed.parquet" / "2.parquet", (10**9, 10**9))
+    assert live_shots.stream_enriched_shots(spark, inbox.data_dir, inbox.output_dir).count() == 2
+
+
 def test_running_stream_takes_a_backlog_in_bounded_batches(spark, tmp_path):
     inbox = Inbox(tmp_path)
     for number in range(3):
