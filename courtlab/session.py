@@ -13,7 +13,7 @@ Result = TypeVar("Result")
 SETTINGS = {
     # Lets Spark drop the checkpoints of DataFrames that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows plan building threefold.
+    # Recording the Python call site of every column expression costs several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Tables are partitioned by a few seasons, so a task can write them all without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
@@ -27,7 +27,7 @@ SETTINGS = {
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``SETTINGS``; the master and cluster size come from spark-submit."""
+    """Start a session with ``SETTINGS`` and ``overrides``; all else comes from spark-submit."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("courtlab").config(map=settings).getOrCreate()
 

@@ -22,6 +22,8 @@ def save_encoding(commit: Commit, encoding: Encoding) -> None:
 
 def load_encoding(store: Store) -> Encoding:
     """The encoding that was saved last."""
+    if not store.has("encoding"):
+        raise FileNotFoundError(f"no encoding is saved in {store.path}")
     columns = sorted(store.latest("encoding", _ENCODING_SCHEMA).collect())
     return Encoding({column.column_name: column.labels for column in columns})
 
@@ -35,8 +37,9 @@ def save_model(commit: Commit, model: LinearModel) -> None:
 
 def load_model(store: Store) -> LinearModel:
     """The single model that was saved last."""
+    encoding = load_encoding(store)
     intercept, weights, numeric = store.latest("model", _MODEL_SCHEMA).first()
-    return LinearModel(load_encoding(store), intercept, weights, tuple(numeric))
+    return LinearModel(encoding, intercept, weights, tuple(numeric))
 
 
 def save_model_table(commit: Commit, models: ModelTable) -> None:

@@ -13,7 +13,7 @@ from courtlab.frames import small_table
 from courtlab.operators import comparison, metrics
 from courtlab.operators.encoding import NO_SLOT, Encoding
 from courtlab.operators.least_squares import Cells, Penalty, fit_cells
-from courtlab.operators.linear import fit_linear, fit_pooled_linear
+from courtlab.operators.linear import MAX_WIDTH, fit_linear, fit_pooled_linear
 from courtlab.operators.ranking import rows_with_smallest_keys
 from courtlab.operators.tally import each_once, tally
 from courtlab.plans.point_models import top_gaps
@@ -141,6 +141,13 @@ def test_each_group_gets_its_own_model(spark):
     )
 
 
+def test_model_too_wide_for_one_task_is_refused(spark):
+    tallied = each_once(small_table(spark, [("1", 1.0)], "id string, y double"))
+    encoding = Encoding({"id": [str(number) for number in range(MAX_WIDTH + 2)]})
+    with pytest.raises(ValueError, match="too many to solve"):
+        fit_pooled_linear(tallied, encoding, "y", Penalty(0.1))
+
+
 def test_classification_metrics_keep_precision_and_recall_apart(spark):
     rows = [(1, 1, 3), (0, 1, 1), (1, 0, 2), (0, 0, 4)]
     scored = small_table(spark, rows, "y int, prediction int, n long")

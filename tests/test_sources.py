@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from courtlab import workspace
 from courtlab.frames import small_table
 from courtlab.functions.csv import TYPES_BY_WIDTH, csv_fields, narrowest_type, parse_field
+from courtlab.operators.encoding import Encoding
+from courtlab.operators.models import LinearModel
 from courtlab.sources.raw_files import read_roster_files, read_season_lines
 from courtlab.sources.roster_files import roster_records
+from courtlab.sources.saved_models import load_model, save_model
 from courtlab.sources.season_files import check_lines
 from courtlab.sources.store import Store
 from tests import made_up
@@ -147,6 +150,21 @@ def test_routed_table_without_rows_replaces_the_one_before(spark, tmp_path):
     assert rows_of(store.appended("rest")) == [(0,), (1,), (5,)]
 
 
+def test_saved_model_comes_back_exactly(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no encoding"):
+        load_model(store)
+
+    encoding = Encoding({"zone": ["", 'say "hi"', "🏀"], "action": ["alone"]})
+    model = LinearModel(encoding, -1 / 3, [0.1, 1e-300, 2.5], numeric=("feet",))
+    with store.commit() as commit:
+        save_model(commit, model)
+
+    loaded = load_model(Store(spark, str(tmp_path)))
+    assert loaded == model
+    assert list(loaded.encoding.labels) == ["zone", "action"]
+
+
 def test_scratch_goes_to_the_folder_that_the_session_names(spark):
     assert workspace.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
