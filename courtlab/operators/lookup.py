@@ -14,6 +14,7 @@ _SURELY_SMALL_BYTES = 2**20
 
 # A key is hot if it holds one row in this many, so there are at most this many hot keys.
 _HOT_KEY_ODDS = 1000
+_FEWEST_HOT_ROWS = 50
 _SALT = "_salt"
 
 
@@ -39,17 +40,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if rows.isStreaming:
         # A stream cannot be searched for hot keys; inside foreachBatch its batches can.
         return rows.join(table, keys, how)
-    return _salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
 
 
 def _hot_values(rows: DataFrame, value: Column) -> list:
     """The hot values of an expression, from one pass with a fixed-size frequency sketch."""
     sketch = F.call_function("approx_top_k", value, F.lit(_HOT_KEY_ODDS), F.lit(10 * _HOT_KEY_ODDS))
     total, frequent = rows.agg(F.count("*"), sketch).first()
-    return [item for item, count in frequent if count * _HOT_KEY_ODDS >= total]
+    fewest = max(_FEWEST_HOT_ROWS, total / _HOT_KEY_ODDS)
+    return [item for item, count in frequent if count >= fewest]
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Deal each hot key, null included, over all shuffle partitions and copy its matches there.
 
     A hot row's salt follows its input partition. Unlike a random number that is the same when a

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,21 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def uri(self, path: str) -> str:
+        """The path in full, with the scheme that other libraries need to find it."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
+    @contextmanager
+    def temporary_folder(self, folder: str) -> Iterator[str]:
+        """Create a folder, which must be new, and remove it again when the block ends."""
+        if self._system.exists(self._path(folder)):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def make_folder(self, folder: str) -> None:
         """Create the folder unless it exists."""
         self._system.mkdirs(self._path(folder))

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtlab.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,6 +33,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, for tables that are needed only within a block."""
+    folder = new_folder(spark, purpose)
+    return FileSystem(spark, folder).temporary_folder(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later steps need not rescan."""
     shared_folder(rows.sparkSession)
