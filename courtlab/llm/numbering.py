@@ -1,0 +1,31 @@
+"""``row_number`` for groups that are too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from courtlab.workspace import materialize
+
+
+def numbered(
+    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add ``name``: each row's place, from 0, in ``order`` among the rows equal in ``within``.
+
+    The rows are range-sorted, which cuts a large group into one piece per partition. Only the
+    pieces' sizes pass through a window.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*within, *order)
+        .sortWithinPartitions(*within, *order)
+        .withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+    ).withColumn("_piece", F.struct(*within, "_part"))
+    so_far = Window.partitionBy(*(F.col("_piece")[key] for key in within)).orderBy("_piece._part")
+    shifts = (
+        ranged.groupBy("_piece")
+        .agg(F.count("*").alias("n"), F.max("_at").alias("last"))
+        .select("_piece", (F.sum("n").over(so_far) - 1 - F.col("last")).alias("_shift"))
+    )
+    place = F.col("_at") + F.col("_shift")
+    return ranged.join(shifts, "_piece").select(*rows.columns, place.alias(name))
