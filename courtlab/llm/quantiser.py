@@ -25,11 +25,13 @@ class Quantiser:
     ) -> "Quantiser":
         """Train on unit vectors, with enough probes to find ``recall`` of pairs at ``threshold``."""
         random = np.random.default_rng(0)
-        centres = _k_means(sample, n_lists, random)
+        # Centres lean towards the vectors they were fitted to, so probes are measured on others.
+        fitted, fresh = sample[len(sample) // 3 :], sample[: len(sample) // 3 + 1]
+        centres = _k_means(fitted, n_lists, random)
         residuals = sample - centres[_nearest(sample, centres)[:, 0]]
         parts = np.array_split(residuals, min(n_subspaces, sample.shape[1]), axis=1)
         codebooks = tuple(_k_means(part, _CODEBOOK_SIZE, random) for part in parts)
-        return cls(centres, codebooks, _probes_needed(sample, centres, threshold, recall, random))
+        return cls(centres, codebooks, _probes_needed(fresh, centres, threshold, recall, random))
 
     def project(self, units: np.ndarray) -> np.ndarray:
         """Pad or cut vectors to the width of the index, which moves no two of them apart."""
