@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlab.llm.numbering import numbered
 from courtlab.llm.words import word_count
 from courtlab.operators.lookup import lookup
+from courtlab.operators.numbering import numbered
 from courtlab.workspace import materialize
 
 _PLAN_COLUMNS = ("size", "source_size", "target", "rate", "copies")

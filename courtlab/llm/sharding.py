@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlab.frames import small_table
-from courtlab.llm.numbering import numbered
 from courtlab.operators.lookup import lookup, salted_join
+from courtlab.operators.numbering import numbered
 from courtlab.sources.store import Store
 from courtlab.workspace import materialize
 
