@@ -1,6 +1,9 @@
-"""The small dense solve that a task does for one linear model, once Spark has summed its rows."""
+"""The solve that a task does for one linear model, once Spark has summed its rows into cells.
 
-from collections.abc import Iterator
+It works on the cells that occur and forms no matrix, so time and memory follow their number.
+"""
+
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +11,6 @@ import numpy as np
 from courtlab.operators.encoding import NO_SLOT
 
 _TOLERANCE = 1e-11
-_MAX_SWEEPS = 1000
 
 
 class Penalty(NamedTuple):
@@ -72,13 +74,24 @@ def fit_cells(cells: Cells, width: int, penalty: Penalty) -> Fit:
     if varying.size and variance > 1e-14 * mean**2:
         share = support[varying] / n
         spread = np.sqrt(share * (1 - share))
-        covariance = _co_occurrence(slots, counts, varying, width) / n - np.outer(share, share)
-        correlation = covariance / np.outer(spread, spread)
         target = _sum_by_slot(slots, sums - counts * mean, width)[varying] / (n * spread)
-
         l1 = penalty.reg_param * penalty.elastic_net
-        l2 = penalty.reg_param * (1 - penalty.elastic_net) / np.sqrt(variance)
-        weights[varying] = _minimise(correlation, target, l1, l2) / spread
+        l2 = max(penalty.reg_param * (1 - penalty.elastic_net) / np.sqrt(variance), _TOLERANCE)
+
+        # Each cell's slots as places in ``varying``; all others go to a spare place at the end.
+        places = np.full(width + 1, varying.size)
+        places[varying] = np.arange(varying.size)
+        held, cell_share, unscaled = places[slots.T], counts / n, np.zeros(varying.size + 1)
+
+        def curvature(direction: np.ndarray) -> np.ndarray:
+            unscaled[:-1] = direction / spread
+            fitted = unscaled[held].sum(axis=0)
+            centred = (fitted - fitted @ cell_share) * cell_share
+            pulls = sum(np.bincount(column, centred, unscaled.size) for column in held)
+            return pulls[:-1] / spread + l2 * direction
+
+        # No eigenvalue of one column's correlation matrix exceeds 2.
+        weights[varying] = _minimise(curvature, 2 * len(held) + l2, target, l1) / spread
     return Fit(*map(float, penalty), n, float(mean - weights @ support / n), weights, support)
 
 
@@ -86,54 +99,44 @@ def _sum_by_slot(slots: np.ndarray, values: np.ndarray, width: int) -> np.ndarra
     return np.bincount(slots.ravel() - NO_SLOT, values.repeat(slots.shape[1]), width + 1)[1:]
 
 
-def _co_occurrence(
-    slots: np.ndarray, counts: np.ndarray, chosen: np.ndarray, width: int
-) -> np.ndarray:
-    """XᵀX over the ``chosen`` slots. All others, and ``NO_SLOT``, go to a spare row and column."""
-    side = chosen.size + 1
-    position = np.full(width + 1, chosen.size)
-    position[chosen] = np.arange(chosen.size)
-    held = position[slots]
-    entries = held[:, :, None] * side + held[:, None, :]
-    totals = np.bincount(entries.ravel(), counts.repeat(slots.shape[1] ** 2), side * side)
-    return totals.reshape(side, side)[:-1, :-1]
-
+def _minimise(curvature: Callable, steepest: float, target: np.ndarray, l1: float) -> np.ndarray:
+    """Minimise ``wᵀ·curvature(w)/2 - targetᵀw + l1·|w|₁`` over standardised weights.
 
-def _minimise(correlation: np.ndarray, target: np.ndarray, l1: float, l2: float) -> np.ndarray:
-    """Minimise ``wᵀ(correlation + l2·I)w/2 - targetᵀw + l1·|w|₁`` over standardised weights."""
-    if l1 == 0 and l2 == 0:
-        return np.linalg.lstsq(correlation, target, rcond=_TOLERANCE)[0]
-    hessian = correlation + l2 * np.eye(target.size)
-    if l1 == 0:
-        return np.linalg.solve(hessian, target)
-
-    weights = np.zeros(target.size)
-    for _ in range(_MAX_SWEEPS):
-        before = weights.copy()
-        for j, row in enumerate(hessian):
-            pull = target[j] - row @ weights + row[j] * weights[j]
-            weights[j] = (pull - min(max(pull, -l1), l1)) / row[j]
-        if np.abs(weights - before).max() < _TOLERANCE:
-            return weights
-        _solve_on_support(hessian, target, l1, weights)
-    raise ArithmeticError(f"the elastic net did not converge in {_MAX_SWEEPS} sweeps")
-
-
-def _solve_on_support(
-    hessian: np.ndarray, target: np.ndarray, l1: float, weights: np.ndarray
-) -> None:
-    """Move the non-zero weights to their joint optimum, dropping any that reach zero on the way.
-
-    A column's indicators nearly add up to the intercept, which makes coordinate descent crawl. With
-    this Newton step it only has to find which weights are non-zero.
+    A proximal gradient step decides which weights are non-zero, and conjugate gradients then move
+    those to their joint optimum. Both only ever lower the objective.
     """
-    while (active := np.flatnonzero(weights)).size:
-        current, block = weights[active], hessian[np.ix_(active, active)]
-        descent = target[active] - l1 * np.sign(current) - block @ current
-        step = np.linalg.solve(block + _TOLERANCE * np.eye(active.size), descent)
-        shrinkage = -step / current
-        first_to_zero = shrinkage.argmax()
-        weights[active] += step / max(shrinkage[first_to_zero], 1)
-        if shrinkage[first_to_zero] <= 1:
-            return
-        weights[active[first_to_zero]] = 0
+    weights = np.zeros(target.size)
+    while True:
+        moved = weights + (target - curvature(weights)) / steepest
+        moved -= moved.clip(-l1 / steepest, l1 / steepest)
+        if not np.abs(moved - weights).max() > _TOLERANCE * np.abs([target, weights]).max():
+            return moved
+        weights = moved
+        while _descend_to_a_zero(curvature, target, l1, weights):
+            pass
+
+
+def _descend_to_a_zero(
+    curvature: Callable, target: np.ndarray, l1: float, weights: np.ndarray
+) -> bool:
+    """Move the free weights by conjugate gradients; true if that ended at a weight reaching 0."""
+    is_free = (weights != 0) | (l1 == 0)
+    remainder = is_free * (target - l1 * np.sign(weights) - curvature(weights))
+    direction, error = remainder, remainder @ remainder
+    negligible = (_TOLERANCE / 10 * np.abs(target).max()) ** 2
+    for _ in range(4 * np.count_nonzero(is_free)):
+        if error <= negligible:
+            break
+        response = is_free * curvature(direction)
+        length = error / (direction @ response)
+        if l1:
+            shrinkage = -length * direction / np.where(is_free, weights, 1)
+            if shrinkage[first := shrinkage.argmax()] >= 1:
+                weights += length * direction / shrinkage[first]
+                weights[first] = 0
+                return True
+        weights += length * direction
+        remainder, previous = remainder - length * response, error
+        error = remainder @ remainder
+        direction = remainder + error / previous * direction
+    return False
