@@ -1,32 +1,24 @@
 """Ridge regression with one effect per subject and one per kind of row.
 
-There may be billions of subjects but there are few kinds. A subject's effect has a closed form once
-the kinds' effects are known, so the subjects can be eliminated (a Schur complement). That leaves
-one equation per kind, which Spark sums over the subjects. No vector of subjects is ever collected.
+There may be billions of subjects. A subject's effect has a closed form once the kinds' effects are
+known, so the subjects can be eliminated (a Schur complement). The kinds' equations are solved by
+conjugate gradients without being formed: a step is one pass over the pairs of subject and kind that
+occur, and returns one number per kind, as a step of MLlib returns one per coefficient.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtlab.frames import small_table
 from courtlab.functions.arrays import array_literal
-from courtlab.operators.encoding import MAX_LABELS
 from courtlab.operators.lookup import lookup
+from courtlab.operators.numbering import numbered
 from courtlab.operators.tally import COUNT
 from courtlab.workspace import materialize
 
-# Up to this many kinds their equations are summed in one pass; more are solved in several.
-MAX_DENSE_KINDS = 2500
-
-_SUBJECTS_PER_BLOCK = 1024
 _TOLERANCE = 1e-12
-_MAX_PASSES = 500
 
 
 def adjusted_means(
@@ -39,23 +31,16 @@ def adjusted_means(
     kind and label columns must not be null.
     """
     sums = F.count("*").alias(COUNT), F.sum(label).alias("total")
-    kinds = rows.groupBy(*kind).agg(*sums).take(MAX_LABELS + 1)
-    if len(kinds) > MAX_LABELS:
-        raise ValueError(f"{list(kind)} make over {MAX_LABELS} kinds, too many to hold in a model")
-    counts = np.array([entry[COUNT] for entry in kinds], dtype=float)
-    totals = np.array([entry["total"] for entry in kinds], dtype=float)
+    # Summing per kind first keeps a subject's list short, however many rows it has.
+    pairs = materialize(rows.groupBy(subject, *kind).agg(*sums))
+    kinds = pairs.groupBy(*kind).agg(F.sum(COUNT).alias(COUNT), F.sum("total").alias("total"))
+    kinds = numbered(kinds, [], kind, "kind").withColumn("kind", F.col("kind").cast("int"))
+    per_kind = kinds.select("kind", COUNT, "total").toArrow().sort_by("kind")
+    counts, totals = (per_kind[name].to_numpy().astype(float) for name in (COUNT, "total"))
     mean = float(totals.sum() / max(counts.sum(), 1))
 
-    numbering = small_table(
-        rows.sparkSession,
-        [(*entry[: len(kind)], number) for number, entry in enumerate(kinds)],
-        f"{rows.select(*kind).schema.toDDL()}, kind int",
-    )
-    # Summing per kind first keeps a subject's list short, however many rows it has.
     subjects = materialize(
-        lookup(rows, numbering, kind, "inner")
-        .groupBy(subject, "kind")
-        .agg(*sums)
+        lookup(pairs, kinds.select(*kind, "kind"), kind, "inner")
         .groupBy(subject)
         .agg(
             F.collect_list(F.struct("kind", COUNT)).alias("kinds"),
@@ -66,8 +51,7 @@ def adjusted_means(
         .withColumn("shrunk_count", F.col(COUNT) + float(penalty))
     )
 
-    solve = _solve_in_one_pass if len(kinds) <= MAX_DENSE_KINDS else _solve_by_conjugate_gradients
-    kind_effects = solve(subjects, counts + penalty, totals - counts * mean)
+    kind_effects = _kind_effects(subjects, counts + penalty, totals - counts * mean)
     effect = (F.col("residual") - _over_own_rows(kind_effects)) / F.col("shrunk_count")
     return subjects.select(
         subject,
@@ -83,43 +67,8 @@ def _over_own_rows(per_kind: np.ndarray) -> Column:
     return F.aggregate("kinds", F.lit(0.0), lambda so_far, own: so_far + own.n * values[own.kind])
 
 
-def _solve_in_one_pass(
-    subjects: DataFrame, diagonal: np.ndarray, residuals: np.ndarray
-) -> np.ndarray:
-    """Have each task sum its subjects' share of the kinds' equations, then solve those directly."""
-    size = diagonal.size
-
-    def eliminate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = np.zeros((size + 1, size + 1))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _SUBJECTS_PER_BLOCK):
-                block = batch.slice(start, _SUBJECTS_PER_BLOCK)
-                owner = np.arange(block.num_rows).repeat(block["kinds"].value_lengths().to_numpy())
-                kind, count = (field.to_numpy() for field in block["kinds"].flatten().flatten())
-                dense = np.zeros((block.num_rows, size + 1))
-                dense[owner, kind] = count
-                dense[:, size] = block["residual"].to_numpy()
-                dense /= np.sqrt(block["shrunk_count"].to_numpy())[:, None]
-                share += dense.T @ dense
-        if share.any():
-            yield pa.record_batch({"kind": np.arange(size), "terms": list(share[:size])})
-
-    summed = (
-        subjects.select("kinds", "residual", "shrunk_count")
-        .mapInArrow(eliminate, "kind bigint, terms array<double>")
-        .groupBy("kind")
-        .agg(Summarizer.sum(array_to_vector("terms")))
-    )
-    equations = np.column_stack([np.diag(diagonal), residuals])
-    for kind, terms in summed.collect():
-        equations[kind] -= terms.toArray()
-    return np.linalg.solve(equations[:, :-1], equations[:, -1])
-
-
-def _solve_by_conjugate_gradients(
-    subjects: DataFrame, diagonal: np.ndarray, residuals: np.ndarray
-) -> np.ndarray:
-    """Solve the same equations without forming them, at one pass over the subjects per step."""
+def _kind_effects(subjects: DataFrame, diagonal: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Solve the kinds' equations, at one pass over the subjects per step."""
 
     def absorbed(per_subject: Column) -> np.ndarray:
         sums = (
@@ -133,13 +82,11 @@ def _solve_by_conjugate_gradients(
     effects = np.zeros(diagonal.size)
     remainder = residuals - absorbed(F.col("residual"))
     direction = remainder / diagonal
-    for _ in range(_MAX_PASSES):
-        if np.abs(remainder / diagonal).max() < _TOLERANCE:
-            return effects
+    while np.abs(remainder / diagonal).max(initial=0) >= _TOLERANCE:
         error = remainder @ (remainder / diagonal)
         response = diagonal * direction - absorbed(_over_own_rows(direction))
         step = error / (direction @ response)
         effects += step * direction
         remainder -= step * response
         direction = remainder / diagonal + remainder @ (remainder / diagonal) / error * direction
-    raise ArithmeticError(f"the kinds' effects did not converge in {_MAX_PASSES} passes")
+    return effects

@@ -5,7 +5,6 @@ from itertools import product
 import numpy as np
 import pytest
 
-from courtlab.operators import two_way
 from courtlab.plans import players, point_models, validation
 from tests.brute_force import COLUMNS, Design, linear
 from tests.helpers import assert_rows, rows_of
@@ -90,8 +89,7 @@ def test_standard_errors_do_not_depend_on_partitioning(spark, odd_dir, configure
     assert_rows(validation.coefficient_gap_uncertainty(spark, odd_dir), first)
 
 
-@pytest.mark.parametrize("dense_kinds", [two_way.MAX_DENSE_KINDS, 0], ids=["one pass", "iterative"])
-def test_adjusted_points_solve_the_joint_model(spark, data_dir, monkeypatch, dense_kinds):
+def test_adjusted_points_solve_the_joint_model(spark, data_dir):
     design = Design.of(data_dir, where="player_name IS NOT NULL")
     keys = [(row["player_name"], tuple(row[column] for column in COLUMNS)) for row in design.rows]
     effects = list(dict.fromkeys(effect for key in keys for effect in key))
@@ -104,7 +102,6 @@ def test_adjusted_points_solve_the_joint_model(spark, data_dir, monkeypatch, den
         if isinstance(name, str)
     ]
 
-    monkeypatch.setattr(two_way, "MAX_DENSE_KINDS", dense_kinds)
     assert_rows(players.player_adjusted_points(spark, data_dir), expected)
 
 
