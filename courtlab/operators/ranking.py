@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_BUCKETS_PER_KEY = 16
+
 
 def top_k(
     rows: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()
@@ -19,44 +21,29 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return top_k(rows, 1, [F.desc(column) for column in version], by=key).drop("rank")
 
 
+def key_bound(spans: DataFrame, count: int, by: Sequence[str] = ()) -> object:
+    """A key that the ``count`` smallest distinct keys of every group do not exceed.
+
+    Each row of ``spans`` has the ``lowest`` and ``highest`` key of some part of a group's rows.
+    """
+    distinct = spans.groupBy(*by, "lowest").agg(F.max("highest").alias("highest"))
+    heads = top_k(distinct.dropna(subset="lowest"), count, ["lowest"], by)
+    bound = F.when(F.count("*") == count, F.max("lowest")).otherwise(F.max("highest"))
+    return heads.groupBy(*by).agg(bound.alias("bound")).agg(F.max("bound")).first()[0]
+
+
 def rows_with_smallest_keys(
     rows: DataFrame, key: str, count: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """All rows that hold one of the ``count`` smallest distinct keys of their group.
 
-    Taking ``distinct`` first would shuffle every key. Instead a top-k finds the smallest keys, and
-    the result is a filter that Parquet statistics can answer. A further pass is needed only where
-    a few keys repeat so often that they fill the top-k. Meant for a handful of groups.
+    Taking ``distinct`` first would shuffle every key. Instead one pass finds the lowest key of each
+    hash bucket, which combines repeats within the task. That gives a bound which Parquet statistics
+    can answer, and only the few keys below it are ranked. Meant for a handful of groups.
     """
-    found: dict[tuple, list] = {}
-    unsearched = F.isnotnull(key)
-    while unsearched is not None:
-        heads = _lowest_keys(rows.where(unsearched), key, 2 * count, by)
-        unsearched = None
-        for *group, keys, may_have_more in heads.collect():
-            smallest = found.setdefault(tuple(group), [])
-            smallest.extend(keys[: count - len(smallest)])
-            if may_have_more and len(smallest) < count:
-                rest = _in_group(by, group) & (F.col(key) > smallest[-1])
-                unsearched = rest if unsearched is None else unsearched | rest
-
-    last_keys = {group: smallest[-1] for group, smallest in found.items() if smallest}
-    wanted = F.lit(False)
-    for group, last in last_keys.items():
-        wanted |= _in_group(by, group) & (F.col(key) <= last)
-    # Said again without the groups, the bound reaches the scan even where they come from a join.
-    return rows.where((F.col(key) <= max(last_keys.values(), default=None)) & wanted)
-
-
-def _lowest_keys(rows: DataFrame, key: str, n_rows: int, by: Sequence[str]) -> DataFrame:
-    """Per group: the distinct keys of its ``n_rows`` lowest rows, and whether more may follow."""
-    keys = rows.select(*by, key)
-    lowest = top_k(keys, n_rows, [key], by) if by else keys.orderBy(key).limit(n_rows)
-    return lowest.groupBy(*by).agg(F.sort_array(F.collect_set(key)), F.count("*") == n_rows)
-
-
-def _in_group(by: Sequence[str], values: Sequence) -> Column:
-    matches = F.lit(True)
-    for column, value in zip(by, values, strict=True):
-        matches &= F.col(column).eqNullSafe(value)
-    return matches
+    bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS_PER_KEY * count))
+    spans = rows.groupBy(*by, bucket).agg(F.min(key).alias("lowest"), F.max(key).alias("highest"))
+    low = rows.where(F.col(key) <= key_bound(spans, count, by))
+    smallest = top_k(low.select(*by, key).distinct(), count, [key], by)
+    wanted = F.broadcast(smallest.select(F.struct(*by, key).alias("_wanted")))
+    return low.join(wanted, F.struct(*by, key) == F.col("_wanted"), "left_semi")
