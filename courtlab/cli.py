@@ -1,4 +1,4 @@
-"""The command line: ``courtlab study``, ``courtlab run`` and ``courtlab list``."""
+"""The command line: ``courtlab study``, ``load``, ``run`` and ``list``."""
 
 import argparse
 import importlib
@@ -9,6 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courtlab import plans, streaming
+from courtlab.operators.least_squares import Penalty
+from courtlab.plans.loading import load_files
+from courtlab.plans.shots import STUDY, Design
 from courtlab.plans.study import run_study
 from courtlab.session import build_session
 from courtlab.sources.store import Store
@@ -35,15 +38,25 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     shared.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
     shared.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
 
-    study = commands.add_parser("study", parents=[shared], help="run the whole study on raw files")
-    study.add_argument("--seasons", required=True, help="season CSV files, or a table of lines")
-    study.add_argument("--rosters", required=True, help="roster CSV files, or a table of files")
-    study.add_argument("--output", required=True, help="folder for the result tables")
+    on_files = {"study": "run the whole study on raw files", "load": "make a data folder of them"}
+    for name, purpose in on_files.items():
+        files = commands.add_parser(name, parents=[shared], help=purpose)
+        files.add_argument("--seasons", required=True, help="season CSV files, or a table of lines")
+        files.add_argument("--rosters", required=True, help="roster CSV files, or a table of files")
+        files.add_argument("--output", required=True, help="folder for the resulting tables")
 
     run = commands.add_parser("run", parents=[shared], help="run one job on a data folder")
     run.add_argument("job", choices=jobs, metavar="JOB", help="a name from 'courtlab list'")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder to write to; give a stream the same one to resume it")
+    run.add_argument("--refit", action="store_true", help="replace the fit saved in --output")
+    model = run.add_argument_group("choices of a model job")
+    model.add_argument("--features", nargs="+", default=STUDY.features, metavar="COLUMN")
+    model.add_argument("--penalty", type=float, default=STUDY.penalty.reg_param)
+    model.add_argument("--l1-share", type=float, default=STUDY.penalty.elastic_net)
+    model.add_argument("--seed", type=int, default=STUDY.seed)
+    model.add_argument("--train-percent", type=int, default=STUDY.train_percent)
+    model.add_argument("--split", choices=("id", "row"), default="id", help="what a draw is made for")
     return parser
 
 
@@ -54,11 +67,26 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str | None) -> DataFrame:
+def _choices(arguments: argparse.Namespace) -> dict[str, object]:
+    """The job's keyword arguments that the command line changes from their defaults."""
+    design = Design(
+        tuple(arguments.features),
+        Penalty(arguments.penalty, arguments.l1_share),
+        arguments.seed,
+        arguments.train_percent,
+        split_by_id=arguments.split == "id",
+    )
+    choices = {} if design == STUDY else {"design": design}
+    return choices | {"refit": True} if arguments.refit else choices
+
+
+def _run_job(
+    spark: SparkSession, job: Job, data_dir: str, output_dir: str | None, **choices: object
+) -> DataFrame:
     """Run a job. One that writes no tables of its own has its result written under its name."""
     if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, data_dir, output_dir)
-    result = job(spark, data_dir)
+        return job(spark, data_dir, output_dir, **choices)
+    result = job(spark, data_dir, **choices)
     if output_dir is None:
         return result
     with Store(spark, output_dir).commit() as commit:
@@ -68,17 +96,24 @@ def _run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str | Non
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the process's arguments."""
     jobs = find_jobs()
-    arguments = _parser(list(jobs)).parse_args(argv)
+    parser = _parser(list(jobs))
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
         print("\n".join(f"{name:35}{job.__doc__.splitlines()[0]}" for name, job in jobs.items()))
         return
+    if arguments.command == "run":
+        job, choices = jobs[arguments.job], _choices(arguments)
+        if unknown := choices.keys() - inspect.signature(job).parameters.keys():
+            parser.error(f"{arguments.job} has no choice of {' or '.join(sorted(unknown))}")
 
     spark = build_session(dict(arguments.conf))
     if arguments.command == "study":
         results = run_study(spark, arguments.seasons, arguments.rosters, arguments.output)
+    elif arguments.command == "load":
+        counts = load_files(spark, arguments.seasons, arguments.rosters, arguments.output)
+        results = {"outcome_counts": counts}
     else:
-        result = _run_job(spark, jobs[arguments.job], arguments.data, arguments.output)
-        results = {arguments.job: result}
+        results = {arguments.job: _run_job(spark, job, arguments.data, arguments.output, **choices)}
     for name, rows in results.items():
         print(name)
         rows.show(arguments.rows, truncate=60)

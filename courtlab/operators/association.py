@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlab.frames import small_table
-from courtlab.functions.arrays import array_literal
 from courtlab.operators.encoding import NO_SLOT, Encoding
 from courtlab.operators.tally import COUNT, by_label, total_of
 
@@ -45,16 +44,15 @@ def indicator_correlations(tallied: DataFrame, encoding: Encoding) -> DataFrame:
     indexed = encoding.index(tallied)
     held = [
         F.struct(encoding.slot(first).alias("a"), encoding.slot(second).alias("b"))
-        for first, second in combinations(encoding.labels, 2)
+        for first, second in combinations(encoding.sizes, 2)
     ]
     observed = indexed.select(F.inline(F.array(*held)), COUNT).where(F.least("a", "b") != NO_SLOT)
 
     # Each feature is listed against the slots of all later columns, even if they never meet.
-    later_slots = [
-        (entry.slot, encoding.slot_ranges[entry.column_name].stop) for entry in encoding.features
-    ]
+    bounds = [(slots.start, slots.stop) for slots in encoding.slot_ranges.values() if slots]
     zeros = (
-        small_table(tallied.sparkSession, later_slots, "a int, first_later int")
+        small_table(tallied.sparkSession, bounds, "first int, first_later int")
+        .selectExpr("explode(sequence(first, first_later - 1)) AS a", "first_later")
         .where(F.col("first_later") < encoding.width)
         .select("a", F.explode(F.sequence("first_later", F.lit(encoding.width - 1))), F.lit(0))
     )
@@ -65,15 +63,16 @@ def indicator_correlations(tallied: DataFrame, encoding: Encoding) -> DataFrame:
         indexed.select(F.explode(encoding.active_slots()).alias("slot"), COUNT)
         .groupBy("slot")
         .agg(F.sum(COUNT).alias(COUNT))
-        .select("slot", F.col(COUNT) / n_rows)
+        .select("slot", (F.col(COUNT) / n_rows).alias("share"))
     )
     share_a, share_b = F.col("share_a"), F.col("share_b")
     covariance = F.col("n_both") / n_rows - share_a * share_b
     spreads = F.sqrt(share_a * (1 - share_a) * share_b * (1 - share_b))
-    names = [F.get(array_literal(encoding.feature_names, "string"), slot) for slot in ("a", "b")]
+    named = encoding.name_slots(shares).select("slot", "share", "feature")
+    names = "name_a", "name_b"
     return (
-        entries.join(shares.toDF("a", "share_a"), "a")
-        .join(shares.toDF("b", "share_b"), "b")
+        entries.join(named.toDF("a", "share_a", "name_a"), "a")
+        .join(named.toDF("b", "share_b", "name_b"), "b")
         .select(
             F.least(*names).alias("feature_a"),
             F.greatest(*names).alias("feature_b"),

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlab.functions.arrays import array_literal, named_rows
+from courtlab.functions.arrays import named_rows
 from courtlab.operators.models import ModelTable
 from courtlab.operators.ranking import top_k
 
@@ -38,12 +38,13 @@ def compare_coefficients(models: ModelTable, flag: str, flagged: str, other: str
         F.first(F.when(F.col(flag) == value, F.col("weights")), ignorenulls=True).alias(name)
         for name, value in sides.items()
     ]
-    names = array_literal(models.encoding.feature_names, "string")
+    missing = F.array_repeat(F.lit(None).cast("double"), models.encoding.width)
+    pairs = F.arrays_zip(*(F.coalesce(name, missing).alias(name) for name in sides))
+    side_by_side = models.fits.groupBy(*within).agg(*weights)
+    slots = side_by_side.select(*within, F.posexplode(pairs).alias("slot", "pair"))
     return (
-        models.fits.groupBy(*within)
-        .agg(*weights)
-        .select("*", F.posexplode(names).alias("slot", "feature"))
-        .select(*within, "feature", *(F.get(name, "slot").alias(name) for name in sides))
+        models.encoding.name_slots(slots)
+        .select(*within, "feature", "pair.*")
         .withColumn("difference", F.col(flagged) - F.col(other))
     )
 

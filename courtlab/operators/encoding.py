@@ -5,40 +5,29 @@ Unlike those, an encoding is fitted from a tally, accepts a column with a single
 through built-in expressions, so scoring a row builds no vector.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtlab.frames import small_table
 from courtlab.functions.arrays import array_literal
 from courtlab.operators.lookup import lookup
+from courtlab.operators.numbering import numbered
 from courtlab.operators.tally import COUNT, by_label
+from courtlab.workspace import materialize
 
-# The labels are part of the model and are held in memory. More than this is free text or an id.
-MAX_LABELS = 1_000_000
-# Up to this many, searching a column's labels in order of frequency is quicker than a join.
-_MAX_SEARCHED_LABELS = 256
+# Up to this many, searching the labels in order of frequency is quicker than a join.
+_MAX_LISTED_LABELS = 256
 
 NO_SLOT = -1
-
-
-class Feature(NamedTuple):
-    """One slot of the feature vector. Its weight is relative to ``baseline_label``."""
-
-    slot: int
-    column_name: str
-    label: str
-    feature: str
-    baseline_label: str
-
-
-FEATURE_SCHEMA = "slot int, column_name string, label string, feature string, baseline_label string"
+DICTIONARY_SCHEMA = "column_name string, label string, label_index int"
 
 
 def index_column(column: str) -> str:
@@ -46,97 +35,81 @@ def index_column(column: str) -> str:
     return f"{column}_index"
 
 
-def _position_in(labels: Sequence[str], column: str) -> Column:
-    positions = array_literal(range(len(labels)), "int")
-    return F.try_element_at(F.map_from_arrays(array_literal(labels, "string"), positions), column)
+def _by_key(values: Mapping[str, int], column: str) -> Column:
+    keys, numbers = array_literal(values, "string"), array_literal(values.values(), "int")
+    return F.try_element_at(F.map_from_arrays(keys, numbers), column)
 
 
-def label_dictionary(tallied: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's labels with their count and index: by falling count, ties by code point.
+def _label_counts(tallied: DataFrame, columns: Sequence[str]) -> DataFrame:
+    labels = by_label(tallied.select(*columns, COUNT), columns)
+    return labels.groupBy("column_name", "label").agg(F.sum(COUNT).alias(COUNT))
 
-    The last label of a column is its baseline.
-    """
-    order = Window.partitionBy("column_name").orderBy(F.desc(COUNT), "label")
-    return (
-        by_label(tallied.select(*columns, COUNT), columns)
-        .groupBy("column_name", "label")
-        .agg(F.sum(COUNT).alias(COUNT))
-        .withColumns(
-            {
-                "label_index": F.row_number().over(order) - 1,
-                "is_baseline": F.isnull(F.lead("label").over(order)),
-            }
-        )
-    )
 
+class Encoding(ABC):
+    """Each column's labels, indexed by falling count, ties by code point.
 
-@dataclass(frozen=True)
-class Encoding:
-    """The labels of each column in index order. All but a column's last label have a slot."""
+    ``sizes`` has the number of labels per column. All but the last, the baseline, have a slot.
+    """
 
-    labels: Mapping[str, Sequence[str]]
+    sizes: Mapping[str, int]
 
     @classmethod
-    def fit(cls, tallied: DataFrame, columns: Sequence[str]) -> Self:
-        """Index the labels of all ``columns`` in one pass."""
-        dictionary = label_dictionary(tallied, columns)
-        entries = dictionary.select("column_name", "label_index", "label").take(MAX_LABELS + 1)
-        if len(entries) > MAX_LABELS:
-            raise ValueError(f"{list(columns)} hold over {MAX_LABELS} labels, too many to encode")
+    def fit(cls, tallied: DataFrame, columns: Sequence[str]) -> "Encoding":
+        """Index the labels of all ``columns``: in lists if they are few, or else in a table."""
+        entries = _label_counts(tallied, columns).take(_MAX_LISTED_LABELS + 1)
+        if len(entries) > _MAX_LISTED_LABELS:
+            return TableEncoding.fit(tallied, columns)
         labels: dict[str, list[str]] = {column: [] for column in columns}
-        for column, _, label in sorted(entries):
+        for column, label, _ in sorted(entries, key=lambda entry: (-entry[COUNT], entry.label)):
             labels[column].append(label)
-        return cls(labels)
+        return ListedEncoding(labels)
+
+    @abstractmethod
+    def dictionary(self, spark: SparkSession) -> DataFrame:
+        """A row per label, with the columns of ``DICTIONARY_SCHEMA``."""
+
+    @abstractmethod
+    def index(self, rows: DataFrame) -> DataFrame:
+        """Add each column's label index, which is null for a null or unknown label."""
+
+    @abstractmethod
+    def baseline(self, column: str) -> Column:
+        """The label of this column that has no slot."""
 
     @cached_property
     def slot_ranges(self) -> dict[str, range]:
         """The slots that each column takes."""
-        widths = [len(labels[:-1]) for labels in self.labels.values()]
+        widths = [max(size - 1, 0) for size in self.sizes.values()]
         return {
             column: range(end - width, end)
-            for column, width, end in zip(self.labels, widths, accumulate(widths), strict=True)
+            for column, width, end in zip(self.sizes, widths, accumulate(widths), strict=True)
         }
 
-    @cached_property
-    def features(self) -> list[Feature]:
-        """Every slot in order, named after its own column and label."""
-        return [
-            Feature(slot, column, label, f"{column}_{label}", labels[-1])
-            for column, labels in self.labels.items()
-            for slot, label in zip(self.slot_ranges[column], labels[:-1], strict=True)
-        ]
-
     @property
     def width(self) -> int:
         """The number of slots."""
-        return len(self.features)
+        return sum(map(len, self.slot_ranges.values()))
 
-    @property
-    def feature_names(self) -> list[str]:
-        """The name of each slot, such as ``zone_name_Center``."""
-        return [entry.feature for entry in self.features]
+    def is_baseline(self) -> Column:
+        """On the dictionary: true for each column's last label."""
+        return F.col("label_index") == _by_key(self.sizes, "column_name") - 1
 
-    @cached_property
-    def _searches(self) -> dict[str, Column]:
-        """The index expression of each column that has few enough labels to search."""
-        return {
-            index_column(column): _position_in(labels, column)
-            for column, labels in self.labels.items()
-            if len(labels) <= _MAX_SEARCHED_LABELS
-        }
+    def features(self, spark: SparkSession) -> DataFrame:
+        """Every ``slot`` with its column, label and ``feature`` name, like ``zone_name_Center``."""
+        firsts = {column: slots.start for column, slots in self.slot_ranges.items()}
+        slot = (_by_key(firsts, "column_name") + F.col("label_index")).alias("slot")
+        name = F.concat_ws("_", "column_name", "label").alias("feature")
+        with_slot = self.dictionary(spark).where(~self.is_baseline())
+        return with_slot.select(slot, "column_name", "label", name)
 
-    def index(self, rows: DataFrame) -> DataFrame:
-        """Add each column's label index, which is null for a null or unknown label."""
-        for column, labels in self.labels.items():
-            if index_column(column) not in self._searches:
-                schema = f"`{index_column(column)}` int, `{column}` string"
-                table = small_table(rows.sparkSession, enumerate(labels), schema)
-                rows = lookup(rows.drop(index_column(column)), table, [column])
-        return rows.withColumns(self._searches)
+    def name_slots(self, rows: DataFrame, slot: str = "slot", name: str = "feature") -> DataFrame:
+        """Add the name of each row's slot, or null where the number is no slot."""
+        names = self.features(rows.sparkSession).select("slot", "feature")
+        return lookup(rows, names.toDF(slot, name), [slot], costly=True)
 
     def is_known(self) -> Column:
         """On indexed rows: true if the encoding has all of the row's labels."""
-        return F.expr(" AND ".join(f"`{index_column(name)}` IS NOT NULL" for name in self.labels))
+        return F.expr(" AND ".join(f"`{index_column(name)}` IS NOT NULL" for name in self.sizes))
 
     def slot(self, column: str) -> Column:
         """On indexed rows: the slot that holds 1 for this column, or ``NO_SLOT`` if none does."""
@@ -145,7 +118,7 @@ class Encoding:
 
     def active_slots(self) -> Column:
         """On indexed rows: the slots that hold 1, ascending."""
-        return F.array_remove(F.array(*map(self.slot, self.labels)), NO_SLOT)
+        return F.array_remove(F.array(*map(self.slot, self.sizes)), NO_SLOT)
 
     def one_hot(self, column: str) -> Column:
         """On indexed rows: this column's part of the vector, as an array of 0 and 1."""
@@ -160,10 +133,86 @@ class Encoding:
         encoded = [f"{column}_encoded" for column in varied]
         for column in varied:
             # With the number of labels declared, fitting the encoder reads no data.
-            nominal = {"type": "nominal", "num_vals": len(self.labels[column])}
+            nominal = {"type": "nominal", "num_vals": self.sizes[column]}
             rows = rows.withMetadata(index_column(column), {"ml_attr": nominal})
         if varied:
             encoder = OneHotEncoder(inputCols=list(map(index_column, varied)), outputCols=encoded)
             rows = encoder.fit(rows).transform(rows)
         assembler = VectorAssembler(inputCols=[*encoded, *numeric], outputCol="features")
         return assembler.transform(rows).drop(*encoded)
+
+
+@dataclass(frozen=True)
+class TableEncoding(Encoding):
+    """Any number of labels, which stay in a ``table`` and are joined to the rows."""
+
+    table: DataFrame
+    sizes: Mapping[str, int]
+
+    @classmethod
+    def fit(cls, tallied: DataFrame, columns: Sequence[str]) -> Self:
+        """Index the labels without collecting any. The table also has each label's count."""
+        counts, order = materialize(_label_counts(tallied, columns)), [F.desc(COUNT), "label"]
+        if counts.rdd.getNumPartitions() == 1:
+            place = F.row_number().over(Window.partitionBy("column_name").orderBy(*order)) - 1
+            table = counts.withColumn("label_index", place)
+        else:
+            table = numbered(counts, ["column_name"], order, "label_index")
+            table = materialize(table.withColumn("label_index", F.col("label_index").cast("int")))
+        sizes = dict(counts.groupBy("column_name").count().collect())
+        return cls(table, {column: sizes.get(column, 0) for column in columns})
+
+    def dictionary(self, spark: SparkSession) -> DataFrame:
+        return self.table.select("column_name", "label", "label_index")
+
+    def index(self, rows: DataFrame) -> DataFrame:
+        for column in self.sizes:
+            indices = self._labels_of(column).toDF(column, index_column(column))
+            rows = lookup(rows.drop(index_column(column)), indices, [column])
+        return rows
+
+    def baseline(self, column: str) -> Column:
+        return self._labels_of(column).agg(F.max_by("label", "label_index")).scalar()
+
+    def _labels_of(self, column: str) -> DataFrame:
+        return self.table.where(F.col("column_name") == column).select("label", "label_index")
+
+
+@dataclass(frozen=True)
+class ListedEncoding(Encoding):
+    """A few ``labels`` per column, in index order, which become constants of the plan."""
+
+    labels: Mapping[str, Sequence[str]]
+
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        return {column: len(labels) for column, labels in self.labels.items()}
+
+    @property
+    def feature_names(self) -> list[str]:
+        """The name of each slot in turn."""
+        return [f"{name}_{label}" for name, labels in self.labels.items() for label in labels[:-1]]
+
+    @cached_property
+    def _searches(self) -> dict[str, Column]:
+        return {
+            index_column(column): _by_key({label: at for at, label in enumerate(labels)}, column)
+            for column, labels in self.labels.items()
+        }
+
+    def dictionary(self, spark: SparkSession) -> DataFrame:
+        entries = [
+            (column, label, at)
+            for column, labels in self.labels.items()
+            for at, label in enumerate(labels)
+        ]
+        return small_table(spark, entries, DICTIONARY_SCHEMA).coalesce(1)
+
+    def index(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._searches)
+
+    def baseline(self, column: str) -> Column:
+        return F.lit(self.labels[column][-1])
+
+    def name_slots(self, rows: DataFrame, slot: str = "slot", name: str = "feature") -> DataFrame:
+        return rows.withColumn(name, F.get(array_literal(self.feature_names, "string"), slot))

@@ -8,8 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtlab.frames import small_table
 from courtlab.operators.encoding import Encoding
-from courtlab.operators.logistic import classify, fit_logistic
+from courtlab.operators.logistic import classify, fit_logistic, tally_penalty
 from courtlab.operators.metrics import confusion_counts, ranking_quality, with_class_rates
 from courtlab.operators.tally import COUNT, count_where
 from courtlab.session import concurrently
@@ -17,11 +18,21 @@ from courtlab.session import concurrently
 # Fits to a training tally, and returns the test tally with a ``score`` and a 0/1 ``prediction``.
 Family = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The SVM stops when its loss no longer falls, long before this many iterations.
+SVM_ITERATIONS = 1000
+BOOSTED_TREES = 20
+
 
 def standard_families(
-    encoding: Encoding, label: str, reg_param: float, seed: int
+    encoding: Encoding,
+    label: str,
+    reg_param: float,
+    seed: int,
+    svm_iterations: int = SVM_ITERATIONS,
+    boosted_trees: int = BOOSTED_TREES,
 ) -> dict[str, Family]:
     """Logistic regression and a linear SVM with the same penalty, a tree and boosted trees."""
+    columns = {"labelCol": label, "weightCol": COUNT}
 
     def logistic(train: DataFrame, test: DataFrame) -> DataFrame:
         model = fit_logistic(train, encoding, label, reg_param)
@@ -33,14 +44,16 @@ def standard_families(
             *test.columns, vector_to_array(score)[1].alias("score"), F.col("prediction").cast("int")
         )
 
-    # A few dozen indicators hold little to learn: longer runs than these gain no held-out accuracy.
-    columns = {"labelCol": label, "weightCol": COUNT}
-    svm = LinearSVC(regParam=reg_param, maxIter=20, **columns)
+    def svm(train: DataFrame, test: DataFrame) -> DataFrame:
+        penalty = tally_penalty(reg_param, *train.agg(count_where(), F.sum(F.pow(COUNT, 2))).first())
+        estimator = LinearSVC(regParam=penalty, maxIter=svm_iterations, **columns)
+        return mllib(estimator, "rawPrediction", train, test)
+
     tree = DecisionTreeClassifier(maxDepth=5, seed=seed, **columns)
-    boosted = GBTClassifier(maxDepth=5, maxIter=8, stepSize=0.3, seed=seed, **columns)
+    boosted = GBTClassifier(maxDepth=5, maxIter=boosted_trees, stepSize=0.3, seed=seed, **columns)
     return {
         "logistic_regression": logistic,
-        "linear_svm": partial(mllib, svm, "rawPrediction"),
+        "linear_svm": svm,
         "decision_tree": partial(mllib, tree, "probability"),
         "boosted_trees": partial(mllib, boosted, "probability"),
     }
@@ -49,16 +62,22 @@ def standard_families(
 def compare_families(
     train: DataFrame, test: DataFrame, label: str, families: Mapping[str, Family]
 ) -> DataFrame:
-    """One row per ``model``, with its test AUC, confusion counts and class rates."""
+    """One row per ``model``, with its test AUC, confusion counts and class rates.
+
+    There are no rows unless training sees both outcomes.
+    """
+    spark = train.sparkSession
     n_train, n_outcomes = train.agg(count_where(), F.count_distinct(label)).first()
-    if n_outcomes < 2:
-        raise ValueError(f"comparing classifiers needs training rows with both values of {label}")
 
     def scored_by(name: str) -> DataFrame:
         return families[name](train, test).withColumn("model", F.lit(name))
 
-    each = concurrently(train.sparkSession, [partial(scored_by, name) for name in families])
-    scored = reduce(DataFrame.unionByName, each)
+    if n_outcomes < 2:
+        schema = f"{test.schema.toDDL()}, score double, prediction int, model string"
+        scored = small_table(spark, [], schema)
+    else:
+        each = concurrently(spark, [partial(scored_by, name) for name in families])
+        scored = reduce(DataFrame.unionByName, each)
     quality = ranking_quality(scored, label, "score", ["model"], also=confusion_counts(label))
     sizes = F.lit(n_train).cast("long").alias("n_train"), F.col(COUNT).alias("n_test")
     return with_class_rates(quality.select("model", *sizes, "auc", "tp", "fp", "fn", "tn"))

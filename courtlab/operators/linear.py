@@ -6,8 +6,7 @@ with a third of all rows costs its task no more than any other. The models are t
 ``LinearRegression`` finds on the plain rows.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,17 +17,20 @@ from pyspark.sql import functions as F
 
 from courtlab.frames import ddl
 from courtlab.operators import least_squares
-from courtlab.operators.encoding import Encoding
+from courtlab.operators.encoding import NO_SLOT, Encoding
 from courtlab.operators.least_squares import Cells, Fit, Penalty, fit_cells, resamples
-from courtlab.operators.models import FIT_COLUMNS, LinearModel, ModelTable
+from courtlab.operators.models import FIT_COLUMNS, INTERCEPT, LinearModel, ModelTable
 from courtlab.operators.tally import COUNT
 
 # The solver travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(least_squares)
 
-# What one task may have to hold: a square matrix of slots, and a cell per combination of labels.
-MAX_WIDTH = 8192
-MAX_CELLS = 5_000_000
+_REPLICATES_PER_TASK = 50
+_SPARSE_FIT_COLUMNS = {
+    "slot": "array<int>",
+    "coefficient": "array<double>",
+    "support": "array<bigint>",
+}
 
 
 def fit_linear(
@@ -41,10 +43,34 @@ def fit_linear(
     """Fit a model of ``label`` for each group and penalty. Nothing runs until a result is read."""
     width = encoding.width
 
-    def fit_group(cells: Cells, _key_hash: int) -> list[Fit]:
-        return [fit_cells(cells, width, penalty) for penalty in penalties]
+    def fit_one(cells: Cells, _key_hash: int, number: int) -> list[Fit]:
+        return [fit_cells(cells, width, penalties[number])]
 
-    return _fit_groups(_cells(tallied, encoding, label, by), encoding, by, fit_group)
+    cells = _cells(tallied, encoding, label, by)
+    return ModelTable(encoding, tuple(by), _fit_groups(cells, by, fit_one, len(penalties)))
+
+
+def varying_coefficients(
+    tallied: DataFrame, encoding: Encoding, label: str, by: Sequence[str], penalty: Penalty
+) -> DataFrame:
+    """Fit each group, and list the intercept and the features that vary in that group's rows.
+
+    A group costs what it holds, however wide the encoding.
+    """
+
+    def fit_narrowed(cells: Cells, _key_hash: int, _number: int) -> list[tuple]:
+        present = np.union1d(cells.slots, np.int32(NO_SLOT))
+        narrowed = cells._replace(slots=np.searchsorted(present, cells.slots) + NO_SLOT)
+        fit = fit_cells(narrowed, present.size - 1, penalty)
+        listed = np.append(True, fit.support < fit.n_fitted)
+        weights = np.append(fit.intercept, fit.weights)
+        return [(present[listed], weights[listed], np.append(fit.n_fitted, fit.support)[listed])]
+
+    cells = _cells(tallied, encoding, label, by)
+    fits = _fit_groups(cells, by, fit_narrowed, columns=_SPARSE_FIT_COLUMNS)
+    entries = fits.select(*by, F.inline(F.arrays_zip(*_SPARSE_FIT_COLUMNS)))
+    named = encoding.name_slots(entries).fillna({"feature": INTERCEPT})
+    return named.select(*by, "feature", "coefficient", "support")
 
 
 def fit_pooled_linear(
@@ -70,28 +96,25 @@ def bootstrap_linear(
 
     The cost does not depend on the number of rows, but ``label`` must take few values.
     """
-    width = encoding.width
+    width, firsts = encoding.width, range(0, replicates, _REPLICATES_PER_TASK)
 
-    def refit_group(cells: Cells, key_hash: int) -> list[Fit]:
-        drawn = resamples(cells, replicates, np.random.default_rng([seed, abs(key_hash)]))
+    def refit_block(cells: Cells, key_hash: int, number: int) -> list[Fit]:
+        count = min(_REPLICATES_PER_TASK, replicates - firsts[number])
+        drawn = resamples(cells, count, np.random.default_rng([seed, abs(key_hash), number]))
         return [fit_cells(resample, width, penalty) for resample in drawn]
 
-    return _fit_groups(_cells(tallied, encoding, label, [*by, label]), encoding, by, refit_group)
+    cells = _cells(tallied, encoding, label, [*by, label])
+    return ModelTable(encoding, tuple(by), _fit_groups(cells, by, refit_block, len(firsts)))
 
 
 def _cells(tallied: DataFrame, encoding: Encoding, label: str, by: Sequence[str]) -> DataFrame:
     """Sum the rows per group and combination of labels. Each label is replaced by its slot."""
-    combinations = math.prod(map(len, encoding.labels.values()))
-    if encoding.width > MAX_WIDTH or combinations > MAX_CELLS:
-        raise ValueError(
-            f"{encoding.width} features in {combinations} combinations are too many to solve in a "
-            "task; fit MLlib's LinearRegression to Encoding.vectorize instead"
-        )
+    slots = [encoding.slot(column).alias(f"_slot_{column}") for column in encoding.sizes]
     value = f"double(`{label}`)"
     return (
         encoding.index(tallied)
         .where(encoding.is_known() & F.isnotnull(label))
-        .groupBy(*by, *(encoding.slot(column).alias(column) for column in encoding.labels))
+        .groupBy(*by, *slots)
         .agg(
             F.expr(f"sum({COUNT}) AS _count"),
             F.expr(f"sum({COUNT} * {value}) AS _sum"),
@@ -102,13 +125,15 @@ def _cells(tallied: DataFrame, encoding: Encoding, label: str, by: Sequence[str]
 
 def _fit_groups(
     cells: DataFrame,
-    encoding: Encoding,
     by: Sequence[str],
-    fit_group: Callable[[Cells, int], list[Fit]],
-) -> ModelTable:
-    """Hand each group's cells and a hash of its key to ``fit_group``, and return all the fits.
-
-    A group travels to Python as one row, so that thousands of small groups share an Arrow batch.
+    fit: Callable[[Cells, int, int], list[tuple]],
+    times: int = 1,
+    columns: Mapping[str, str] = FIT_COLUMNS,
+) -> DataFrame:
+    """Call ``fit`` with each group's cells, a hash of its key, and each number below ``times``.
+
+    A call travels to Python as one row, so that thousands of small groups share an Arrow batch, and
+    the calls for one group can go to different tasks.
     """
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,23 +141,30 @@ def _fit_groups(
             *slots, counts, sums, squares = map(np.asarray, batch["_cells"].flatten().flatten())
             together = Cells(np.column_stack(slots), counts, sums, squares)
             bounds = pairwise(np.cumsum([0, *batch["_cells"].value_lengths().to_pylist()]))
-            key_hashes = batch["_key_hash"].to_pylist()
+            key_hashes, numbers = batch["_key_hash"].to_pylist(), batch["_number"].to_pylist()
             fits = [
-                (row, *fit)
+                (row, *result)
                 for row, (start, end) in enumerate(bounds)
-                for fit in fit_group(together.take(slice(start, end)), key_hashes[row])
+                for result in fit(together.take(slice(start, end)), key_hashes[row], numbers[row])
             ]
             rows, *values = zip(*fits, strict=True)
             keys = {column: batch[column].take(list(rows)) for column in by}
-            yield pa.record_batch(keys | dict(zip(Fit._fields, values, strict=True)))
+            yield pa.record_batch(keys | dict(zip(columns, values, strict=True)))
 
-    cell = F.struct(*encoding.labels, "_count", "_sum", "_squares")
-    groups = (
+    slot_columns = [name for name in cells.columns if name.startswith("_slot_")]
+    calls = (
         cells.groupBy(*by)
-        .agg(F.collect_list(cell).alias("_cells"))
+        .agg(F.collect_list(F.struct(*slot_columns, "_count", "_sum", "_squares")).alias("_cells"))
         .where("size(_cells) > 0")
-        .withColumn("_key_hash", F.xxhash64(F.struct(*by)))
+        .select(
+            "*",
+            F.xxhash64(F.struct(*by)).alias("_key_hash"),
+            F.expr(f"explode(sequence(0, {times - 1})) AS _number"),
+        )
     )
-    key_types = {column: groups.schema[column].dataType.simpleString() for column in by}
-    fits = groups.mapInArrow(fit_batches, ddl({**key_types, **FIT_COLUMNS}))
-    return ModelTable(encoding, tuple(by), fits)
+    if times > 1:
+        # The rows are small but costly, so the number of tasks must not follow their size.
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        calls = calls.repartition(cores, "_key_hash", "_number")
+    key_types = {column: calls.schema[column].dataType.simpleString() for column in by}
+    return calls.mapInArrow(fit_batches, ddl({**key_types, **columns}))

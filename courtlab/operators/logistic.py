@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlab.operators.encoding import Encoding
@@ -16,6 +16,15 @@ _TOLERANCE = 1e-7
 _MAX_ITERATIONS = 200
 
 
+def tally_penalty(reg_param: float, n: int, squared_counts: float) -> float:
+    """The ``regParam`` at which MLlib finds on a tally the optimum of the ``n`` plain rows.
+
+    Its classifiers do not read weights as repeats: they divide a variance by n - Σw²/n instead of
+    n - 1. That scales all penalties alike, so it can be scaled back.
+    """
+    return reg_param * (n - squared_counts / n) / (n - 1)
+
+
 def fit_logistic(
     tallied: DataFrame,
     encoding: Encoding,
@@ -39,12 +48,10 @@ def fit_logistic(
     if not no_weights:
         return LinearModel(encoding, math.log(positives / (n - positives)), no_weights, numeric)
 
-    # MLlib does not read weights as repeats: it divides a variance by n - Σw²/n instead of n - 1.
-    # That scales all penalties alike, so scaling regParam back gives the plain rows' optimum.
     estimator = LogisticRegression(
         labelCol=label,
         weightCol=COUNT,
-        regParam=reg_param * (n - squared_counts / n) / (n - 1),
+        regParam=tally_penalty(reg_param, n, squared_counts),
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     )
@@ -52,9 +59,14 @@ def fit_logistic(
     return LinearModel(encoding, fitted.intercept, fitted.coefficients.toArray().tolist(), numeric)
 
 
+def probability_of(log_odds: Column) -> Column:
+    """The logistic function."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def classify(model: LinearModel, rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add the ``probability`` of a 1, and ``prediction``: 1 where it exceeds ``threshold``."""
-    probability = 1 / (1 + F.exp(-F.col("_log_odds")))
+    probability = probability_of(F.col("_log_odds"))
     return (
         model.predict(rows, "_log_odds")
         .select(*rows.columns, probability.alias("probability"))

@@ -11,6 +11,8 @@ from courtlab.workspace import materialize
 MAX_BROADCAST_BYTES = 128 * 2**20
 # Estimates come from compressed file sizes, so only one far below the limit spares the measuring.
 _SURELY_SMALL_BYTES = 2**20
+# A shuffled table is hashed if a task gets no more than this, which spares sorting the other side.
+_MAX_HASHED_BYTES = 32 * 2**20
 
 # A key is hot if it holds one row in this many, so there are at most this many hot keys.
 _HOT_KEY_ODDS = 1000
@@ -18,12 +20,16 @@ _FEWEST_HOT_ROWS = 50
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", costly: bool = False
+) -> DataFrame:
     """Join ``rows`` to ``table``, without sending a hot key of ``rows`` to one task.
 
     ``table`` must hold only a few rows per key. It is broadcast if it is under
     ``MAX_BROADCAST_BYTES``. Otherwise, or where the session has switched broadcasts off, the join
-    is shuffled with its hot keys salted.
+    is shuffled with its hot keys salted. Finding those takes a pass over the keys of ``rows``, so
+    rows that are ``costly`` to compute are stored first. A stream is joined batch by batch, inside
+    ``foreachBatch``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -35,12 +41,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
         if estimated_bytes(table) <= min(threshold, _SURELY_SMALL_BYTES):
             return rows.join(F.broadcast(table), keys, how)
         table = materialize(table)
-        if measured_bytes(table) <= MAX_BROADCAST_BYTES:
+        size = measured_bytes(table)
+        if size <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        # A stream cannot be searched for hot keys; inside foreachBatch its batches can.
-        return rows.join(table, keys, how)
-    return salted_join(rows, table, keys, how)
+        if size <= _MAX_HASHED_BYTES * _partitions(rows):
+            table = table.hint("shuffle_hash")
+    return salted_join(materialize(rows) if costly else rows, table, keys, how)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_values(rows: DataFrame, value: Column) -> list:
@@ -60,7 +70,7 @@ def salted_join(
     task is retried, and unlike a hash of the row it also spreads exact copies. The salt is used as
     the partition number itself, because hashed salts would collide and load some tasks twice.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _partitions(rows)
     key_hash = F.xxhash64(*keys)
     is_hot = key_hash.isin(_hot_values(rows, key_hash))
     home = F.pmod(key_hash, partitions).cast("int")

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from courtlab.operators.lookup import lookup
 
 
-def flag_members(rows: DataFrame, members: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+def flag_members(
+    rows: DataFrame, members: DataFrame, on: Sequence[str], flag: str, costly: bool = False
+) -> DataFrame:
     """Add ``flag``: 1 where some row of ``members`` has the same ``on`` columns, else 0.
 
     Keys compare exactly and null matches nothing. A member listed twice does not multiply rows.
+    Rows that are ``costly`` are computed only once, however many members there are.
     """
     listed = members.select(*on).dropna().distinct().withColumn(flag, F.lit(1))
-    return lookup(rows, listed, on).select(*rows.columns, F.coalesce(flag, F.lit(0)).alias(flag))
+    joined = lookup(rows, listed, on, costly=costly)
+    return joined.select(*rows.columns, F.coalesce(flag, F.lit(0)).alias(flag))
 
 
 def _match_keys(typed: Column, actual: Column) -> dict[str, tuple[Column, Column]]:

@@ -26,7 +26,7 @@ FIT_COLUMNS = {
 
 def _terms(encoding: Encoding, weights: Column) -> dict[str, Column]:
     return {
-        column: F.zeroifnull(F.get(weights, encoding.slot(column))) for column in encoding.labels
+        column: F.zeroifnull(F.get(weights, encoding.slot(column))) for column in encoding.sizes
     }
 
 
@@ -50,17 +50,22 @@ class LinearModel:
             **{column: F.col(column) * slope for column, slope in slopes},
         }
 
+    def score(self) -> Column:
+        """On indexed rows: the unclipped score, or null for a row with a null or unknown label."""
+        total = sum(self.terms().values(), F.lit(self.intercept).cast("double"))
+        return F.when(self.encoding.is_known(), total)
+
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add the unclipped score, which is null for a row with a null or unknown label."""
-        score = sum(self.terms().values(), F.lit(self.intercept).cast("double"))
-        known_score = F.when(self.encoding.is_known(), score)
-        return self.encoding.index(rows).select(*rows.columns, known_score.alias(output))
+        """Add each row's ``score``."""
+        return self.encoding.index(rows).select(*rows.columns, self.score().alias(output))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """``feature`` and ``coefficient`` for every weight and the intercept."""
-        names = [*self.encoding.feature_names, *self.numeric, INTERCEPT]
-        named = zip(names, [*self.weights, self.intercept], strict=True)
-        return small_table(spark, named, "feature string, coefficient double")
+        others = [None] * self.encoding.width + [*self.numeric, INTERCEPT]
+        entries = zip(range(len(others)), others, [*self.weights, self.intercept], strict=True)
+        table = small_table(spark, entries, "slot int, other string, coefficient double")
+        named = self.encoding.name_slots(table)
+        return named.select(F.coalesce("feature", "other").alias("feature"), "coefficient")
 
 
 @dataclass(frozen=True)
@@ -90,13 +95,11 @@ class ModelTable:
 
     def coefficients(self, with_intercept: bool = False) -> DataFrame:
         """A row per model and ``feature``: its ``coefficient``, ``support`` and ``n_fitted``."""
-        names = self.encoding.feature_names
         weights, support = F.col("weights"), F.col("support")
         if with_intercept:
-            names = [*names, INTERCEPT]
             weights = F.array_append(weights, F.col(INTERCEPT))
             support = F.array_append(support, F.col("n_fitted"))
-        entries = F.arrays_zip(array_literal(names, "string"), weights, support)
-        return self.fits.select(
-            *self.by, F.inline(entries).alias("feature", "coefficient", "support"), "n_fitted"
-        )
+        entries = F.arrays_zip(weights.alias("coefficient"), support.alias("support"))
+        slots = self.fits.select(*self.by, F.posexplode(entries).alias("slot", "entry"), "n_fitted")
+        feature = F.coalesce("feature", F.lit(INTERCEPT)).alias("feature")
+        return self.encoding.name_slots(slots).select(*self.by, feature, "entry.*", "n_fitted")

@@ -84,12 +84,12 @@ def ablate(
     penalty: Penalty,
 ) -> DataFrame:
     """Each group's test scores with all columns, and with each one ``left_out`` in turn."""
-    variants = F.explode(F.lit([NOTHING_LEFT_OUT, *encoding.labels]))
+    variants = F.explode(F.lit([NOTHING_LEFT_OUT, *encoding.sizes]))
     # A column that holds one label throughout has constant features, which get no weight.
     blanked = {
-        column: F.when(F.col("left_out") == column, labels[-1]).otherwise(F.col(column))
-        for column, labels in encoding.labels.items()
-        if labels
+        name: F.when(F.col("left_out") == name, encoding.baseline(name)).otherwise(F.col(name))
+        for name, size in encoding.sizes.items()
+        if size
     }
     training = train.withColumn("left_out", variants).withColumns(blanked)
     return (

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlab.frames import small_table
 from courtlab.functions.splits import fold_number, randomly_in_training, split_name
 from courtlab.operators.association import indicator_correlations, outcome_association
-from courtlab.operators.encoding import FEATURE_SCHEMA, index_column, label_dictionary
+from courtlab.operators.encoding import Encoding, TableEncoding, index_column
 from courtlab.operators.tally import COUNT, by_label, count_where, tally
 from courtlab.plans.shots import (
     COHORT,
@@ -22,33 +21,46 @@ from courtlab.plans.shots import (
     with_cohort,
 )
 from courtlab.sources.saved_models import load_encoding, save_encoding
-from courtlab.sources.store import output_store
+from courtlab.sources.store import Store, output_store
 from courtlab.sources.tables import read_table
 
 INDICES = tuple(map(index_column, FEATURES))
 CANDIDATE_FEATURES = ("action_type", "basic_zone", "zone_name", "zone_range")
 
 
+def _fit_dictionary(spark: SparkSession, data_dir: str) -> TableEncoding:
+    return fit_encoding(read_table(spark, data_dir, "shots"), TableEncoding)
+
+
+def _saved_encoding(store: Store, data_dir: str, refit: bool) -> Encoding:
+    if refit or not store.has("encoding"):
+        with store.commit() as commit:
+            save_encoding(commit, _fit_dictionary(store.spark, data_dir))
+    return load_encoding(store)
+
+
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lookup table from each feature column's indices back to its labels."""
-    kinds = tally(read_table(spark, data_dir, "shots").where(has_features()), *FEATURES)
-    return label_dictionary(kinds, FEATURES).select(
-        "column_name", "label", "label_index", F.col(COUNT).alias("n_shots"), "is_baseline"
+    encoding = _fit_dictionary(spark, data_dir)
+    is_baseline = encoding.is_baseline().alias("is_baseline")
+    return encoding.table.select(
+        "column_name", "label", "label_index", F.col(COUNT).alias("n_shots"), is_baseline
     )
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every slot of the feature vector, with the baseline that its weight is relative to."""
-    encoding = fit_encoding(read_table(spark, data_dir, "shots"))
-    return small_table(spark, encoding.features, FEATURE_SCHEMA)
+    encoding = _fit_dictionary(spark, data_dir)
+    baselines = encoding.table.where(encoding.is_baseline())
+    baselines = baselines.select("column_name", F.col("label").alias("baseline_label"))
+    named = encoding.features(spark).join(F.broadcast(baselines), "column_name")
+    return named.select("slot", "column_name", "label", "feature", "baseline_label")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the encoding, and give each usable shot its one-hot vector in sparse form."""
     shots = read_table(spark, data_dir, "shots").where(has_features())
-    encoding = fit_encoding(shots)
-    with output_store(spark, output_dir).commit() as commit:
-        save_encoding(commit, encoding)
+    encoding = _saved_encoding(output_store(spark, output_dir), data_dir, refit=True)
     return encoding.index(shots).select(
         "shot_id",
         *INDICES,
@@ -70,17 +82,16 @@ def encoding_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_new_shots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refit: bool = False
 ) -> DataFrame:
-    """Index the feed's labels with the saved encoding; an unknown label gets the next index."""
-    store = output_store(spark, output_dir)
-    with store.commit() as commit:
-        save_encoding(commit, fit_encoding(read_table(spark, data_dir, "shots")))
+    """Index the feed's labels with the saved encoding; an unknown label gets the next index.
 
-    encoding = load_encoding(store)
+    The stored shots are read only if ``output_dir`` holds no encoding yet, or to ``refit`` it.
+    """
+    encoding = _saved_encoding(output_store(spark, output_dir), data_dir, refit)
     indices = [
-        F.coalesce(index_column(column), F.lit(len(labels))).alias(index_column(column))
-        for column, labels in encoding.labels.items()
+        F.coalesce(index_column(column), F.lit(size)).alias(index_column(column))
+        for column, size in encoding.sizes.items()
     ]
     n_unknown = sum(F.isnull(index).cast("int") for index in INDICES)
     feed = encoding.index(read_table(spark, data_dir, "shot_feed"))

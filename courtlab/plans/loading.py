@@ -9,8 +9,9 @@ from courtlab.operators.revisions import merge_revisions
 from courtlab.plans.counts import outcome_totals
 from courtlab.plans.shots import COHORT, OUTCOME, POINTS, cohort_shots, with_cohort, with_labels
 from courtlab.sources.file_audit import header_drift, inferred_schemas
+from courtlab.sources.raw_files import read_roster_files, read_season_lines
 from courtlab.sources.roster_files import roster_records
-from courtlab.sources.schemas import ATTEMPT, FEED_VERSION, SHOTS
+from courtlab.sources.schemas import ALL_STARS, ATTEMPT, FEED_VERSION, SHOTS
 from courtlab.sources.season_files import (
     LOADED_SHOTS,
     QUARANTINE,
@@ -20,8 +21,9 @@ from courtlab.sources.season_files import (
     rejected_lines,
     write_checked_lines,
 )
-from courtlab.sources.store import Store, output_store
+from courtlab.sources.store import Commit, Store, output_store
 from courtlab.sources.tables import read_table
+from courtlab.workspace import scratch_folder
 
 ENRICHED_SCHEMA = ddl({**LOADED_SHOTS, OUTCOME: "int", POINTS: "int", COHORT: "int"})
 
@@ -64,7 +66,7 @@ def enriched_shots(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def enrich_lines(lines: DataFrame, roster_files: DataFrame) -> DataFrame:
     """The checked season lines with outcome, points and the cohort that the roster files give."""
-    return with_cohort(with_labels(check_lines(lines)), roster_records(roster_files))
+    return with_cohort(with_labels(check_lines(lines)), roster_records(roster_files), costly=True)
 
 
 def load_shots(store: Store, lines: DataFrame, roster_files: DataFrame) -> DataFrame:
@@ -95,35 +97,63 @@ def shot_load_and_count(
     )
 
 
+def load_files(spark: SparkSession, seasons: str, rosters: str, output_dir: str) -> DataFrame:
+    """Make ``output_dir`` a data folder for all jobs from CSV files, and count its shots.
+
+    It gets the tables ``shots``, ``all_stars`` and ``quarantine``.
+    """
+    roster_files = read_roster_files(spark, rosters)
+    with scratch_folder(spark, "load") as scratch, Store(spark, output_dir).commit() as commit:
+        write_checked_lines(commit, check_lines(read_season_lines(spark, seasons, scratch)))
+        commit.write("all_stars", roster_records(roster_files).select(*ALL_STARS))
+    return with_labels(commit.read("shots", ddl(SHOTS))).agg(*outcome_totals())
+
+
 def append_season_files(store: Store, stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the lines not yet loaded to table ``season_shots``, by season, and return the table.
+    """Add the shots and lines not yet loaded to table ``season_shots``, and return the table.
 
-    The first load also takes in ``stored``. Table ``loaded_files`` records how far each file has
-    been read, so a rerun never reads the shots already there, and a file that has grown adds just
-    its new lines. A file without its header is left for a later load.
+    Table ``loaded_lines`` has a bit for each line that has been read, 64 to a row. So lines may
+    come in any order, over any number of loads, and any number of times. A file without its header
+    is left for a later load. Rows added to ``stored`` are taken in too, but if rows of it were
+    changed or removed, nothing is loaded and ``ValueError`` is raised.
     """
-    loaded = store.latest("loaded_files", "file_name string, line_no bigint")
-    unread = lookup(lines, loaded.withColumnRenamed("line_no", "read_to"), ["file_name"]).where(
-        F.isnull("read_to") | (F.col("line_no") > F.col("read_to"))
+    loaded = store.latest("loaded_lines", "file_name string, word bigint, bits bigint")
+    bit = F.expr("shiftleft(1L, int(pmod(line_no, 64)))")
+    placed, headers = lines.withColumn("word", F.shiftright("line_no", 6)), file_headers(lines)
+    unread = lookup(placed, loaded, ["file_name", "word"]).where(
+        F.zeroifnull("bits").bitwiseAND(bit) == 0
     )
-    checked = check_lines(unread, file_headers(lines))
-    new_shots = accepted_lines(checked).withColumnRenamed("line_id", "shot_id")
-    if not store.has("loaded_files"):
-        new_shots = stored.select(*SHOTS).unionByName(new_shots, allowMissingColumns=True)
+    from_lines = accepted_lines(check_lines(unread, headers)).withColumnRenamed("line_id", "shot_id")
 
+    delivered = placed.groupBy("file_name", "word").agg(F.bit_or(bit).alias("bits"))
     loaded_now = (
-        lines.select(*loaded.columns, (F.col("line_no") == 1).alias("readable"))
-        .unionByName(loaded.withColumn("readable", F.lit(True)))
-        .groupBy("file_name")
-        .agg(F.when(F.bool_or("readable"), F.max("line_no")).alias("line_no"))
-        .dropna()
+        lookup(delivered, headers.select("file_name"), ["file_name"], "left_semi", costly=True)
+        .unionByName(loaded)
+        .groupBy("file_name", "word")
+        .agg(F.bit_or("bits").alias("bits"))
     )
     with store.commit() as commit:
+        added = _added_shots(store, commit, stored.select(*SHOTS))
+        new_shots = added.unionByName(from_lines, allowMissingColumns=True)
         commit.write("season_shots", new_shots.select(*LOADED_SHOTS), partition_by=["season"])
-        commit.write("loaded_files", loaded_now)
+        commit.write("loaded_lines", loaded_now)
     return store.appended("season_shots", ddl(LOADED_SHOTS))
 
 
+def _added_shots(store: Store, commit: Commit, stored: DataFrame) -> DataFrame:
+    """The stored shots that earlier loads lack. A checksum spares comparing an unchanged table."""
+    row_hash = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).cast("decimal(38)")
+    checksum = commit.write("stored_checksum", stored.agg(F.sum(row_hash).alias("checksum")))
+    if not store.has("stored_checksum"):
+        return stored
+    if store.latest("stored_checksum").first() == checksum.first():
+        return stored.limit(0)
+    earlier = store.appended("season_shots", ddl(LOADED_SHOTS)).where(F.isnull("line_no"))
+    if not earlier.select(*SHOTS).exceptAll(stored).isEmpty():
+        raise ValueError(f"shots loaded into {store.path} have since changed; use a new folder")
+    return stored.exceptAll(earlier.select(*SHOTS))
+
+
 def season_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append new season files to the stored shots, once only, and reconcile each season's rows."""
     stacked = append_season_files(

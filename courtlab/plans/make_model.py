@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlab.functions.shots import has_court_distance
-from courtlab.functions.splits import SEED, in_training, split_name
+from courtlab.functions.splits import SEED, split_name
 from courtlab.operators import metrics
-from courtlab.operators.families import compare_families, standard_families
+from courtlab.operators.families import (
+    BOOSTED_TREES,
+    SVM_ITERATIONS,
+    compare_families,
+    standard_families,
+)
 from courtlab.operators.logistic import classify, fit_logistic, odds_ratios
 from courtlab.operators.models import LinearModel
 from courtlab.operators.tally import COUNT
@@ -18,9 +23,10 @@ from courtlab.plans.shots import (
     IN_TRAINING,
     OUTCOME,
     RIDGE,
+    STUDY,
+    Design,
     ShotTally,
     cohort_shots,
-    has_features,
     labelled_shots,
     split_sizes,
     tally_shots,
@@ -31,9 +37,9 @@ CALIBRATION_BINS = 10
 THRESHOLD_PERCENTS = range(10, 100, 10)
 
 
-def fit_make_model(tallied: ShotTally) -> LinearModel:
+def fit_make_model(tallied: ShotTally, reg_param: float = RIDGE.reg_param) -> LinearModel:
     """Fit the classifier to the training side of a tally by outcome and split."""
-    return fit_logistic(tallied.train, tallied.encoding, OUTCOME, RIDGE.reg_param)
+    return fit_logistic(tallied.train, tallied.encoding, OUTCOME, reg_param)
 
 
 def train_make_model(shots: DataFrame) -> LinearModel:
@@ -52,21 +58,29 @@ def _classified(shots: DataFrame, *columns: str) -> ShotTally:
     return ShotTally(classify(fit_make_model(tallied), tallied.rows), tallied.encoding)
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fitted(spark: SparkSession, data_dir: str, design: Design) -> tuple[LinearModel, ShotTally]:
+    if design.penalty.elastic_net:
+        raise ValueError("the classifier takes only a ridge penalty")
+    tallied = design.tally(design.shots(spark, data_dir), OUTCOME)
+    return fit_make_model(tallied, design.penalty.reg_param), tallied
+
+
+def classification_metrics(spark: SparkSession, data_dir: str, design: Design = STUDY) -> DataFrame:
     """Measure the classifier on held-out shots: accuracy, and a make's precision, recall and F1."""
-    return held_out_metrics(_classified(labelled_shots(spark, data_dir)).rows)
+    model, tallied = _fitted(spark, data_dir, design)
+    return held_out_metrics(classify(model, tallied.rows))
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_coefficients(spark: SparkSession, data_dir: str, design: Design = STUDY) -> DataFrame:
     """Report how each action, zone and range shifts the odds of a make."""
-    return odds_ratios(spark, train_make_model(labelled_shots(spark, data_dir)))
+    model, _ = _fitted(spark, data_dir, design)
+    return odds_ratios(spark, model)
 
 
-def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_predictions(spark: SparkSession, data_dir: str, design: Design = STUDY) -> DataFrame:
     """Give every held-out shot its probability of going in and its predicted outcome."""
-    shots = labelled_shots(spark, data_dir)
-    held_out = shots.where(has_features() & ~in_training("shot_id"))
-    classified = classify(train_make_model(shots), held_out)
+    model, _ = _fitted(spark, data_dir, design)
+    classified = classify(model, design.shots(spark, data_dir).where(~F.col(IN_TRAINING)))
     return classified.select("shot_id", OUTCOME, "probability", "prediction")
 
 
@@ -117,10 +131,17 @@ def logistic_with_distance_and_cohort(spark: SparkSession, data_dir: str) -> Dat
     return odds_ratios(spark, model)
 
 
-def classifier_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_family_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    svm_iterations: int = SVM_ITERATIONS,
+    boosted_trees: int = BOOSTED_TREES,
+) -> DataFrame:
     """Compare the classifier with a linear SVM, a tree and boosted trees on the same split."""
     tallied = tally_shots(labelled_shots(spark, data_dir), OUTCOME, training_flag())
-    families = standard_families(tallied.encoding, OUTCOME, RIDGE.reg_param, SEED)
+    families = standard_families(
+        tallied.encoding, OUTCOME, RIDGE.reg_param, SEED, svm_iterations, boosted_trees
+    )
     return compare_families(tallied.train, tallied.test, OUTCOME, families)
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlab.operators.comparison import settled
-from courtlab.operators.linear import fit_linear, fit_pooled_linear
-from courtlab.operators.models import INTERCEPT
+from courtlab.operators.linear import fit_pooled_linear, varying_coefficients
 from courtlab.operators.tally import COUNT, each_once
 from courtlab.operators.two_way import adjusted_means
 from courtlab.plans.shots import (
@@ -54,17 +53,11 @@ def per_player_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the point model to every player alone, listing the features that vary in their shots."""
     shots = labelled_shots(spark, data_dir)
     named = each_once(shots.where(has_features() & F.isnotnull("player_name")))
-    models = fit_linear(named, fit_encoding(shots), POINTS, ["player_name"], [RIDGE])
-    varies = F.col("support").between(1, F.col("n_fitted") - 1)
-    return (
-        models.coefficients(with_intercept=True)
-        .where(varies | (F.col("feature") == INTERCEPT))
-        .select(
-            "player_name",
-            "feature",
-            F.col("support").alias("n_shots"),
-            settled("coefficient").alias("coefficient"),
-        )
+    return varying_coefficients(named, fit_encoding(shots), POINTS, ["player_name"], RIDGE).select(
+        "player_name",
+        "feature",
+        F.col("support").alias("n_shots"),
+        settled("coefficient").alias("coefficient"),
     )
 
 

@@ -5,31 +5,34 @@ A positive difference therefore does not by itself mean that All-Stars score mor
 ``expected_points_by_shot_kind`` answers that.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlab.functions.splits import in_training
 from courtlab.operators.comparison import (
     compare_coefficients,
     count_advantages,
     ranked_coefficients,
     top_differences,
 )
+from courtlab.operators.encoding import Encoding
 from courtlab.operators.least_squares import Penalty
 from courtlab.operators.linear import fit_linear, fit_pooled_linear
 from courtlab.operators.metrics import regression_scores
 from courtlab.operators.models import INTERCEPT, ModelTable
-from courtlab.operators.ranking import rows_with_smallest_keys
-from courtlab.operators.tally import count_where, mean_of
+from courtlab.operators.ranking import key_bound, rows_with_smallest_keys
+from courtlab.operators.tally import COUNT, count_where, mean_of
 from courtlab.plans.shots import (
     COHORT,
     FEATURES,
     IN_TRAINING,
     POINTS,
     RIDGE,
+    STUDY,
+    Design,
     ShotTally,
     cohort_shots,
-    has_features,
     split_sizes,
     tally_shots,
     training_flag,
@@ -38,6 +41,7 @@ from courtlab.plans.shots import (
 from courtlab.sources.saved_models import load_model_table, save_model_table
 from courtlab.sources.store import output_store
 from courtlab.sources.tables import read_table
+from courtlab.workspace import materialize
 
 TOP_FEATURES = 10
 PREVIEW_PREDICTIONS = 5
@@ -73,68 +77,88 @@ def top_gaps(comparison: DataFrame, k: int = TOP_FEATURES) -> DataFrame:
     return top_differences(comparison, k, {"all_star": gap, "other": -gap, "absolute": F.abs(gap)})
 
 
-def _stored_models(spark: SparkSession, data_dir: str, penalty: Penalty = RIDGE) -> ModelTable:
-    return fit_point_models(tally_points(cohort_shots(spark, data_dir)), penalty)
+def _stored_tally(spark: SparkSession, data_dir: str, design: Design) -> ShotTally:
+    return design.tally(design.shots(spark, data_dir, cohorts=True), COHORT, POINTS)
 
 
-def _held_out(shots: DataFrame) -> DataFrame:
-    return shots.where(has_features() & ~in_training("shot_id"))
+def _stored_models(spark: SparkSession, data_dir: str, design: Design) -> ModelTable:
+    return fit_point_models(_stored_tally(spark, data_dir, design), design.penalty)
 
 
-def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_report(spark: SparkSession, data_dir: str, design: Design = STUDY) -> DataFrame:
     """Fit each cohort's point model; report held-out error and predicted against actual points."""
-    tallied = tally_points(cohort_shots(spark, data_dir))
-    return held_out_report(tallied, fit_point_models(tallied))
+    tallied = _stored_tally(spark, data_dir, design)
+    return held_out_report(tallied, fit_point_models(tallied, design.penalty))
 
 
-def cohort_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_coefficients(spark: SparkSession, data_dir: str, design: Design = STUDY) -> DataFrame:
     """List each cohort's weights by feature name, ranked from most to least valuable."""
-    return ranked_coefficients(_stored_models(spark, data_dir))
+    return ranked_coefficients(_stored_models(spark, data_dir, design))
 
 
-def coefficient_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def coefficient_comparison(spark: SparkSession, data_dir: str, design: Design = STUDY) -> DataFrame:
     """Compare the two cohorts' point models feature by feature."""
-    return compare_cohorts(_stored_models(spark, data_dir))
+    return compare_cohorts(_stored_models(spark, data_dir, design))
 
 
-def advantage_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def advantage_count(spark: SparkSession, data_dir: str, design: Design = STUDY) -> DataFrame:
     """Count the features that weigh more for All-Stars than for other players."""
-    return count_advantages(coefficient_comparison(spark, data_dir))
+    return count_advantages(coefficient_comparison(spark, data_dir, design))
 
 
-def top_coefficient_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_coefficient_gaps(spark: SparkSession, data_dir: str, design: Design = STUDY) -> DataFrame:
     """List the ten features that most favour All-Stars, other players, and either."""
-    return top_gaps(coefficient_comparison(spark, data_dir))
+    return top_gaps(coefficient_comparison(spark, data_dir, design))
 
 
 def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each cohort with an elastic net, which gives features that add little exactly 0."""
-    models = _stored_models(spark, data_dir, ELASTIC_NET)
+    models = _stored_models(spark, data_dir, replace(STUDY, penalty=ELASTIC_NET))
     return models.coefficients(with_intercept=True).select(COHORT, "feature", "coefficient")
 
 
-def cohort_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_predictions(spark: SparkSession, data_dir: str, design: Design = STUDY) -> DataFrame:
     """Give every held-out shot its expected points under its own cohort's model."""
-    shots = cohort_shots(spark, data_dir)
-    predicted = fit_point_models(tally_points(shots)).predict(_held_out(shots))
+    held_out = design.shots(spark, data_dir, cohorts=True).where(~F.col(IN_TRAINING))
+    predicted = _stored_models(spark, data_dir, design).predict(held_out)
     return predicted.select("shot_id", COHORT, POINTS, "prediction")
 
 
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each cohort's first five held-out shots with actual and expected points."""
-    shots = cohort_shots(spark, data_dir)
-    first = rows_with_smallest_keys(_held_out(shots), "shot_id", PREVIEW_PREDICTIONS, [COHORT])
-    predicted = fit_point_models(tally_points(shots)).predict(first)
+    """Show each cohort's first five held-out shots with actual and expected points.
+
+    The tally also notes each row's range of ids, so only the first few shots are read again.
+    """
+    ids = F.min("shot_id").alias("lowest"), F.max("shot_id").alias("highest")
+    shots = STUDY.shots(spark, data_dir, cohorts=True)
+    rows = materialize(
+        shots.groupBy(*FEATURES, COHORT, POINTS, IN_TRAINING).agg(F.count("*").alias(COUNT), *ids)
+    )
+    tallied = ShotTally(rows, Encoding.fit(rows, FEATURES))
+
+    is_early = F.col("shot_id") <= key_bound(tallied.test, PREVIEW_PREDICTIONS, [COHORT])
+    early = materialize(STUDY.shots(spark, data_dir).where(is_early & ~F.col(IN_TRAINING)))
+    early = materialize(with_cohort(early, read_table(spark, data_dir, "all_stars")))
+    first = rows_with_smallest_keys(early, "shot_id", PREVIEW_PREDICTIONS, [COHORT])
+    predicted = fit_point_models(tallied).predict(first)
     return predicted.select(COHORT, "shot_id", *FEATURES, POINTS, "prediction")
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: Design = STUDY,
+    refit: bool = False,
 ) -> DataFrame:
-    """Save the encoding and both point models, and score the feed with the reloaded copies."""
+    """Save the encoding and both point models, and score the feed with the reloaded copies.
+
+    The stored shots are read only if ``output_dir`` holds no models yet, or to ``refit`` them.
+    """
     store = output_store(spark, output_dir)
-    with store.commit() as commit:
-        save_model_table(commit, _stored_models(spark, data_dir))
+    if refit or not store.has("models"):
+        with store.commit() as commit:
+            save_model_table(commit, _stored_models(spark, data_dir, design))
 
     roster = read_table(spark, data_dir, "all_stars")
     feed = with_cohort(read_table(spark, data_dir, "shot_feed"), roster)

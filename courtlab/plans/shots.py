@@ -1,12 +1,13 @@
 """Steps that the jobs share: labelling shots, flagging All-Stars and tallying for the models."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlab.functions.shots import shot_outcome, shot_value
-from courtlab.functions.splits import in_training
+from courtlab.functions.splits import SEED, TRAIN_PERCENT, in_training, randomly_in_training
 from courtlab.operators.encoding import Encoding
 from courtlab.operators.least_squares import Penalty
 from courtlab.operators.membership import flag_members
@@ -29,10 +30,10 @@ def with_labels(shots: DataFrame) -> DataFrame:
     return shots.withColumns({OUTCOME: shot_outcome(), POINTS: shot_value()})
 
 
-def with_cohort(rows: DataFrame, roster: DataFrame) -> DataFrame:
+def with_cohort(rows: DataFrame, roster: DataFrame, costly: bool = False) -> DataFrame:
     """Add ``is_all_star``. One selection in any year makes a player an All-Star in all seasons."""
     members = roster.withColumnRenamed("player", "player_name")
-    return flag_members(rows, members, ["player_name"], COHORT)
+    return flag_members(rows, members, ["player_name"], COHORT, costly)
 
 
 def labelled_shots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,9 @@ def cohort_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_cohort(labelled_shots(spark, data_dir), read_table(spark, data_dir, "all_stars"))
 
 
-def has_features() -> Column:
+def has_features(features: Sequence[str] = FEATURES) -> Column:
     """True for a shot that the models can use: one with an action, a zone and a range."""
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in FEATURES))
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in features))
 
 
 def training_flag() -> Column:
@@ -79,15 +80,49 @@ class ShotTally:
         return self.rows.where(~F.col(IN_TRAINING))
 
 
-def tally_shots(shots: DataFrame, *columns: str | Column) -> ShotTally:
+def tally_shots(
+    shots: DataFrame, *columns: str | Column, features: Sequence[str] = FEATURES
+) -> ShotTally:
     """Scan the shots once, so that encoding, fitting and measuring need only the tally.
 
     The encoding covers both sides of the split and both cohorts, so all models share their slots.
     """
-    rows = materialize(tally(shots.where(has_features()), *FEATURES, *columns))
-    return ShotTally(rows, Encoding.fit(rows, FEATURES))
+    rows = materialize(tally(shots.where(has_features(features)), *features, *columns))
+    return ShotTally(rows, Encoding.fit(rows, features))
 
 
-def fit_encoding(shots: DataFrame) -> Encoding:
+def fit_encoding(shots: DataFrame, kind: type[Encoding] = Encoding) -> Encoding:
     """The encoding of ``tally_shots``, for a job that needs no tally."""
-    return Encoding.fit(tally(shots.where(has_features()), *FEATURES), FEATURES)
+    return kind.fit(tally(shots.where(has_features()), *FEATURES), FEATURES)
+
+
+@dataclass(frozen=True)
+class Design:
+    """The choices behind a model; by default the study's.
+
+    ``features`` are text columns of the shots. Without ``split_by_id`` each row is drawn for
+    training on its own, as in ``cohort_random_split``.
+    """
+
+    features: Sequence[str] = FEATURES
+    penalty: Penalty = RIDGE
+    seed: int = SEED
+    train_percent: int = TRAIN_PERCENT
+    split_by_id: bool = True
+
+    def shots(self, spark: SparkSession, data_dir: str, cohorts: bool = False) -> DataFrame:
+        """The usable shots with outcome, points and side of the split, and if asked the cohort."""
+        if self.split_by_id:
+            training = in_training("shot_id", self.train_percent, self.seed)
+        else:
+            training = randomly_in_training(self.train_percent, self.seed)
+        drawn = labelled_shots(spark, data_dir).withColumn(IN_TRAINING, training)
+        usable = drawn.where(has_features(self.features))
+        return with_cohort(usable, read_table(spark, data_dir, "all_stars")) if cohorts else usable
+
+    def tally(self, shots: DataFrame, *columns: str | Column) -> ShotTally:
+        """Tally the result of ``shots`` by features, side of the split and ``columns``."""
+        return tally_shots(shots, IN_TRAINING, *columns, features=self.features)
+
+
+STUDY = Design()

@@ -24,6 +24,7 @@ from courtlab.sources.raw_files import read_roster_files, read_season_lines
 from courtlab.sources.season_files import write_checked_lines
 from courtlab.sources.store import Commit, output_store
 from courtlab.sources.tables import table_path
+from courtlab.workspace import scratch_folder
 
 Tables = dict[str, DataFrame]
 
@@ -41,8 +42,9 @@ def run_study(
     serves all three models. All tables are published together, so a run that stops leaves no
     partial results and can simply be started again.
     """
-    lines = enrich_lines(read_season_lines(spark, seasons), read_roster_files(spark, rosters))
-    with output_store(spark, output_dir).commit() as commit:
+    store, roster_files = output_store(spark, output_dir), read_roster_files(spark, rosters)
+    with scratch_folder(spark, "study") as scratch, store.commit() as commit:
+        lines = enrich_lines(read_season_lines(spark, seasons, scratch), roster_files)
         write_checked_lines(commit, lines, incomplete_shots=F.isnull("reason") & ~has_features())
         usable = commit.read("shots", ENRICHED_SCHEMA)
         loaded = usable.unionByName(commit.read("incomplete_shots", ENRICHED_SCHEMA))

@@ -18,12 +18,13 @@ from courtlab.plans.shots import (
     IN_TRAINING,
     POINTS,
     RIDGE,
+    STUDY,
+    Design,
     ShotTally,
     cohort_shots,
     labelled_shots,
     split_sizes,
     tally_shots,
-    training_flag,
 )
 from courtlab.sources.tables import read_table
 
@@ -34,24 +35,23 @@ CANDIDATES = penalty_grid(reg_params=(0.1, 0.01, 0.001), elastic_nets=(0.0, 0.5,
 BOOTSTRAP_REPLICATES = 400
 
 
-def _tally_folds(spark: SparkSession, data_dir: str) -> ShotTally:
-    shots = labelled_shots(spark, data_dir).select("*", training_flag())
+def _tally_folds(spark: SparkSession, data_dir: str, design: Design) -> ShotTally:
     fold = F.when(F.col(IN_TRAINING), fold_number("shot_id")).alias("fold")
-    return tally_shots(shots, POINTS, IN_TRAINING, fold)
+    return design.tally(design.shots(spark, data_dir), POINTS, fold)
 
 
 def _grid_scores(tallied: ShotTally) -> DataFrame:
     return cross_validate(tallied.train, tallied.encoding, POINTS, FOLDS, CANDIDATES)
 
 
-def cv_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_grid_scores(spark: SparkSession, data_dir: str, design: Design = STUDY) -> DataFrame:
     """Score nine penalties for the pooled point model by five-fold cross-validation."""
-    return _grid_scores(_tally_folds(spark, data_dir))
+    return _grid_scores(_tally_folds(spark, data_dir, design))
 
 
-def cv_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_best_model(spark: SparkSession, data_dir: str, design: Design = STUDY) -> DataFrame:
     """Pick the best penalty, refit it to all training shots and measure it on the held-out ones."""
-    tallied = _tally_folds(spark, data_dir)
+    tallied = _tally_folds(spark, data_dir, design)
     penalty, mean_rmse = best_candidate(_grid_scores(tallied))
     model = fit_pooled_linear(tallied.train, tallied.encoding, POINTS, penalty)
     winner = {**penalty._asdict(), "mean_rmse": mean_rmse}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtlab.frames import ddl
 from courtlab.operators.lookup import lookup
 from courtlab.sources.schemas import ROSTER_FILES, SEASON_LINES
-from courtlab.workspace import materialize, new_folder
+from courtlab.workspace import materialize
 
 
 def _is_table(location: str) -> bool:
@@ -28,18 +28,19 @@ def read_roster_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def read_season_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_season_lines(spark: SparkSession, location: str, scratch: str) -> DataFrame:
     """One row per line of the season files, whose names must differ.
 
     ``line_id`` is a hash of file name and line number, so a shot stays on its side of the split
-    when the files are moved or others are added.
+    when the files are moved or others are added. The result reads a copy of the CSV text, which is
+    made in the folder ``scratch``.
     """
     if _is_table(location):
         return spark.read.schema(ddl(SEASON_LINES)).parquet(location)
 
     # Large files are read in blocks. Row positions depend on how a scan cuts them, so they are
     # written down once, and each block's lines are then numbered on from the blocks before it.
-    landing = new_folder(spark, "season-lines")
+    landing = f"{scratch}/season-lines"
     text = spark.read.text(location).select(
         "_metadata.file_path",
         "_metadata.file_name",

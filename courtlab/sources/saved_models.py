@@ -1,50 +1,50 @@
-"""Saving fitted encodings and models as small Parquet tables, and loading them again.
+"""Saving fitted encodings and models as Parquet tables, and loading them again.
 
-A model is written in the same commit as its encoding, so the two always belong together.
+A model has its own copy of its encoding, written in the same commit, so the two belong together.
 """
 
 from pyspark.sql import functions as F
 
 from courtlab.frames import small_table
-from courtlab.operators.encoding import Encoding
+from courtlab.operators.encoding import Encoding, TableEncoding
 from courtlab.operators.models import LinearModel, ModelTable
 from courtlab.sources.store import Commit, Store
 
-_ENCODING_SCHEMA = "position int, column_name string, labels array<string>"
 _MODEL_SCHEMA = "intercept double, weights array<double>, numeric array<string>"
 
 
-def save_encoding(commit: Commit, encoding: Encoding) -> None:
-    """Write table ``encoding``: each column's labels in index order."""
-    columns = [(position, *column) for position, column in enumerate(encoding.labels.items())]
-    commit.write("encoding", small_table(commit.spark, columns, _ENCODING_SCHEMA).coalesce(1))
+def save_encoding(commit: Commit, encoding: Encoding, name: str = "encoding") -> None:
+    """Write table ``name``: a row per label, with the columns and their sizes as metadata."""
+    layout = {"columns": list(encoding.sizes), "sizes": list(encoding.sizes.values())}
+    commit.write(name, encoding.dictionary(commit.spark).withMetadata("column_name", layout))
 
 
-def load_encoding(store: Store) -> Encoding:
-    """The encoding that was saved last."""
-    if not store.has("encoding"):
+def load_encoding(store: Store, name: str = "encoding") -> Encoding:
+    """The encoding that was saved last. Its labels stay in their files."""
+    if not store.has(name):
         raise FileNotFoundError(f"no encoding is saved in {store.path}")
-    columns = sorted(store.latest("encoding", _ENCODING_SCHEMA).collect())
-    return Encoding({column.column_name: column.labels for column in columns})
+    table = store.latest(name)
+    layout = table.schema["column_name"].metadata
+    return TableEncoding(table, dict(zip(layout["columns"], layout["sizes"], strict=True)))
 
 
 def save_model(commit: Commit, model: LinearModel) -> None:
     """Write table ``model`` and the model's encoding."""
-    save_encoding(commit, model.encoding)
+    save_encoding(commit, model.encoding, "model_encoding")
     parameters = [(model.intercept, model.weights, model.numeric)]
     commit.write("model", small_table(commit.spark, parameters, _MODEL_SCHEMA))
 
 
 def load_model(store: Store) -> LinearModel:
     """The single model that was saved last."""
-    encoding = load_encoding(store)
+    encoding = load_encoding(store, "model_encoding")
     intercept, weights, numeric = store.latest("model", _MODEL_SCHEMA).first()
     return LinearModel(encoding, intercept, weights, tuple(numeric))
 
 
 def save_model_table(commit: Commit, models: ModelTable) -> None:
     """Write table ``models``, with its group columns marked, and the models' encoding."""
-    save_encoding(commit, models.encoding)
+    save_encoding(commit, models.encoding, "models_encoding")
     marked = {name: F.col(name).alias(name, metadata={"group": True}) for name in models.by}
     commit.write("models", models.fits.select(*(marked.get(c, c) for c in models.fits.columns)))
 
@@ -53,4 +53,4 @@ def load_model_table(store: Store) -> ModelTable:
     """The table of models that was saved last."""
     fits = store.latest("models")
     by = tuple(field.name for field in fits.schema if field.metadata.get("group"))
-    return ModelTable(load_encoding(store), by, fits)
+    return ModelTable(load_encoding(store, "models_encoding"), by, fits)

@@ -5,17 +5,19 @@ doubles rows when a job is rerun. Here every write goes to a new folder of plain
 empty marker file publishes it::
 
     <path>/commit=00000003-1f2e3d4c/table=shots/part-....parquet
+    <path>/_tables/shots/00000003-1f2e3d4c
     <path>/_published/00000003-1f2e3d4c
 
+One listing of ``_tables/<table>`` finds the commits that hold a table, however many there are.
 Readers ignore folders without a marker, which is all that a stopped job leaves behind. Nothing is
 renamed or deleted, so this holds on object stores too. A folder has one writer at a time.
 """
 
 import uuid
+from bisect import insort
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from courtlab.sources.filesystem import FileSystem
 from courtlab.workspace import new_folder
 
 _TABLE = "table"
+# The subfolder in which a stream keeps its progress.
+STREAM_CHECKPOINTS = "_checkpoint"
 
 
 @dataclass(frozen=True)
@@ -35,9 +39,11 @@ class Commit:
     spark: SparkSession
     path: str
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: object
+    ) -> DataFrame:
         """Write one table and return it as read back from its files."""
-        rows.write.partitionBy(*partition_by).parquet(self._folder(table))
+        rows.write.options(**options).partitionBy(*partition_by).parquet(self._folder(table))
         return self.read(table, rows.schema)
 
     def route(self, rows: DataFrame, tables: Mapping[str, Column], otherwise: str) -> None:
@@ -71,6 +77,8 @@ class Store:
         self._files = FileSystem(spark, self.path)
         markers = sorted(self._files.names_in(f"{self.path}/_published"))
         self._commits = {int(name.partition("-")[0]): name for name in markers}
+        self._next_number = max(self._commits, default=-1) + 1
+        self._holders: dict[str, list[int]] = {}
 
     def __contains__(self, number: int) -> bool:
         return number in self._commits
@@ -83,7 +91,7 @@ class Store:
     @property
     def next_number(self) -> int:
         """The number that follows the last published commit's, from 0."""
-        return max(self._commits, default=-1) + 1
+        return self._next_number
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Commit]:
@@ -93,21 +101,28 @@ class Store:
         if number in self:
             raise ValueError(f"commit {number} is already published in {self.path}")
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield Commit(self.spark, f"{self.path}/commit={name}")
+        folder = f"{self.path}/commit={name}"
+        yield Commit(self.spark, folder)
+        entries = (entry.partition("=") for entry in self._files.names_in(folder))
+        tables = [table for kind, _, table in entries if kind == _TABLE]
+        for table in tables:
+            self._files.make_empty_file(f"{self.path}/_tables/{table}/{name}")
         self._files.make_empty_file(f"{self.path}/_published/{name}")
-        self._commits[number] = name
+        self._commits[number], self._next_number = name, max(self._next_number, number + 1)
+        for table in self._holders.keys() & tables:
+            insort(self._holders[table], number)
 
     def has(self, table: str) -> bool:
         """True if some published commit holds ``table``."""
-        return next(self._commits_with(table), None) is not None
+        return bool(self._commits_with(table))
 
     def latest(self, table: str, schema: str | None = None) -> DataFrame:
         """Read a table that each commit replaces."""
-        return self.read(table, list(islice(self._commits_with(table), 1)), schema)
+        return self.read(table, self._commits_with(table)[-1:], schema)
 
     def appended(self, table: str, schema: str | None = None) -> DataFrame:
         """Read a table that each commit adds to."""
-        return self.read(table, list(self._commits_with(table)), schema)
+        return self.read(table, self._commits_with(table), schema)
 
     def read(self, table: str, numbers: Sequence[int], schema: str | None = None) -> DataFrame:
         """Read ``table`` from the given commits. With a schema, no commits give an empty table."""
@@ -124,10 +139,12 @@ class Store:
     def _folder(self, number: int, table: str) -> str:
         return f"{self.path}/commit={self._commits[number]}/{_TABLE}={table}"
 
-    def _commits_with(self, table: str) -> Iterator[int]:
-        """The commits that hold ``table``, newest first."""
-        numbers = sorted(self._commits, reverse=True)
-        return (number for number in numbers if self._files.is_folder(self._folder(number, table)))
+    def _commits_with(self, table: str) -> list[int]:
+        """The published commits that hold ``table``, oldest first."""
+        if table not in self._holders:
+            listed = set(self._files.names_in(f"{self.path}/_tables/{table}"))
+            self._holders[table] = sorted(n for n, name in self._commits.items() if name in listed)
+        return self._holders[table]
 
 
 def output_store(spark: SparkSession, output_dir: str | None) -> Store:

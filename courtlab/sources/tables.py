@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtlab.frames import ddl
 from courtlab.sources.filesystem import FileSystem
 from courtlab.sources.schemas import TABLES
+from courtlab.sources.store import STREAM_CHECKPOINTS, Store
 
 # A backlog is worked off in micro-batches of this size, so a stop loses at most that much work.
 MICRO_BATCH_BYTES = 64 * 2**30
@@ -18,8 +19,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema.
+
+    If jobs have published that table in the folder, their last version is read, so the output
+    folder of one job can be the data folder of the next.
+    """
+    store, schema = Store(spark, data_dir), ddl(TABLES[name])
+    if store.is_empty or not store.has(name):
+        return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    if FileSystem(spark, store.path).is_folder(f"{store.path}/{STREAM_CHECKPOINTS}"):
+        raise ValueError(f"a stream writes {name} in {data_dir} in parts; use its read function")
+    return store.latest(name, schema)
 
 
 def stream_table(

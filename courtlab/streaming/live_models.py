@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtlab.operators.encoding import Encoding, index_column
+from courtlab.operators.encoding import Encoding, TableEncoding, index_column
 from courtlab.operators.linear import fit_linear
-from courtlab.operators.logistic import classify
+from courtlab.operators.logistic import probability_of
 from courtlab.operators.models import LinearModel, ModelTable
-from courtlab.operators.tally import COUNT, by_label, each_once, tally
+from courtlab.operators.tally import COUNT, by_label, tally
 from courtlab.plans.make_model import train_make_model
 from courtlab.plans.point_models import fit_point_models, tally_points
 from courtlab.plans.shots import (
@@ -38,9 +38,7 @@ from courtlab.streaming.live_shots import first_reports
 from courtlab.streaming.sinks import RunningTotals, commit_each_batch, commit_new_rows
 
 _PROBABILITIES_SCHEMA = "delivery_id bigint, shot_id bigint, status string, probability double"
-_UNSEEN_SCHEMA = (
-    "column_name string, label string, n_deliveries bigint, first_day date, last_day date"
-)
+_UNSEEN_SCHEMA = f"column_name string, label string, day date, {COUNT} bigint"
 _COEFFICIENTS_SCHEMA = f"{COHORT} int, feature string, coefficient double"
 
 _DAILY_ERRORS = RunningTotals(
@@ -73,18 +71,19 @@ def start_make_probabilities(
     feed: DataFrame, model: LinearModel, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append each delivery's make probability, or the ``status`` that says why it has none."""
-
-    def write(scores: DataFrame, commit: Commit) -> None:
-        commit.write("probabilities", scores)
-
     status = (
         F.when(~has_features(), "null_label")
         .when(~model.encoding.is_known(), "unseen_label")
         .otherwise("scored")
     )
-    checked = model.encoding.index(feed).select(*feed.columns, status.alias("status"))
-    scored = classify(model, checked).select("delivery_id", "shot_id", "status", "probability")
-    return commit_each_batch("make_probabilities", scored, store, write, interval)
+    scores = status.alias("status"), probability_of(model.score()).alias("probability")
+
+    def write(deliveries: DataFrame, commit: Commit) -> None:
+        indexed = model.encoding.index(deliveries)
+        commit.write("probabilities", indexed.select("delivery_id", "shot_id", *scores))
+
+    needed = feed.select("delivery_id", "shot_id", *FEATURES, *model.numeric)
+    return commit_each_batch("make_probabilities", needed, store, write, interval)
 
 
 def read_make_probabilities(store: Store) -> DataFrame:
@@ -163,27 +162,29 @@ def start_unseen_labels(
     feed: DataFrame, encoding: Encoding, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Count the deliveries of each label that ``encoding`` lacks, with its first and last day."""
+    unknown = [F.when(F.isnull(index_column(name)), F.col(name)).alias(name) for name in FEATURES]
 
-    def write(report: DataFrame, commit: Commit) -> None:
-        commit.write("unseen_labels", report)
+    def write(deliveries: DataFrame, commit: Commit) -> None:
+        tallied = encoding.index(tally(deliveries, "day", *FEATURES))
+        unseen = by_label(tallied.select("day", COUNT, *unknown), FEATURES)
+        daily = unseen.groupBy("column_name", "label", "day").agg(F.sum(COUNT).alias(COUNT))
+        commit.write("unseen_labels", daily)
 
-    unknown = [F.when(F.isnull(index_column(name)), F.col(name)).alias(name) for name in FEATURES]
-    deliveries = encoding.index(feed).select(F.to_date("received_at").alias("day"), *unknown)
-    unseen = (
-        by_label(deliveries, FEATURES)
+    needed = feed.select(F.to_date("received_at").alias("day"), *FEATURES)
+    return commit_each_batch("unseen_labels", needed, store, write, interval)
+
+
+def read_unseen_labels(store: Store) -> DataFrame:
+    """The report as of the last published micro-batch."""
+    return (
+        store.appended("unseen_labels", _UNSEEN_SCHEMA)
         .groupBy("column_name", "label")
         .agg(
-            F.count("*").alias("n_deliveries"),
+            F.sum(COUNT).alias("n_deliveries"),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
         )
     )
-    return commit_each_batch("unseen_labels", unseen, store, write, interval, "complete")
-
-
-def read_unseen_labels(store: Store) -> DataFrame:
-    """The report as of the last published micro-batch."""
-    return store.latest("unseen_labels", _UNSEEN_SCHEMA)
 
 
 def stream_unseen_labels(
@@ -192,7 +193,8 @@ def stream_unseen_labels(
     """Report live labels that the encoding does not know, as the signal to refit it."""
 
     def fit_and_save(commit: Commit) -> None:
-        saved_models.save_encoding(commit, fit_encoding(read_table(spark, data_dir, "shots")))
+        shots = read_table(spark, data_dir, "shots")
+        saved_models.save_encoding(commit, fit_encoding(shots, TableEncoding))
 
     store = output_store(spark, output_dir)
     encoding = saved_models.load_encoding(_fitted_once(store, fit_and_save))
@@ -223,12 +225,12 @@ def start_ridge_refresh(
 
     def write(new_reports: DataFrame, commit: Commit) -> None:
         enriched = with_cohort(with_labels(new_reports), roster)
-        live = _LIVE_TALLY.add(store, commit, each_once(enriched))
+        known = encoding.index(tally(enriched, *_LIVE_TALLY.key)).where(encoding.is_known())
+        live = _LIVE_TALLY.add(store, commit, known)
         commit.write("coefficients", _ridge_coefficients(live.unionByName(history.rows), encoding))
 
     reports = first_reports(feed).drop("delivery_id", "received_at")
-    usable = encoding.index(reports).where(encoding.is_known()).select(reports.columns)
-    return commit_new_rows("ridge_refresh", usable, store, write, interval)
+    return commit_new_rows("ridge_refresh", reports, store, write, interval)
 
 
 def read_ridge_refresh(store: Store) -> DataFrame:

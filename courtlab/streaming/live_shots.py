@@ -118,7 +118,7 @@ def start_outcome_counts(
     """Keep totals per season and cohort over the shots' current versions.
 
     A micro-batch takes back what its shots counted for before and adds what they count for now.
-    Only those shots are shuffled, and they are published in one commit with the new totals.
+    Only those shots are looked up, and they are published in one commit with the new totals.
     """
 
     def write(deliveries: DataFrame, commit: Commit) -> None:
@@ -126,9 +126,10 @@ def start_outcome_counts(
             arrived = with_cohort(latest, roster).select(*_COUNTED.columns)
             _COUNTED.upsert(store, commit, arrived)
 
-            before = _COUNTED.read(store, keys=latest.select("shot_id"))
-            now = latest_per_key(arrived.unionByName(before), ["shot_id"], FEED_VERSION)
-            _OUTCOMES.add(store, commit, _contributions(now, +1).union(_contributions(before, -1)))
+            with cached(_COUNTED.read(store, keys=latest.select("shot_id"))) as before:
+                now = latest_per_key(arrived.unionByName(before), ["shot_id"], FEED_VERSION)
+                changes = _contributions(now, +1).union(_contributions(before, -1))
+                _OUTCOMES.add(store, commit, changes)
 
     needed = with_labels(feed).select(*_DELIVERY, "season", "player_name", OUTCOME, POINTS)
     return commit_each_batch("outcome_counts", needed, store, write, interval)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtlab.frames import ddl
 from courtlab.functions.shots import is_made
+from courtlab.operators.lookup import lookup
 from courtlab.sources.schemas import SEASON_LINES
 from courtlab.sources.season_files import (
     LOADED_SHOTS,
@@ -13,6 +14,7 @@ from courtlab.sources.season_files import (
     QUARANTINE,
     check_lines,
     file_headers,
+    is_data_line,
     season_of_file,
     write_checked_lines,
 )
@@ -27,6 +29,8 @@ _FILES = KeyedTable(
     key=["file_name"],
     version=["header"],
 )
+# Every line that came ahead of its file's header.
+_EARLY_LINES = KeyedTable("early_lines", SEASON_LINES, ["file_name", "line_no"], ["line_id"])
 
 
 def start_season_files(
@@ -34,27 +38,30 @@ def start_season_files(
 ) -> StreamingQuery:
     """Append sound lines to table ``shots`` and faulty ones to ``quarantine``.
 
-    A line that arrives ahead of its file's header stays in table ``waiting``, and is checked again
-    with each micro-batch until the header is there.
+    A line that arrives ahead of its file's header is set aside, and is checked in the micro-batch
+    that brings the header. A micro-batch looks up only the files that it has lines of.
     """
 
     def write(arrived: DataFrame, commit: Commit) -> None:
-        with cached(file_headers(arrived)) as new_headers:
-            seen = arrived.select("file_name").distinct()
-            _FILES.upsert(store, commit, seen.join(new_headers, "file_name", "left"))
-
-            headers = new_headers.unionByName(_FILES.read(store).where(F.isnotnull("header")))
-            due = arrived.unionByName(_waiting(store).select(*SEASON_LINES))
+        seen = arrived.select("file_name").distinct().join(file_headers(arrived), "file_name", "left")
+        has_header = F.isnotnull("header")
+        with (
+            cached(seen) as files,
+            cached(_FILES.read(store, keys=files.select("file_name")).where(has_header)) as known,
+        ):
+            new = files.where(has_header).join(known, "file_name", "left_anti")
+            headers = new.unionByName(known)
+            early = lookup(arrived, headers.select("file_name"), ["file_name"], "left_anti")
+            _FILES.upsert(store, commit, files)
+            _EARLY_LINES.upsert(store, commit, early.where(is_data_line()))
+
+            due = arrived.unionByName(_EARLY_LINES.read(store, keys=new.select("file_name")))
             checked = check_lines(due, headers)
-            write_checked_lines(commit, checked, waiting=F.col("reason") == NO_HEADER)
+            write_checked_lines(commit, checked.where(~F.col("reason").eqNullSafe(NO_HEADER)))
 
     return commit_each_batch("season_files", lines, store, write, interval)
 
 
-def _waiting(store: Store) -> DataFrame:
-    return store.latest("waiting", ddl(QUARANTINE))
-
-
 def read_loaded_shots(store: Store) -> DataFrame:
     """The typed shots loaded so far, with their file name and line number."""
     return store.appended("shots", ddl(LOADED_SHOTS))
@@ -62,7 +69,9 @@ def read_loaded_shots(store: Store) -> DataFrame:
 
 def read_rejected_lines(store: Store) -> DataFrame:
     """The lines that are not loaded: faulty ones, and those whose header has not come."""
-    return store.appended("quarantine", ddl(QUARANTINE)).unionByName(_waiting(store))
+    headless = _FILES.read(store).where(F.isnull("header")).select("file_name")
+    waiting = _EARLY_LINES.read(store, keys=headless).withColumn("reason", F.lit(NO_HEADER))
+    return store.appended("quarantine", ddl(QUARANTINE)).unionByName(waiting)
 
 
 def read_file_progress(store: Store) -> DataFrame:

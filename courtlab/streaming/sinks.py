@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,10 +17,13 @@ from courtlab.operators.lookup import lookup
 from courtlab.operators.ranking import latest_per_key
 from courtlab.session import default_settings
 from courtlab.sources.filesystem import FileSystem
-from courtlab.sources.store import Commit, Store
+from courtlab.sources.store import STREAM_CHECKPOINTS, Commit, Store
 
 # How many parts of a keyed table are merged at a time. It must not change for a stored table.
 PARTS_PER_MERGE = 16
+# Parquet can skip pages of this many rows of a keyed table, given at most so many ranges of keys.
+ROWS_PER_PAGE = 1000
+_MOST_RANGES = 128
 
 # State that grows with the stream belongs on disk. Spark's default store holds it on the heap.
 _STATE_ON_DISK = {
@@ -55,7 +58,7 @@ def commit_each_batch(
     With an ``interval`` such as ``"1 minute"`` the query runs on; without, it stops once it has
     caught up. Its checkpoint lies inside the store, so the two cannot get out of step.
     """
-    checkpoints = f"{store.path}/_checkpoint"
+    checkpoints = f"{store.path}/{STREAM_CHECKPOINTS}"
     owners = FileSystem(store.spark, store.path).names_in(checkpoints)
     if job not in owners and (owners or not store.is_empty):
         # Its commits would be mistaken for this stream's, and their batches skipped.
@@ -127,6 +130,9 @@ class KeyedTable:
     Each micro-batch writes its rows as one part, and readers take the highest version over the
     parts. Sixteen parts that cover equally many batches are merged into one, like the carry of a
     counter. After a million batches a row has been rewritten four times, and under 80 parts remain.
+
+    Each part is sorted by the first key column, or by its hash if it is no integer. Looking up a
+    batch's keys then reads only the pages that can hold them.
     """
 
     name: str
@@ -135,11 +141,13 @@ class KeyedTable:
     version: Sequence[str]
 
     def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of the distinct ``keys``."""
+        """The current rows, or only those whose first key column is among the distinct ``keys``."""
         parts = _parts_covering(0, store.next_number)
-        rows = store.read(self.name, parts, ddl(self.columns))
+        rows = store.read(self.name, parts, ddl({**self.columns, "place": "bigint"}))
         if keys is not None and parts:
-            rows = lookup(rows, keys, self.key, "left_semi")
+            nearby = rows.where(_covering(keys.select(self._place())))
+            rows = lookup(nearby, keys, self.key[:1], "left_semi")
+        rows = rows.select(*self.columns)
         return latest_per_key(rows, self.key, self.version) if len(parts) > 1 else rows
 
     def upsert(self, store: Store, commit: Commit, rows: DataFrame) -> None:
@@ -149,7 +157,23 @@ class KeyedTable:
         if absorbed:
             versions = store.read(self.name, absorbed, ddl(self.columns)).unionByName(rows)
             rows = latest_per_key(versions, self.key, self.version)
-        commit.write(self.name, rows)
+        ordered = rows.select(*self.columns, self._place()).orderBy("place", *self.key)
+        commit.write(self.name, ordered, **{"parquet.page.row.count.limit": ROWS_PER_PAGE})
+
+    def _place(self) -> Column:
+        first = self.key[0]
+        place = F.col(first) if self.columns[first] in ("int", "bigint") else F.xxhash64(first)
+        return place.cast("long").alias("place")
+
+
+def _covering(places: DataFrame) -> Column:
+    """A filter that passes all these places, as a bounded number of ranges that hug them."""
+    for bits in range(0, 64, 6):
+        blocks = places.groupBy(F.shiftright("place", bits)).agg(F.min("place"), F.max("place"))
+        if len(ranges := blocks.take(_MOST_RANGES + 1)) <= _MOST_RANGES:
+            break
+    tests = [f"place >= {low}L AND place <= {high}L" for _, low, high in ranges]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def _last_part_length(batches: int) -> int:

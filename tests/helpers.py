@@ -59,5 +59,13 @@ def assert_matches_sql(result, data_dir, sql):
     assert_rows(result, (row.values() for row in expected.to_pylist()))
 
 
+def rows_scanned(result):
+    """Compute a result that comes from one file scan, and return how many rows that scan read."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    (scan,) = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()

@@ -5,8 +5,11 @@ from itertools import islice, product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
 
+from courtlab.operators.families import SVM_ITERATIONS, standard_families
 from courtlab.plans import make_model
+from courtlab.plans.shots import OUTCOME, STUDY
 from courtlab.streaming.live_models import stream_make_probabilities
 from tests import brute_force, made_up
 from tests.brute_force import COLUMNS, Design, confusion, precision_recall_f1
@@ -119,6 +122,20 @@ def test_every_family_beats_chance_on_the_same_held_out_shots(spark, data_dir, h
         assert row.accuracy > max(actual.mean(), 1 - actual.mean())
 
 
+def test_svm_on_the_tally_reaches_the_optimum_of_plain_rows(spark, odd_dir):
+    shots = STUDY.shots(spark, odd_dir)
+    tallied = STUDY.tally(shots, OUTCOME)
+    svm = standard_families(tallied.encoding, OUTCOME, reg_param=2.0, seed=0)["linear_svm"]
+    estimator = LinearSVC(labelCol=OUTCOME, regParam=2.0, maxIter=SVM_ITERATIONS)
+    plain = estimator.fit(tallied.encoding.vectorize(shots))
+
+    rows = plain.transform(tallied.encoding.vectorize(svm(tallied.rows, tallied.rows))).collect()
+
+    assert plain.summary().totalIterations < SVM_ITERATIONS
+    expected = [row.rawPrediction[1] for row in rows]
+    assert [row.score for row in rows] == pytest.approx(expected, abs=5e-3)
+
+
 def test_streamed_probabilities(spark, data_dir, design):
     feed = run_sql(data_dir, "SELECT * FROM shot_feed").to_pylist()
     known = {column: {row[column] for row in design.rows} for column in COLUMNS}
@@ -163,5 +180,4 @@ def test_no_shots_give_zero_counts_and_null_rates(spark, empty_dir):
     )
     assert_rows(make_model.classifier_calibration(spark, empty_dir), [])
     assert_rows(make_model.classifier_ranking_quality(spark, empty_dir), [])
-    with pytest.raises(ValueError, match="both values"):
-        make_model.classifier_family_comparison(spark, empty_dir)
+    assert_rows(make_model.classifier_family_comparison(spark, empty_dir), [])

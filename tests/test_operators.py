@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from courtlab.frames import small_table
 from courtlab.operators import comparison, metrics
-from courtlab.operators.encoding import NO_SLOT, Encoding
+from courtlab.operators.encoding import NO_SLOT, Encoding, ListedEncoding
 from courtlab.operators.least_squares import Cells, Penalty, fit_cells
-from courtlab.operators.linear import MAX_WIDTH, fit_linear, fit_pooled_linear
+from courtlab.operators.linear import bootstrap_linear, fit_linear, fit_pooled_linear
 from courtlab.operators.ranking import rows_with_smallest_keys
 from courtlab.operators.tally import each_once, tally
 from courtlab.plans.point_models import top_gaps
@@ -49,12 +49,12 @@ def test_labels_are_indexed_by_count_then_code_point(spark):
 
 
 def test_slot_names_skip_each_baseline():
-    encoding = Encoding({"a": ["p", "q", "r"], "alone": ["x"], "b": ["u", "v", "w"]})
+    encoding = ListedEncoding({"a": ["p", "q", "r"], "alone": ["x"], "b": ["u", "v", "w"]})
     assert encoding.feature_names == ["a_p", "a_q", "b_u", "b_v"]
 
 
 def test_column_of_many_labels_is_indexed_alike(spark):
-    encoding = Encoding({"many": [f"label {i}" for i in range(2000)], "few": ["x", "y"]})
+    encoding = ListedEncoding({"many": [f"label {i}" for i in range(2000)], "few": ["x", "y"]})
     rows = [("label 1500", "y"), ("label 1999", "x"), ("new", None)]
     indexed = encoding.index(small_table(spark, rows, "many string, few string"))
     assert_rows(
@@ -134,18 +134,21 @@ def test_each_group_gets_its_own_model(spark):
     rows = [("up", "a", 3.0), ("up", "b", 1.0), ("down", "a", 0.0), ("down", "b", 4.0)]
     rows += [("flat", "a", 0.1), ("flat", "b", 0.1), ("flat", "b", None), ("flat", "unknown", 9.0)]
     tallied = each_once(small_table(spark, rows, "g string, c string, y double"))
-    models = fit_linear(tallied, Encoding({"c": ["a", "b"]}), "y", ["g"], [Penalty(0)])
+    models = fit_linear(tallied, ListedEncoding({"c": ["a", "b"]}), "y", ["g"], [Penalty(0)])
     assert_rows(
         models.fits.select("g", "n_fitted", "intercept", F.col("weights")[0]),
         [("up", 2, 1.0, 2.0), ("down", 2, 4.0, -4.0), ("flat", 2, 0.1, 0.0)],
     )
 
 
-def test_model_too_wide_for_one_task_is_refused(spark):
-    tallied = each_once(small_table(spark, [("1", 1.0)], "id string, y double"))
-    encoding = Encoding({"id": [str(number) for number in range(MAX_WIDTH + 2)]})
-    with pytest.raises(ValueError, match="too many to solve"):
-        fit_pooled_linear(tallied, encoding, "y", Penalty(0.1))
+def test_candidates_and_replicates_of_one_group_are_fitted_in_several_tasks(spark):
+    rows = small_table(spark, [("a", 3.0, 40), ("b", 1.0, 60)], "c string, y double, n long")
+    pooled = rows.coalesce(1), ListedEncoding({"c": ["a", "b"]}), "y", []
+    candidates = fit_linear(*pooled, [Penalty(step / 10) for step in range(9)])
+    replicates = bootstrap_linear(*pooled, Penalty(0.1), replicates=420, seed=1)
+    for models, n_fits in ((candidates, 9), (replicates, 420)):
+        tasks = rows_of(models.fits.select(F.spark_partition_id()))
+        assert len(tasks) == n_fits and len(set(tasks)) > 1
 
 
 def test_classification_metrics_keep_precision_and_recall_apart(spark):

@@ -1,5 +1,7 @@
 """Jobs that write tables can be stopped and run again without losing or doubling rows."""
 
+import random
+
 import pytest
 
 from courtlab.plans import loading, loading_sql, rosters
@@ -45,6 +47,21 @@ def test_later_delivery_appends_only_its_new_lines(spark, tmp_path):
     assert_rows(load(), [*grown, (2023, 0, 1, 1, 1, 0)])
 
 
+def test_shuffled_lines_and_added_shots_over_three_loads_equal_one_load(spark, odd_dir, tmp_path):
+    tables, output = made_up.odd_tables(), str(tmp_path / "output")
+    shots, lines = tables["shots"], tables["season_lines"]
+    random.Random(1).shuffle(lines)
+    third = len(lines) // 3
+    loads = [(shots[:5], lines[:third]), (shots[:5], lines[third : 2 * third]), (shots, lines)]
+    for stored, delivered in loads:
+        data_dir = made_up.write_tables(tmp_path / "data", shots=stored, season_lines=delivered)
+        result = loading.season_union(spark, data_dir, output)
+    assert_matches_sql(result, odd_dir, loading_sql.SEASON_UNION)
+
+    with pytest.raises(ValueError, match="since changed"):
+        loading.season_union(spark, made_up.write_tables(tmp_path / "data", shots=shots[1:]), output)
+
+
 def test_merging_the_same_feed_into_the_result_changes_nothing(spark, odd_dir, tmp_path):
     merged = run_sql(odd_dir, loading_sql.SHOT_CORRECTIONS_MERGE).to_pylist()
     feed = made_up.odd_tables()["shot_feed"]

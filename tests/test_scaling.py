@@ -49,6 +49,26 @@ def test_table_is_broadcast_only_while_it_measures_small(configure, monkeypatch,
     assert "Broadcast" not in physical_plan(lookup(skewed, table, ["key"]))
 
 
+def test_lines_are_parsed_once_where_the_roster_is_not_broadcast(
+    spark, configure, monkeypatch, odd_dir
+):
+    configure(BROADCAST_THRESHOLD, "-1")
+    parsed, check_lines = spark.sparkContext.accumulator(0), loading.check_lines
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    def counted_lines(lines):
+        checked = check_lines(lines)
+        return checked.mapInArrow(count, checked.schema)
+
+    monkeypatch.setattr(loading, "check_lines", counted_lines)
+    totals = loading.shot_load_and_count(spark, odd_dir).first()
+    assert parsed.value == totals.total + totals.rejected
+
+
 def test_lookup_refuses_joins_that_salting_would_get_wrong(skewed, table):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed, table, ["key"], "full")

@@ -3,6 +3,7 @@
 All names and damaged lines here are made up for the tests.
 """
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from courtlab import workspace
 from courtlab.frames import small_table
 from courtlab.functions.csv import TYPES_BY_WIDTH, csv_fields, narrowest_type, parse_field
-from courtlab.operators.encoding import Encoding
+from courtlab.operators.encoding import ListedEncoding
 from courtlab.operators.models import LinearModel
 from courtlab.sources.raw_files import read_roster_files, read_season_lines
 from courtlab.sources.roster_files import roster_records
@@ -101,10 +102,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, c
     files = {"a.csv": long_file, "b.csv": ["h", "1"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
-    whole = rows_of(read_season_lines(spark, str(tmp_path)))
+    whole = rows_of(read_season_lines(spark, str(tmp_path), workspace.new_folder(spark, "copy")))
 
     configure("spark.sql.files.maxPartitionBytes", "3000")
-    in_blocks = read_season_lines(spark, str(tmp_path))
+    in_blocks = read_season_lines(spark, str(tmp_path), workspace.new_folder(spark, "copy"))
 
     assert rows_of(in_blocks) == whole
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
@@ -116,7 +117,7 @@ def test_season_files_of_the_same_name_are_refused(spark, tmp_path):
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "2020.csv").write_text("GAME_ID\n1\n")
     with pytest.raises(ValueError, match="2 season files are named 2020.csv"):
-        read_season_lines(spark, f"{tmp_path}/*/*.csv")
+        read_season_lines(spark, f"{tmp_path}/*/*.csv", workspace.new_folder(spark, "copy"))
 
 
 def test_store_shows_only_published_commits(spark, tmp_path):
@@ -155,14 +156,15 @@ def test_saved_model_comes_back_exactly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no encoding"):
         load_model(store)
 
-    encoding = Encoding({"zone": ["", 'say "hi"', "🏀"], "action": ["alone"]})
+    encoding = ListedEncoding({"zone": ["", 'say "hi"', "🏀"], "action": ["alone"]})
     model = LinearModel(encoding, -1 / 3, [0.1, 1e-300, 2.5], numeric=("feet",))
     with store.commit() as commit:
         save_model(commit, model)
 
     loaded = load_model(Store(spark, str(tmp_path)))
-    assert loaded == model
-    assert list(loaded.encoding.labels) == ["zone", "action"]
+    assert replace(loaded, encoding=encoding) == model
+    assert list(loaded.encoding.sizes.items()) == [("zone", 3), ("action", 1)]
+    assert rows_of(loaded.encoding.dictionary(spark)) == rows_of(encoding.dictionary(spark))
 
 
 def test_scratch_goes_to_the_folder_that_the_session_names(spark):

@@ -17,7 +17,7 @@ from courtlab.sources.tables import read_table, stream_table
 from courtlab.streaming import live_models, live_shots, season_files, sinks
 from tests import made_up
 from tests.faults import stop_at_commit
-from tests.helpers import assert_matches_sql, assert_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, rows_of, rows_scanned
 from tests.made_up import delivery
 from tests.sql_equivalents import SQL_OF
 
@@ -134,6 +134,21 @@ def test_keyed_table_merges_its_parts_without_losing_a_version(spark, tmp_path,
     assert commits_read_by(table.read(store)) == {8, 11, 12, 13}
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+@pytest.mark.parametrize("history", [30_000, 300_000])
+def test_ten_keys_read_ten_pages_at_any_size(spark, tmp_path, configure, key_type, history):
+    configure("spark.sql.adaptive.enabled", "false")
+    table = sinks.KeyedTable("t", {"key": key_type, "version": "int"}, ["key"], ["version"])
+    store, key = Store(spark, str(tmp_path)), f"{key_type}(id) AS key"
+    with store.commit() as commit:
+        table.upsert(store, commit, spark.range(history).selectExpr(key, "1 AS version"))
+
+    found = table.read(store, keys=spark.range(7, history, history // 10).selectExpr(key))
+
+    assert rows_scanned(found) <= 10 * sinks.ROWS_PER_PAGE
+    assert found.count() == 10
+
+
 @pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"], ids=["broadcast", "salted"])
 def test_late_report_updates_its_hour_and_a_resent_one_does_not(
     spark, tmp_path, configure, broadcast_threshold
