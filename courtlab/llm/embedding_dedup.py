@@ -149,7 +149,8 @@ def _links_in(tile: pa.Table, matrix: np.ndarray, index: Quantiser, threshold: f
     """Compare a tile's visitors with its residents, which are the rows that have a code."""
     names, ids = np.unique(tile["node"].to_numpy(), return_inverse=True)
     list_no, copies = tile["bucket"][0].as_py(), tile["copies"].to_numpy()
-    is_stored, is_stranger = pc.is_valid(tile["code"]).to_numpy(), tile["home"].to_numpy() != list_no
+    is_stored = pc.is_valid(tile["code"]).to_numpy()
+    is_stranger = tile["home"].to_numpy() != list_no
     stored, asking = np.flatnonzero(is_stored), np.flatnonzero(~is_stored)
     codes = buffer_of(tile["code"].combine_chunks())[0].reshape(-1, len(index.codebooks))
     squares, points = np.square(matrix).sum(axis=1), index.project(_units(matrix))

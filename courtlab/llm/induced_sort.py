@@ -153,7 +153,7 @@ class _Level:
             named.release()
 
     def _named_substrings(self) -> Iterator[np.ndarray]:
-        """Rows of (a seed's chain, the last rank of substrings equal to its own), greatest first."""
+        """Rows of (a seed's chain, the last rank of its substring's kind), greatest first."""
         seeds, neighbours = self._queue(), _Neighbours(self._text, self._scratch.page_size)
         for first in range(0, self._n_seeds, self._size):
             chain = np.arange(first, min(first + self._size, self._n_seeds))
@@ -230,7 +230,10 @@ class _Level:
         queue.push(keys[leaving], page.position[leaving] - 1, page.chain[leaving], shared[leaving])
 
     def _induce_within(self, page: _Page, keys: np.ndarray, keys_left_of: Callable) -> np.ndarray:
-        """Fill the places, and their ``keys``, that the page induces itself. Return who went where."""
+        """Fill the places, and their ``keys``, that the page induces itself.
+
+        Returns the place of each suffix's child, or -1 if it has none on this page.
+        """
         end = page.first + page.size
         stays = (keys >= 0) & (keys < end)
         # The chains that go on within the page are read ahead, so the loop needs no text.

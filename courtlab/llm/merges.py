@@ -87,7 +87,8 @@ class Merges:
             following[left], preceding[after] = after, left
             changed = np.concatenate((preceding[left[is_inner[left]]], left[is_inner[after]]))
             entries = self._pairs.get_indexer(_pair(symbols[changed], symbols[following[changed]]))
-            agenda[changed], offered[changed] = self._urgency[entries] | changed, self._piece[entries]
+            agenda[changed] = self._urgency[entries] | changed
+            offered[changed] = self._piece[entries]
 
     def _merge_one(self, symbols: list[int], keys: list[int], cutoff: int) -> list[int]:
         """Work off the agenda of one long unit."""

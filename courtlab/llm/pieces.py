@@ -81,8 +81,8 @@ class Vocabulary:
         known = pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings)))
         data, offsets = buffer_of(self._spellings.take(known))
         lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-        texts = np.split(data, offsets[np.cumsum(lengths[:-1])])
-        return [text.tobytes().decode(errors="replace").removeprefix(self._prefix) for text in texts]
+        texts = (part.tobytes() for part in np.split(data, offsets[np.cumsum(lengths[:-1])]))
+        return [text.decode(errors="replace").removeprefix(self._prefix) for text in texts]
 
 
 def encode_pieces(

@@ -101,7 +101,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules | None = None) -> D
     )
     judged = measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & survives})
     added = judged.columns[1:]
-    return judged.select(*(judged.doc[name].alias(name) for name in docs.drop(*added).columns), *added)
+    others = [F.col("doc")[name].alias(name) for name in docs.drop(*added).columns]
+    return judged.select(*others, *added)
 
 
 def _judged(line: Column, rules: QualityRules) -> Column:

@@ -23,7 +23,7 @@ class Quantiser:
     def fit(
         cls, sample: np.ndarray, n_lists: int, n_subspaces: int, threshold: float, recall: float
     ) -> "Quantiser":
-        """Train on unit vectors, with enough probes to find ``recall`` of pairs at ``threshold``."""
+        """Train on unit vectors, with the probes to find ``recall`` of pairs at ``threshold``."""
         random = np.random.default_rng(0)
         # Centres lean towards the vectors they were fitted to, so probes are measured on others.
         fitted, fresh = sample[len(sample) // 3 :], sample[: len(sample) // 3 + 1]

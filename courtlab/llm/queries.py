@@ -101,7 +101,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(secrets, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spans, ",")
 
     return scan_secrets(_texts(spark, data_dir)).select(
@@ -147,4 +147,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
     n_passages = F.size("passages").cast("long").alias("n_passages")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", n_passages)
+    held_out = is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", n_passages)

@@ -89,7 +89,8 @@ def scan_secrets(
             spans.sort(key=lambda span: span[1])
         rows = zip(texts, secrets, column.is_valid().to_pylist(), strict=True)
         return secrets, [
-            _redact(text, spans, placeholder) if is_valid else None for text, spans, is_valid in rows
+            _redact(text, spans, placeholder) if is_valid else None
+            for text, spans, is_valid in rows
         ]
 
     return add_columns(docs, ["text"], _ADDED, scan)

@@ -65,7 +65,9 @@ def simhash_components(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Keep one row of each component of ``simhash_components``, with all its columns.
 
     It is the one with the smallest ``doc_id``, null last; a hash of the text breaks ties. Of rows
@@ -155,7 +157,8 @@ def _syndrome(bits: Column) -> Column:
         sum(1 << place for place in range(_CODE_BITS) if (place + 1) >> check & 1)
         for check in range(_CHECK_BITS)
     ]
-    return sum(F.bit_count(bits.bitwiseAND(mask)) % 2 * 2**check for check, mask in enumerate(masks))
+    parities = (F.bit_count(bits.bitwiseAND(mask)) % 2 for mask in masks)
+    return sum(parity * 2**check for check, parity in enumerate(parities))
 
 
 def _flips_by_syndrome(radius: int) -> Column:

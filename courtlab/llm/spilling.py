@@ -54,7 +54,8 @@ class Scratch:
             return self._held[ticket][start:stop]
         row = self._layouts[ticket]
         with self._files.open_input_file(f"{self._folder}/{ticket}") as file:
-            return np.frombuffer(file.read_at((stop - start) * row.itemsize, start * row.itemsize), row)
+            data = file.read_at((stop - start) * row.itemsize, start * row.itemsize)
+        return np.frombuffer(data, row)
 
     def release(self, ticket: int) -> None:
         """Forget a block."""

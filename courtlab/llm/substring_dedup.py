@@ -98,7 +98,7 @@ def remove_repeats(
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("removed"))
     )
     added = "n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
-    marked = _with_texts(texts, spans, "left").select("doc_id", F.col("data").alias("kept"), "removed")
+    marked = _with_texts(texts, spans, "left").selectExpr("doc_id", "data AS kept", "removed")
     return add_columns(marked, ["kept", "removed"], added, _without_spans)
 
 
@@ -118,7 +118,8 @@ def _stretches(texts: DataFrame, width: int) -> DataFrame:
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "data")):
             row, *fields = marked_runs(*buffer_of(part["data"]), width, _STRETCH_WINDOWS)
-            yield pa.record_batch([*(part[name].take(row) for name in _ROW), *fields], schema=schema)
+            keys = [part[name].take(row) for name in _ROW]
+            yield pa.record_batch(keys + fields, schema=schema)
 
     schema = arrow_schema(_RUNS)
     long = texts.where(F.length("data") >= width).select(*_row_key(), "data").toDF(*_ROW, "data")
@@ -161,7 +162,9 @@ def _rows(batches: Iterator[pa.RecordBatch], sized_by: str) -> Iterator[dict]:
     return chain.from_iterable(parts)
 
 
-def _cut(width: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    width: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The bytes of each planned stretch."""
     for part in (part for batch in batches for part in slices(batch, "data")):
         cut = []
@@ -193,7 +196,8 @@ class _Shard:
         """Pages of windows in text order: position, stretch, is repeated, is first of its kind."""
         size = self.scratch.page_size
         later, earlier = SpilledQueue(self.scratch, size), SpilledQueue(self.scratch, size)
-        for position, before, shared in sorted_suffixes(self.scratch, self.text, _SEPARATOR + 1, width):
+        suffixes = sorted_suffixes(self.scratch, self.text, _SEPARATOR + 1, width)
+        for position, before, shared in suffixes:
             later.push(position[shared >= width])
             earlier.push(before[shared >= width])
         is_copied = np.array([len(alike) > 1 for alike in self.holders])
@@ -267,7 +271,9 @@ class _Search:
             for *row_key, origin in shard.holders[number]
         ]
 
-    def _fingerprints(self, shard: _Shard, position: np.ndarray, stretch: np.ndarray) -> list[tuple]:
+    def _fingerprints(
+        self, shard: _Shard, position: np.ndarray, stretch: np.ndarray
+    ) -> list[tuple]:
         """Each window's fingerprint and one place where it occurs, packed by bucket."""
         covered = np.arange(position[0], position[-1] + self.width)
         data = shard.text.take(covered).astype(np.uint8).tobytes()

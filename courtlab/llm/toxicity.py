@@ -53,8 +53,8 @@ class Lexicon:
         totals, rises = np.cumsum(scores), np.flatnonzero(scores > 0)
         per_text = np.split(rises, np.searchsorted(rises, offsets[1:-1]))
         for (start, stop), at in zip(pairwise(offsets.tolist()), per_text, strict=True):
-            fields = (at - start, at - start + 1, totals[at] - scores[at], totals[at])
-            yield stop - start, maximal_segments(map(Segment, *(field.tolist() for field in fields)))
+            fields = np.array([at - start, at - start + 1, totals[at] - scores[at], totals[at]])
+            yield stop - start, maximal_segments(map(Segment, *fields.tolist()))
 
 
 @dataclass(frozen=True)
@@ -109,11 +109,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
         chance, all_passages, scores = shared.value.chance, [], []
         for row, (n_words, segments) in enumerate(shared.value.lexicon.segments(texts)):
             p_values = [chance.p_value([_log_odds(segment)], n_words) for segment in segments]
-            found = [pair for pair in zip(segments, p_values, strict=True) if pair[1] <= significance]
+            judged = zip(segments, p_values, strict=True)
+            found = [(part, p_value) for part, p_value in judged if p_value <= significance]
             passages = []
             if found:
                 p_values.append(chance.p_value([_log_odds(part) for part, _ in found], n_words))
-                spans = [word.span() for word in re.finditer(WORD, *strings_of(texts.slice(row, 1)))]
+                (text,) = strings_of(texts.slice(row, 1))
+                spans = [word.span() for word in re.finditer(WORD, text)]
                 passages = [
                     (spans[part.start][0], spans[part.stop - 1][1], _log_odds(part), p_value)
                     for part, p_value in found
@@ -184,7 +186,7 @@ def _fit_lexicon(examples: DataFrame, max_tokens: int, prior: float) -> Lexicon:
     evidence = toxic * F.log(toxic / n / least) + F.zeroifnull(
         harmless * F.log(harmless / n / (1 - least))
     )
-    stems = [F.when(F.length("word") >= size, F.left("word", F.lit(size))) for size in _STEM_LENGTHS]
+    stems = [F.when(F.length("word") >= cut, F.left("word", F.lit(cut))) for cut in _STEM_LENGTHS]
     terms = F.array_compact(F.array(F.concat("word", F.lit(_WORD_END)), *stems))
     chosen = (
         words.select(F.explode(terms).alias("token"), "toxic", "n")
@@ -213,7 +215,7 @@ def _calibrate(harmless: DataFrame, lexicon: Lexicon) -> ExtremeValues:
     def peaks(texts: pa.Array) -> list:
         rows = []
         for n_words, segments in lexicon.segments(texts):
-            over = [score - _PEAK_FLOOR for score in map(_log_odds, segments) if score > _PEAK_FLOOR]
+            over = [peak - _PEAK_FLOOR for peak in map(_log_odds, segments) if peak > _PEAK_FLOOR]
             rows.append((n_words, len(over), math.ceil(sum(over) / _SCORE_UNIT)))
         return list(zip(*rows, strict=True))
 

@@ -110,7 +110,8 @@ class Segment:
         wanted_codes = {trigram: int.from_bytes(trigram, "little") for trigram in wanted}
         opens_wanted = np.zeros(2**16, bool)
         opens_wanted[[code & 0xFFFF for code in wanted_codes.values()]] = True
-        pairs, fours = (np.ndarray(len(data), kind, data + bytes(4), 0, 1) for kind in ("<u2", "<u4"))
+        padded = data + bytes(4)
+        pairs, fours = (np.ndarray(len(data), kind, padded, strides=1) for kind in ("<u2", "<u4"))
         places = np.flatnonzero(opens_wanted[pairs])
         places = places[np.isin(fours[places] & 0xFFFFFF, list(wanted_codes.values()))]
         codes = fours[places].astype(np.int64) & 0xFFFFFF

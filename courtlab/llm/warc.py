@@ -181,8 +181,8 @@ def _records(rows: Iterable[dict], date: str) -> Iterator[bytes]:
             if row["payload"] is None:
                 original = page
                 continue
-            is_original = page == original and not repeat
-            yield format_record(page, repeat, row["payload"], date, None if is_original else original)
+            revisited = original if repeat or page != original else None
+            yield format_record(page, repeat, row["payload"], date, revisited)
             repeat += 1
 
 

@@ -33,7 +33,9 @@ class Record(NamedTuple):
     payload: bytes | None
 
 
-def format_record(page: Page, repeat: int, payload: bytes, date: str, original: Page | None) -> bytes:
+def format_record(
+    page: Page, repeat: int, payload: bytes, date: str, original: Page | None
+) -> bytes:
     """A response, or a revisit of ``original``. ``repeat`` counts earlier rows just like it."""
     digest = _sha256(payload)
     block = (

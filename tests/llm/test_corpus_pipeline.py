@@ -33,7 +33,8 @@ REPORTS = {
 def write_corpus(spark, folder, **rows):
     for name, schema in TABLES.items():
         table = small_table(spark, rows.get(name, []), schema).coalesce(1)
-        table.selectExpr("*", "1 AS predicted", "1 AS copies").write.parquet(f"{folder}/{name}.parquet")
+        clashing = table.selectExpr("*", "1 AS predicted", "1 AS copies")
+        clashing.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -49,7 +50,8 @@ def test_no_rows_give_no_rows(spark, empty_corpus, job):
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_report_has_a_row_per_input_row(spark, sample_dir, report):
-    result, table = report(spark, sample_dir), queries.corpus_table(spark, sample_dir, REPORTS[report])
+    result = report(spark, sample_dir)
+    table = queries.corpus_table(spark, sample_dir, REPORTS[report])
     assert Counter(row[:1] for row in result.collect()) == Counter(table.select(table[0]).collect())
 
 

@@ -50,8 +50,9 @@ def test_crowded_list_and_odd_vectors(spark):
         return len(units[one]) == len(units[other]) and units[one] @ units[other] >= 0.9
 
     ids = [vec_id for vec_id, _ in usable]
+    rows = range(len(ids))
     expected = [
-        (ids[row], sum(is_linked(row, other) for other in range(len(ids))) - 1, root, ids[row] == root)
+        (ids[row], sum(is_linked(row, other) for other in rows) - 1, root, ids[row] == root)
         for row, root in enumerate(smallest_reachable(ids, is_linked))
     ]
     expected += [(vec_id, 0, vec_id, True) for vec_id, _ in enumerate(unusable, 400)]

@@ -59,7 +59,8 @@ def test_equal_windows_get_equal_marks_and_every_window_gets_one():
     for text, first, stop, mark, _ in zip(*runs, strict=True):
         assert first == covered[text] and stop - first <= 100
         covered[text] = stop
-        assert {marks.setdefault(texts[text][at : at + 40], mark) for at in range(first, stop)} == {mark}
+        for at in range(first, stop):
+            assert marks.setdefault(texts[text][at : at + 40], mark) == mark
     assert [covered[n] for n in range(4)] == [max(len(text) - 39, 0) for text in texts]
 
 
@@ -76,7 +77,7 @@ def plain_removal(rows, width):
         yield doc_id, len(data), tuple((run[0], run[-1] + 1) for run in runs), kept
 
 
-@pytest.mark.parametrize(("width", "shard_bytes"), [(400, 2**22), (60, 4000)], ids=["whole", "split"])
+@pytest.mark.parametrize(("width", "shard_bytes"), [(400, 2**22), (60, 4000)])
 def test_removal_equals_counting_all_windows(spark, width, shard_bytes):
     passage, own = prose(1, 120), prose(2, 90)
     plain = prose(3, 400).encode("ascii", "ignore").decode()

@@ -25,7 +25,7 @@ def plain_segments(totals, start, stop):
 @given(st.lists(st.integers(-5, 4), max_size=30))
 def test_scan_finds_all_maximal_segments(scores):
     totals = [0, *accumulate(scores)]
-    rises = [Segment(at, at + 1, *totals[at : at + 2]) for at, gain in enumerate(scores) if gain > 0]
+    rises = [Segment(n, n + 1, *totals[n : n + 2]) for n, gain in enumerate(scores) if gain > 0]
     found = [segment[:2] for segment in maximal_segments(rises)]
     assert found == plain_segments(totals, 0, len(scores))
 

@@ -18,7 +18,8 @@ from tests.llm.corpus import prose
 # Made-up pages. One has a URL and a body that pose as parts of a record.
 PAGES = [(n, f"https://example.org/{n * 7 % 90}", prose(n % 50, 40)) for n in range(90)]
 PAGES += [(100 + n, None, html) for n, html in enumerate([None, "", *["x" * 99, "é" * 50] * 2])]
-PAGES += [(200, "http://a b/é\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n"), (201, "", prose(0, 200_000))]
+PAGES += [(200, "http://a b/é\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n")]
+PAGES += [(201, "", prose(0, 200_000))]
 PAGES += [PAGES[3]] * 60 + [(None, "https://example.org/", PAGES[4][2])]
 
 
