@@ -56,7 +56,7 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     model.add_argument("--l1-share", type=float, default=STUDY.penalty.elastic_net)
     model.add_argument("--seed", type=int, default=STUDY.seed)
     model.add_argument("--train-percent", type=int, default=STUDY.train_percent)
-    model.add_argument("--split", choices=("id", "row"), default="id", help="what a draw is made for")
+    model.add_argument("--split", choices=("id", "row"), default="id", help="what is drawn")
     return parser
 
 

@@ -45,7 +45,8 @@ def standard_families(
         )
 
     def svm(train: DataFrame, test: DataFrame) -> DataFrame:
-        penalty = tally_penalty(reg_param, *train.agg(count_where(), F.sum(F.pow(COUNT, 2))).first())
+        n, squared_counts = train.agg(count_where(), F.sum(F.pow(COUNT, 2))).first()
+        penalty = tally_penalty(reg_param, n, squared_counts)
         estimator = LinearSVC(regParam=penalty, maxIter=svm_iterations, **columns)
         return mllib(estimator, "rawPrediction", train, test)
 

@@ -123,7 +123,8 @@ def append_season_files(store: Store, stored: DataFrame, lines: DataFrame) -> Da
     unread = lookup(placed, loaded, ["file_name", "word"]).where(
         F.zeroifnull("bits").bitwiseAND(bit) == 0
     )
-    from_lines = accepted_lines(check_lines(unread, headers)).withColumnRenamed("line_id", "shot_id")
+    checked = check_lines(unread, headers)
+    from_lines = accepted_lines(checked).withColumnRenamed("line_id", "shot_id")
 
     delivered = placed.groupBy("file_name", "word").agg(F.bit_or(bit).alias("bits"))
     loaded_now = (

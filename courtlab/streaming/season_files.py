@@ -43,10 +43,10 @@ def start_season_files(
     """
 
     def write(arrived: DataFrame, commit: Commit) -> None:
-        seen = arrived.select("file_name").distinct().join(file_headers(arrived), "file_name", "left")
+        seen = arrived.select("file_name").distinct()
         has_header = F.isnotnull("header")
         with (
-            cached(seen) as files,
+            cached(seen.join(file_headers(arrived), "file_name", "left")) as files,
             cached(_FILES.read(store, keys=files.select("file_name")).where(has_header)) as known,
         ):
             new = files.where(has_header).join(known, "file_name", "left_anti")

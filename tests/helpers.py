@@ -63,7 +63,8 @@ def rows_scanned(result):
     """Compute a result that comes from one file scan, and return how many rows that scan read."""
     result.collect()
     leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
-    (scan,) = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    sources = map(leaves.apply, range(leaves.size()))
+    (scan,) = (source for source in sources if "parquet" in source.nodeName())
     return scan.metrics().apply("numOutputRows").value()
 
 

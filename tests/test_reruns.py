@@ -58,8 +58,9 @@ def test_shuffled_lines_and_added_shots_over_three_loads_equal_one_load(spark, o
         result = loading.season_union(spark, data_dir, output)
     assert_matches_sql(result, odd_dir, loading_sql.SEASON_UNION)
 
+    made_up.write_tables(data_dir, shots=shots[1:])
     with pytest.raises(ValueError, match="since changed"):
-        loading.season_union(spark, made_up.write_tables(tmp_path / "data", shots=shots[1:]), output)
+        loading.season_union(spark, data_dir, output)
 
 
 def test_merging_the_same_feed_into_the_result_changes_nothing(spark, odd_dir, tmp_path):
