@@ -55,7 +55,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``piece_ids`` under merge-dropout; null for a null text."""
+    """Replace each text by its ``piece_ids`` under merge-dropout; null for a null text.
+
+    The pieces are decoded again, and ``round_trip`` tells whether that gave the text.
+    """
     encoded = encode_pieces(docs.select(DOCUMENT), Vocabulary())
     n_pieces = F.zeroifnull(F.array_size("piece_ids")).cast("long")
     return encoded.drop("text").withColumn("n_pieces", n_pieces)

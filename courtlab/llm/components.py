@@ -1,8 +1,11 @@
 """Connected components of a graph that stays spread over the cluster."""
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +40,9 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _stars(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node of its component as ``root``, but for that one.
 
-    Large-star and small-star steps alternate (Kiveris et al., 2014). They never add to the number
-    of edges, and even a chain needs only logarithmically many of them.
+    Two steps alternate, after Kiveris et al. (2014): their large-star step, and in place of their
+    small-star step a union-find within each task, which does at least as much. Neither adds to the
+    number of edges, and even a chain needs only logarithmically many of them.
     """
     spark = links.sparkSession
     edges = links.where(F.col("node") != F.col("other")).select(
@@ -46,31 +50,34 @@ def _stars(links: DataFrame) -> DataFrame:
     )
     with scratch_folder(spark, "components") as folder:
         for step in count():
-            edges.distinct().write.parquet(f"{folder}/{step}")
+            # Grouped by their larger end, the edges of a huge component spread over all tasks.
+            contracted = edges.repartition("node").mapInArrow(_contract, edges.schema)
+            contracted.write.parquet(f"{folder}/{step}")
             edges = spark.read.schema(edges.schema).parquet(f"{folder}/{step}")
             if _are_stars(edges):
                 return materialize(edges)
-            edges = _small_star(_large_star(edges))
+            edges = _large_star(edges)
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hang each node on the smallest one that it reaches by this task's edges."""
+    if not (held := list(batches)):
+        return
+    ends = pa.concat_arrays([batch[side] for side in ("node", "root") for batch in held])
+    names = ends.unique().sort()
+    roots = np.arange(len(names))
+    unite(roots, *pc.index_in(ends, names).to_numpy().reshape(2, -1))
+    hanging = np.flatnonzero(roots != np.arange(len(names)))
+    yield pa.record_batch({"node": names.take(hanging), "root": names.take(roots[hanging])})
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its smallest one."""
-    above = _lowest(edges).withColumnRenamed("node", "root")
+    above = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
     joined = salted_join(edges, above, ["root"])
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node and its smaller neighbours on the smallest of them."""
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest(edges), "node")
-    return joined.select(moved.alias("node"), F.col("lowest").alias("root"))
-
-
 def _are_stars(edges: DataFrame) -> bool:
     """True if every node that hangs on another has no further edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("hangs", "end"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from xxhash import xxh64_intdigest
 
-from courtlab.llm.batches import add_columns, broadcast_model, buffer_of, strings_of
+from courtlab.llm.batches import add_columns, broadcast_model, buffer_of, bytes_of, strings_of
 from courtlab.llm.merges import MERGED_AWAY, UNKNOWN, Merges
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -97,10 +97,11 @@ def encode_pieces(
     What is skipped depends only on ``seed``, the ``key`` column and the text, so a retried task
     gives the same pieces, and another seed gives others for the next epoch. Without dropout they
     are SentencePiece's own, except that a literal U+2581 is spelled in bytes to survive decoding.
+    ``round_trip`` tells whether the pieces were found to decode to the text.
 
     A null text has null ids, an empty one has none, and a long one is encoded in full. A null key
     is a key like any other, and repeated rows get equal pieces. No rows give no rows. Other columns
-    are kept, but for a ``piece_ids``.
+    are kept, unless named like one of the two that are added.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1")
@@ -109,9 +110,14 @@ def encode_pieces(
     def encode(texts: pa.Array, keys: pa.Array) -> list:
         hashes = [xxh64_intdigest(repr((seed, value)).encode()) for value in keys.to_pylist()]
         ids = shared.value.encode(strings_of(texts), hashes, dropout)
-        return [pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())]
-
-    return add_columns(docs, ["text", key], "piece_ids array<int>", encode, _SLICE_BYTES)
+        pairs = zip(shared.value.decode(ids), bytes_of(texts), strict=True)
+        return [
+            pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null()),
+            [decoded.encode() == original for decoded, original in pairs],
+        ]
+
+    added = "piece_ids array<int>, round_trip boolean"
+    return add_columns(docs, ["text", key], added, encode, _SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtlab.llm.embedding_dedup import embedding_components
 from courtlab.llm.mixing import cycling_weights, plan_mix
-from courtlab.llm.pieces import Vocabulary, decode_pieces, encode_pieces
+from courtlab.llm.pieces import Vocabulary, encode_pieces
 from courtlab.llm.quality import apply_quality_rules
 from courtlab.llm.secret_scan import GENERIC_RULES, scan_secrets
 from courtlab.llm.sharding import assign_shards
@@ -114,13 +114,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pieces under merge-dropout, and whether they decode to its text."""
-    vocabulary = Vocabulary()
-    return decode_pieces(encode_pieces(_texts(spark, data_dir), vocabulary), vocabulary).select(
-        "doc_id",
-        F.zeroifnull(F.array_size("piece_ids")).cast("long").alias("n_pieces"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-        "piece_ids",
-    )
+    encoded = encode_pieces(_texts(spark, data_dir), Vocabulary())
+    n_pieces = F.zeroifnull(F.array_size("piece_ids")).cast("long").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "round_trip", "piece_ids")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -97,8 +97,10 @@ def anchor_links(nodes: DataFrame, max_distance: int, tile_shape: tuple[int, int
             (F.count("*") * _CENSUS_ODDS).alias("n_visitors"),
         )
     )
+    # The fingerprints are about to multiply, so their present size must not set the task count.
+    spread = nodes.repartition(2 * nodes.sparkSession.sparkContext.defaultParallelism, "node")
     residents, visitors = tiled(
-        _replicated(nodes, at_home), _replicated(nodes, thresholds), sizes, tile_shape
+        _replicated(nodes, at_home), _replicated(spread, thresholds), sizes, tile_shape
     )
     hosts = residents.groupBy(TILE).agg(F.collect_list("node").alias("residents"))
     meetings = (

@@ -57,7 +57,8 @@ def test_pieces_vary_by_key_and_seed_but_not_by_partitioning(spark, vocabulary):
     def pieces(table, seed):
         result = decode_pieces(encode_pieces(table, vocabulary, seed=seed), vocabulary).collect()
         assert len(result) == len(rows) + len(ODD_TEXTS)
-        assert all(row.decoded == row.text and row.other == "other" for row in result)
+        assert all(row.decoded == row.text and row.round_trip for row in result)
+        assert {row.other for row in result} == {"other"}
         return {row.doc_id: row.piece_ids for row in result}
 
     first = pieces(docs, 1)

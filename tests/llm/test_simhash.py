@@ -64,7 +64,8 @@ def test_anchors_lose_no_link_and_invent_none(spark, max_distance, tile_shape):
     assert found == exact
 
 
-def test_components_follow_a_long_chain_and_a_large_star(spark):
+def test_components_follow_a_long_chain_and_a_large_star(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chain = random.Random(2).sample(range(40), 40)
     links = [*zip(chain, chain[1:], strict=False), *((299, leaf) for leaf in range(100, 300))]
     nodes = [(node, -node) for node in (*chain, 50, *range(100, 300))]
