@@ -28,13 +28,14 @@ def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Replace ``first_id`` of ``nodes`` by ``component_id``, the smallest one it can reach.
 
-    ``nodes`` has one row per ``node``, and ``links`` joins a ``node`` to an ``other``.
+    ``nodes`` has one row per ``node``, and ``links`` joins a ``node`` to an ``other``. The added
+    ``root`` is the component's smallest node, which tells components apart even where ids repeat.
     """
     rooted = materialize(
         nodes.join(_stars(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return salted_join(rooted, smallest, ["root"]).drop("root", "first_id")
+    return salted_join(rooted, smallest, ["root"]).drop("first_id")
 
 
 def _stars(links: DataFrame) -> DataFrame:

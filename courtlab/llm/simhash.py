@@ -44,7 +44,8 @@ def simhash_components(
     """For each row (``doc_id``, ``text``), its 64-bit ``fingerprint`` and ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a
-    component is named by its smallest ``doc_id``. ``text_hash`` tells apart rows that share an id.
+    component is named by its smallest ``doc_id``. Where ids are null or repeat, ``text_hash`` tells
+    the rows apart, and ``root``, the smallest fingerprint, the components.
 
     A text with fewer words than a shingle is one shingle. A null text or one without words has
     fingerprint 0 and links like any other. Repeated rows each get a row. A null id names a
@@ -61,7 +62,7 @@ def simhash_components(
     nodes = materialize(marked.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     labelled = label_components(nodes, anchor_links(nodes, max_distance, tile_shape))
     return salted_join(marked, labelled, ["node"]).select(
-        "doc_id", "text_hash", F.col("node").alias("fingerprint"), "component_id"
+        "doc_id", "text_hash", F.col("node").alias("fingerprint"), "component_id", "root"
     )
 
 
@@ -75,7 +76,7 @@ def drop_near_duplicates(
     """
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     components = simhash_components(docs, shingle_words, max_distance)
-    keepers = materialize(components.groupBy("component_id").agg(F.min(identity).alias("identity")))
+    keepers = materialize(components.groupBy("root").agg(F.min(identity).alias("identity")))
     rows = (
         docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))
         .select("doc", identity.alias("identity"))

@@ -61,7 +61,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     # The password is made up.
     odd = {300: prose(300, 30_000), 301: "password = not-a-real-password", 302: None, None: "no id"}
     copies = {400: clean[0], 401: clean[1].replace(" ", "  "), 402: odd[300] + " more", 403: ""}
-    texts = [*(clean | toxic | odd | copies).items(), (2, clean[2])]
+    texts = [*(clean | toxic | odd | copies).items(), (2, clean[2]), (3, "another text, same id")]
     documents = [(n, text, None, None if n is None else "web", None) for n, text in texts]
     labels = [(n, int(n in toxic)) for n in clean | toxic]
     data_dir = write_corpus(spark, tmp_path, documents=documents, labels=labels)
@@ -69,5 +69,5 @@ def test_every_stage_takes_effect(spark, tmp_path):
     result = decode_pieces(corpus_pipeline.run(spark, data_dir), Vocabulary())
 
     expected = Counter((clean | odd | {301: "password = [REDACTED]"}).items())
-    expected[None, "no id"] = 3
+    expected[None, "no id"], expected[3, "another text, same id"] = 3, 1
     assert Counter(result.select("doc_id", "decoded").collect()) == expected

@@ -41,7 +41,7 @@ def test_documents_get_their_fingerprints_and_components(spark):
     result = simhash_components(texts_table(spark, rows, "node", "fingerprint", "text_hash"))
 
     assert len(set(roots)) < len(set(prints))
-    assert_rows(result.drop("text_hash"), zip(ids, prints, roots, strict=True))
+    assert_rows(result.drop("text_hash", "root"), zip(ids, prints, roots, strict=True))
 
 
 @pytest.mark.parametrize(("max_distance", "tile_shape"), [(4, (64, 50)), (3, (2048, 16384))])
@@ -74,4 +74,4 @@ def test_components_follow_a_long_chain_and_a_large_star(spark, configure):
         small_table(spark, links, "node long, other long"),
     )
     expected = [(node, -39) for node in chain] + [(node, -299) for node in range(100, 300)]
-    assert_rows(labelled, [*expected, (50, -50)])
+    assert_rows(labelled.drop("root"), [*expected, (50, -50)])
