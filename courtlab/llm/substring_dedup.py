@@ -44,6 +44,7 @@ _WINDOW = np.dtype(
 _SEPARATOR = 256
 _STRETCH_WINDOWS = 2**13
 _WHOLE_FAMILY = -1
+_ALREADY_REMOVED = -1
 _PIECES_PER_SHARD = 4
 _SHARDS_PER_TASK = 4
 _WINDOWS_PER_BUCKET = 2**18
@@ -232,7 +233,8 @@ class _Search:
                 for position, stretch, is_repeated, is_first in shard.windows(self.width):
                     found = self._spans(shard, position[is_repeated], stretch[is_repeated])
                     if is_piece and is_first.any():
-                        found += self._fingerprints(shard, position[is_first], stretch[is_first])
+                        distinct = position[is_first], stretch[is_first], is_repeated[is_first]
+                        found += self._fingerprints(shard, *distinct)
                     yield batch_of(found, self.schema)
 
     def match_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,6 +247,7 @@ class _Search:
         order = np.lexsort((windows["low"], windows["high"]))
         same = (np.diff(windows["high"][order]) == 0) & (np.diff(windows["low"][order]) == 0)
         repeated = windows[np.union1d(order[1:][same], order[:-1][same])]
+        repeated = repeated[repeated["start"] != _ALREADY_REMOVED]
         spans = [repeated[name] for name in (*_ROW, "start")] + [repeated["start"] + self.width]
         unused = [pa.nulls(len(repeated), kind) for kind in self.schema.types[len(spans) :]]
         yield pa.record_batch([*map(np.ascontiguousarray, spans), *unused], schema=self.schema)
@@ -272,7 +275,7 @@ class _Search:
         ]
 
     def _fingerprints(
-        self, shard: _Shard, position: np.ndarray, stretch: np.ndarray
+        self, shard: _Shard, position: np.ndarray, stretch: np.ndarray, is_repeated: np.ndarray
     ) -> list[tuple]:
         """Each window's fingerprint and one place where it occurs, packed by bucket."""
         covered = np.arange(position[0], position[-1] + self.width)
@@ -285,6 +288,7 @@ class _Search:
         windows["high"], windows["low"] = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
         windows["id_hash"], windows["text_hash"], origins = holders[stretch - stretch[0]].T
         windows["start"] = origins + position - shard.offsets[stretch]
+        windows["start"][is_repeated] = _ALREADY_REMOVED
         windows = windows[np.argsort(windows["low"] % self.n_buckets, kind="stable")]
         buckets, firsts = np.unique(windows["low"] % self.n_buckets, return_index=True)
         packs = zip(buckets.tolist(), np.split(windows, firsts[1:]), strict=True)
