@@ -162,6 +162,15 @@ class TableEncoding(Encoding):
         sizes = dict(counts.groupBy("column_name").count().collect())
         return cls(table, {column: sizes.get(column, 0) for column in columns})
 
+    def listed_if_few(self) -> Encoding:
+        """The same encoding in the form that needs no joins, if it is small enough for that."""
+        if sum(self.sizes.values()) > _MAX_LISTED_LABELS:
+            return self
+        labels: dict[str, list[str]] = {column: [] for column in self.sizes}
+        for entry in sorted(self.table.collect(), key=lambda entry: entry.label_index):
+            labels[entry.column_name].append(entry.label)
+        return ListedEncoding(labels)
+
     def dictionary(self, spark: SparkSession) -> DataFrame:
         return self.table.select("column_name", "label", "label_index")
 

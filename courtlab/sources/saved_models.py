@@ -37,7 +37,7 @@ def save_model(commit: Commit, model: LinearModel) -> None:
 
 def load_model(store: Store) -> LinearModel:
     """The single model that was saved last."""
-    encoding = load_encoding(store, "model_encoding")
+    encoding = load_encoding(store, "model_encoding").listed_if_few()
     intercept, weights, numeric = store.latest("model", _MODEL_SCHEMA).first()
     return LinearModel(encoding, intercept, weights, tuple(numeric))
 
@@ -53,4 +53,4 @@ def load_model_table(store: Store) -> ModelTable:
     """The table of models that was saved last."""
     fits = store.latest("models")
     by = tuple(field.name for field in fits.schema if field.metadata.get("group"))
-    return ModelTable(load_encoding(store, "models_encoding"), by, fits)
+    return ModelTable(load_encoding(store, "models_encoding").listed_if_few(), by, fits)

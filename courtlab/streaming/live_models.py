@@ -250,7 +250,7 @@ def stream_ridge_refresh(
 
     store = output_store(spark, output_dir)
     saved = _fitted_once(store, fit_and_save)
-    history = ShotTally(saved.latest("history"), saved_models.load_encoding(saved))
+    history = ShotTally(saved.latest("history"), saved_models.load_encoding(saved).listed_if_few())
     feed = stream_table(spark, data_dir, "shot_feed")
     roster = read_table(spark, data_dir, "all_stars")
     start_ridge_refresh(feed, roster, history, store).awaitTermination()
