@@ -23,6 +23,8 @@ from courtlab.llm.spilling import Scratch, SpilledArray, SpilledQueue, stable_or
 
 # Prefix lengths are passed along a chain this many times within one page.
 _CARRY_STEPS = 3
+# The recursion ends at a text of this many pages, which can be sorted in the memory of one sweep.
+_PAGES_IN_MEMORY = 4
 
 
 def sorted_suffixes(
@@ -55,15 +57,21 @@ class _Neighbours:
         before, self._last = chained[:-1], chained[-1]
         most = np.minimum(limit, len(self._text) - np.maximum(positions, before))
         shared = np.minimum(known, most)
-        going, width = np.flatnonzero(shared < most), 2
+        going = np.flatnonzero(shared < most)
+        own, other = (self._text.take((side + shared)[going]) for side in (positions, before))
+        going, width = going[own == other], 4
         while len(going):
-            steps = np.minimum(shared[going] + np.arange(width)[:, None], most[going] - 1)
-            own, other = (self._text.take(side[going] + steps) for side in (positions, before))
-            matched = np.where(own == other, width, np.arange(width)[:, None]).min(axis=0)
+            own, other = (
+                self._text.take_runs(side[going] + shared[going], width)
+                for side in (positions, before)
+            )
+            differs = own != other
+            matched = differs.argmax(axis=1)
+            matched[(matched == 0) & ~differs[:, 0]] = width
             reached = np.minimum(shared[going] + matched, most[going])
             shared[going] = reached
             going = going[(matched == width) & (reached < most[going])]
-            width = min(2 * width, 2 * self._page_size // max(len(going), 1))
+            width = min(4 * width, 4 * self._page_size // max(len(going), 1))
         return before, shared
 
 
@@ -78,16 +86,12 @@ class _Page:
 
     def buckets(self, keys: np.ndarray) -> np.ndarray:
         """Where the keys' buckets start. One that began on an earlier page goes on at 0."""
-        return np.maximum(keys - self.first, 0)
+        return np.maximum(keys - self.first, 0, dtype=np.intp)
 
     def claim(self, buckets: np.ndarray) -> np.ndarray:
-        """The next free place of each bucket in turn, which may lie beyond the page."""
-        order = stable_order(buckets)
-        ranked = buckets[order]
-        taken = self.free[ranked] + np.arange(len(order)) - ranked.searchsorted(ranked)
-        self.free[ranked] = taken + 1
-        places = np.empty_like(taken)
-        places[order] = taken
+        """The next free place of the sorted buckets in turn, which may lie beyond the page."""
+        places = self.free[buckets] + np.arange(len(buckets)) - buckets.searchsorted(buckets)
+        self.free[buckets] = places + 1
         return places
 
     def fill(self, places: np.ndarray, position, chain, shared) -> None:
@@ -146,7 +150,13 @@ class _Level:
         reduced = _in_key_order(by_chain, self._n_seeds, self._size)
         if n_names < self._n_seeds:
             named.release()
-            yield from _Level(self._scratch, reduced, self._limit).suffixes()
+            if self._n_seeds > _PAGES_IN_MEMORY * self._scratch.page_size:
+                # A name stands for at least two symbols.
+                yield from _Level(self._scratch, reduced, self._limit // 2).suffixes()
+            else:
+                names = np.concatenate([heads for heads, _ in reduced])[::-1]
+                cuts = range(self._size, len(names), self._size)
+                yield from np.split(_sorted_in_memory(names), cuts, axis=1)
         else:
             by_chain.clear()
             yield from ((page[:, 0], 0) for page in named.pages())
@@ -211,7 +221,7 @@ class _Level:
 
     def _turn(self, page: _Page, chosen: np.ndarray, placed: SpilledQueue) -> None:
         """Hand tuples to the next sweep, which meets their places in the opposite order."""
-        places = np.flatnonzero(chosen)
+        places = np.flatnonzero(chosen)[::-1]
         shared = np.append(page.shared, np.int32(0))[places + 1]
         opposite = self._n_places - 1 - page.first - places
         placed.push(opposite, page.position[places], page.chain[places], shared)
@@ -251,9 +261,10 @@ class _Level:
             parents = stays[done : done + span].nonzero()[0] + done
             buckets = page.buckets(keys[parents])
             ready = int(page.free[buckets].min(initial=done + span))
-            places = page.claim(buckets[: parents.searchsorted(ready)])
-            fits = (places < page.size).nonzero()[0]
-            parents, places = parents[fits], places[fits]
+            order = stable_order(buckets[: parents.searchsorted(ready)])
+            places = page.claim(buckets[order])
+            n_fitting = places.searchsorted(page.size)
+            parents, places = parents[order[:n_fitting]], places[:n_fitting]
             page.position[places] = page.position[parents] - 1
             page.chain[places], child[parents], at = page.chain[parents], places, reads[parents]
             keys[places], stays[places], reads[places] = ahead[at], stays_ahead[at], at + 1
@@ -277,6 +288,26 @@ def _carried(page: _Page, keys: np.ndarray, parents: np.ndarray, child: np.ndarr
     return shared
 
 
+def _sorted_in_memory(heads: np.ndarray) -> np.ndarray:
+    """Positions and least shared prefixes of a short text's suffixes, greatest first.
+
+    The text is given as its symbols' bucket starts. Each step doubles the length of prefix by which
+    the suffixes that are still tied are sorted (Larsson and Sadakane, 2007).
+    """
+    order, rank = stable_order(heads), np.append(heads.astype(np.int64), -1)
+    shared, tied, depth = np.zeros(len(heads), np.int64), np.arange(len(heads)), 1
+    keys = rank[order]
+    while (with_next := np.append(np.diff(keys) == 0, False)).any():
+        shared[tied[with_next]] = depth
+        tied = tied[with_next | np.roll(with_next, 1)]
+        suffixes = order[tied]
+        keys = rank[suffixes] * len(rank) + rank[suffixes + depth]
+        by_key = np.argsort(keys)
+        order[tied], keys, depth = suffixes[by_key], keys[by_key], 2 * depth
+        rank[order[tied]] = np.maximum.accumulate(np.where(np.diff(keys, prepend=-2) > 0, tied, 0))
+    return np.array([order[::-1], shared[::-1]])
+
+
 def _typed(buckets: Iterable[tuple]) -> Iterator[np.ndarray]:
     """Turn pages of (head, tail), read from the text's end, into pages of stored symbols."""
     right_head, right_is_small = -1, False

@@ -2,24 +2,24 @@
 
 import numpy as np
 
-_LONGEST_GRAM = 64
 _WINDOWS_AT_ONCE = 2**15
 _PLACE = np.uint64(2**24 - 1)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def marked_runs(
-    data: np.ndarray, offsets: np.ndarray, width: int, longest: int
+    data: np.ndarray, offsets: np.ndarray, width: int, gram: int, longest: int
 ) -> tuple[np.ndarray, ...]:
     """Cut the windows of ``width`` bytes of each text into runs that have the same mark.
 
-    The texts lie in ``data`` between ``offsets``. A window's mark is the least hash among its short
-    substrings, so equal windows have equal marks. Returns each run's text, first window, end, mark,
-    and whether the marked substring may occur twice in it. No run has over ``longest`` windows.
+    The texts lie in ``data`` between ``offsets``. A window's mark is the least hash among its
+    substrings of ``gram`` bytes, so equal windows have equal marks. Returns each run's text, first
+    window, end, mark, and whether the marked substring may occur twice in it. No run has over
+    ``longest`` windows.
     """
     n_windows = len(data) - width + 1
     blocks = [
-        _runs_in(data[first : first + _WINDOWS_AT_ONCE + width - 1], width, first)
+        _runs_in(data[first : first + _WINDOWS_AT_ONCE + width - 1], width, gram, first)
         for first in range(0, n_windows, _WINDOWS_AT_ONCE)
     ]
     starts, marks, leftmost, rightmost = _merged(*map(np.concatenate, zip(*blocks, strict=True)))
@@ -28,7 +28,8 @@ def marked_runs(
     long = stops - starts > longest
     inner_cuts = [np.arange(*run, longest) for run in zip(starts[long], stops[long], strict=True)]
     text_stops = np.maximum(offsets[1:] - width + 1, offsets[:-1])
-    cuts = np.unique(np.concatenate([starts, offsets, text_stops, *inner_cuts]))
+    cuts = np.sort(np.concatenate([starts, offsets, text_stops, *inner_cuts]))
+    cuts = cuts[np.diff(cuts, prepend=-1) > 0]
     text = np.searchsorted(offsets, cuts[:-1], side="right") - 1
     inside = cuts[:-1] < text_stops[text]
     text, first, stop = text[inside], cuts[:-1][inside], cuts[1:][inside]
@@ -37,13 +38,14 @@ def marked_runs(
     return text, first - offsets[text], stop - offsets[text], marks[run].view(np.int64), recurs
 
 
-def _runs_in(data: np.ndarray, width: int, origin: int) -> tuple[np.ndarray, ...]:
+def _runs_in(data: np.ndarray, width: int, gram: int, origin: int) -> tuple[np.ndarray, ...]:
     """For one block: where each run starts, its mark, and the first and last place of that mark."""
-    hashes, gram = data.astype(np.uint64), 1
-    while 2 * gram <= min(_LONGEST_GRAM, width // 2):
-        mixed = hashes[:-gram] * _MIXER
+    hashes, covered = data.astype(np.uint64), 1
+    while step := min(covered, gram - covered):
+        mixed = hashes[:-step] * _MIXER
         mixed ^= mixed >> 29
-        hashes, gram = mixed + hashes[gram:], 2 * gram
+        mixed += hashes[step:]
+        hashes, covered = mixed, covered + step
     hashes *= _MIXER
 
     least, covered = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64), 1

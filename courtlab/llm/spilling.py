@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from courtlab.llm.shared_files import open_location
 
@@ -105,6 +106,24 @@ class SpilledArray:
             start += length
         return found
 
+    def take_runs(self, places: np.ndarray, width: int) -> np.ndarray:
+        """A row of ``width`` items from each place on. Past the end, the last item repeats."""
+        found, is_cut, start = None, np.ones(len(places), bool), 0
+        for ticket, length in self._blocks:
+            if (inside := (places >= start) & (places + width <= start + length)).any():
+                runs = sliding_window_view(self._scratch.read(ticket, 0, length), width)
+                if found is None:
+                    found = runs[np.where(inside, places - start, 0)]
+                else:
+                    found[inside] = runs[places[inside] - start]
+                is_cut &= ~inside
+            start += length
+        cut = self.take(np.minimum(places[is_cut, None] + np.arange(width), self._length - 1))
+        if found is None:
+            return cut
+        found[is_cut] = cut
+        return found
+
     def release(self) -> None:
         """Give back the memory and files."""
         while self._blocks:
@@ -119,7 +138,7 @@ class SpilledQueue:
     """A monotone priority queue of tuples, with their first field as the key.
 
     Keys are grouped in pages of ``page_size``, which are popped in rising order. Each push is one
-    run, sorted by page; a pop reads the page's part of every run, so equal keys keep their order.
+    sorted run; a pop reads the page's part of every run, so equal keys keep their order.
     """
 
     def __init__(self, scratch: Scratch, page_size: int):
@@ -130,16 +149,18 @@ class SpilledQueue:
         """Add tuples, given field by field. Those of a page already popped join the next one."""
         if not len(fields[0]):
             return
-        pages = np.maximum(fields[0] // self._page_size, self._first_open)
-        run = np.stack(fields, axis=1, dtype=np.int32).take(stable_order(pages), axis=0)
-        ticket, sizes = self._scratch.put(run), np.bincount(pages)
+        run = np.stack(fields, axis=1, dtype=np.int32)
+        if (fields[0][1:] < fields[0][:-1]).any():
+            run = run.take(stable_order(fields[0]), axis=0)
+        ticket = self._scratch.put(run)
+        sizes = np.bincount(np.maximum(fields[0] // self._page_size, self._first_open))
         stops = np.cumsum(sizes).tolist()
         for page in np.flatnonzero(sizes).tolist():
             stop = stops[page]
             self._parts[page].append((ticket, stop - int(sizes[page]), stop, stop == len(run)))
 
     def pop(self, page: int) -> Iterator[np.ndarray]:
-        """The tuples of a page, field by field, in as many parts as there were pushes."""
+        """The tuples of a page, field by field, as one sorted part per push."""
         self._first_open = page + 1
         for ticket, start, stop, is_last in self._parts.pop(page, ()):
             yield self._scratch.read(ticket, start, stop).T
@@ -155,4 +176,8 @@ class SpilledQueue:
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of 31-bit keys. Sorting them with their places attached is faster."""
-    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+    packed = np.left_shift(keys, 32, dtype=np.int64)
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= 0xFFFFFFFF
+    return packed

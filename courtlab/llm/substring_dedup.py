@@ -5,18 +5,20 @@ Shards are formed so that equal windows of bytes always meet:
 1. Winnowing gives each window a mark. A window whose mark occurs once cannot repeat.
 2. The other windows join the *family* of the lowest text that holds their mark. Neighbouring
    windows mostly agree on that, so a text falls into a few long stretches.
-3. A task suffix-sorts whole families by external induced sorting, and reads the repeated windows
-   off the common-prefix lengths.
+3. A task counts copies of a stretch once and trims the stretches by finer marks. It suffix-sorts
+   them by external induced sorting, and reads the repeated windows off the common-prefix lengths.
 4. A family too large for one shard is cut into pieces. Each is sorted like any shard, and then
    hands on one 128-bit fingerprint per distinct window, to be matched with the other pieces'.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from courtlab.llm.minimisers import marked_runs
 from courtlab.llm.spilling import Scratch, SpilledArray, SpilledQueue
 from courtlab.operators.lookup import lookup, salted_join
 from courtlab.sources.filesystem import FileSystem
-from courtlab.workspace import materialize, shared_folder
+from courtlab.workspace import materialize, scratch_folder, shared_folder
 
 _ROW = ["id_hash", "text_hash"]
 _RUNS = "id_hash long, text_hash long, first int, stop int, mark long, recurs boolean"
@@ -45,7 +47,7 @@ _SEPARATOR = 256
 _STRETCH_WINDOWS = 2**13
 _WHOLE_FAMILY = -1
 _ALREADY_REMOVED = -1
-_PIECES_PER_SHARD = 4
+_LARGEST_PIECE = 2**20
 _SHARDS_PER_TASK = 4
 _WINDOWS_PER_BUCKET = 2**18
 
@@ -66,12 +68,14 @@ def remove_repeats(
     like any other and each get a row; ids may be null or repeat. No rows give no rows, and other
     columns are ignored.
     """
-    if not (1 <= min_bytes <= 2**20 and _PIECES_PER_SHARD <= shard_bytes <= 2**30):
+    if not (1 <= min_bytes <= 2**20 and 1 <= shard_bytes <= 2**30):
         raise ValueError("a repeat must have 1 byte to 1 MiB, and a shard at most 1 GiB")
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    stretches = materialize(_stretches(texts, min_bytes))
-    plans, total_bytes, split_bytes = _plans(stretches, min_bytes, shard_bytes // _PIECES_PER_SHARD)
+    with scratch_folder(spark, "marks") as marks_folder:
+        stretches = materialize(_stretches(texts, min_bytes, marks_folder))
+    piece_bytes = min(shard_bytes, _LARGEST_PIECE)
+    plans, total_bytes, split_bytes = _plans(stretches, min_bytes, piece_bytes)
 
     folder = shared_folder(spark)
     search = _Search(
@@ -113,18 +117,19 @@ def _with_texts(texts: DataFrame, per_row: DataFrame, how: str) -> DataFrame:
     return texts.join(per_row.hint("shuffle_hash"), same_row, how)
 
 
-def _stretches(texts: DataFrame, width: int) -> DataFrame:
+def _stretches(texts: DataFrame, width: int, folder: str) -> DataFrame:
     """The ranges of windows, ``first`` up to ``stop``, that may repeat, each with its family."""
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "data")):
-            row, *fields = marked_runs(*buffer_of(part["data"]), width, _STRETCH_WINDOWS)
+            row, *fields = marked_runs(*buffer_of(part["data"]), width, gram, _STRETCH_WINDOWS)
             keys = [part[name].take(row) for name in _ROW]
             yield pa.record_batch(keys + fields, schema=schema)
 
-    schema = arrow_schema(_RUNS)
+    schema, gram = arrow_schema(_RUNS), math.ceil(width / 6)
     long = texts.where(F.length("data") >= width).select(*_row_key(), "data").toDF(*_ROW, "data")
-    runs = materialize(long.mapInArrow(runs_of, _RUNS))
+    long.mapInArrow(runs_of, _RUNS).write.parquet(f"{folder}/runs")
+    runs = texts.sparkSession.read.schema(_RUNS).parquet(f"{folder}/runs")
     repeats = (F.count("*") > 1) | F.bool_or("recurs")
     marks = runs.groupBy("mark").agg(F.min("text_hash").alias("family"), repeats.alias("repeats"))
     candidates = salted_join(runs, marks.where("repeats"), ["mark"], "inner")
@@ -158,11 +163,6 @@ def _plans(stretches: DataFrame, width: int, piece_bytes: int) -> tuple[DataFram
     return plans, total or 0, split or 0
 
 
-def _rows(batches: Iterator[pa.RecordBatch], sized_by: str) -> Iterator[dict]:
-    parts = (part.to_pylist() for batch in batches for part in slices(batch, sized_by))
-    return chain.from_iterable(parts)
-
-
 def _cut(
     width: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -176,42 +176,85 @@ def _cut(
         yield batch_of(cut, schema)
 
 
+class _Stretch(NamedTuple):
+    """Bytes of a row's text from ``first`` on."""
+
+    id_hash: int
+    text_hash: int
+    first: int
+    family: int
+    piece: int
+    data: bytes
+
+
+def _bundles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[_Stretch]]:
+    """Sorted stretches as lists of whole families with about ``size`` bytes, or of one piece."""
+    bundle, filled = [], 0
+    for part in (part for batch in batches for part in slices(batch, "data")):
+        for stretch in map(_Stretch, *part.to_pydict().values()):
+            last = bundle[-1] if bundle else stretch
+            is_first = (stretch.family, stretch.piece) != (last.family, last.piece)
+            if is_first and (filled >= size or stretch.piece != _WHOLE_FAMILY):
+                yield bundle
+                bundle, filled = [], 0
+            bundle.append(stretch)
+            filled += len(stretch.data)
+    if bundle:
+        yield bundle
+
+
+def _trimmed(stretches: list[_Stretch], width: int) -> Iterator[_Stretch]:
+    """The parts of whole families that may still repeat, by marks nearly as long as a window."""
+    data, offsets = buffer_of(pa.array([stretch.data for stretch in stretches]))
+    gram = width - width // 12
+    row, first, stop, mark, recurs = marked_runs(data, offsets, width, gram, _STRETCH_WINDOWS)
+    _, kind, counts = np.unique(mark, return_inverse=True, return_counts=True)
+    row, first, stop = (field[recurs | (counts[kind] > 1)] for field in (row, first, stop))
+    # Leaving out fewer windows than a window has bytes would lengthen the shard.
+    opens = (np.diff(row, prepend=-1) > 0) | (first - np.roll(stop, 1) >= width)
+    parts = np.array([row[opens], first[opens], stop[np.roll(opens, -1)] + width - 1])
+    for number, start, end in parts.T.tolist():
+        whole = stretches[number]
+        yield whole._replace(first=whole.first + start, data=whole.data[start:end])
+
+
 class _Shard:
-    """Distinct stretches end to end, and for each the (row key, offset) of all that hold it."""
+    """Stretches end to end, and for each its ``origin``: the row key and the offset in that row."""
 
-    def __init__(self, scratch: Scratch, stretches: Iterable[dict]):
-        holders, lengths = defaultdict(list), []
+    def __init__(self, scratch: Scratch, stretches: Iterable[_Stretch]):
+        origins, lengths = [], []
 
         def symbols() -> Iterator[np.ndarray]:
-            for row in stretches:
-                alike = holders[xxh3_128_digest(row["data"])]
-                alike.append((row["id_hash"], row["text_hash"], row["first"]))
-                if len(alike) == 1:
-                    lengths.append(len(row["data"]) + 1)
-                    yield np.append(np.frombuffer(row["data"], np.uint8), np.uint16(_SEPARATOR))
+            for stretch in stretches:
+                origins.append((stretch.id_hash, stretch.text_hash, stretch.first))
+                lengths.append(len(stretch.data) + 1)
+                yield np.append(np.frombuffer(stretch.data, np.uint8), np.uint16(_SEPARATOR))
 
         self.scratch, self.text = scratch, SpilledArray(scratch, symbols())
-        self.holders, self.offsets = list(holders.values()), np.cumsum([0, *lengths])
+        self.origins, self.offsets = np.array(origins), np.cumsum([0, *lengths])
+
+    def locate(self, position: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row keys of positions, and their offsets in those rows."""
+        stretch = np.searchsorted(self.offsets, position, side="right") - 1
+        *row_key, first = self.origins[stretch].T
+        return *row_key, first + position - self.offsets[stretch]
 
     def windows(self, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Pages of windows in text order: position, stretch, is repeated, is first of its kind."""
+        """Pages of windows in text order: position, is repeated, is first of its kind."""
         size = self.scratch.page_size
         later, earlier = SpilledQueue(self.scratch, size), SpilledQueue(self.scratch, size)
         suffixes = sorted_suffixes(self.scratch, self.text, _SEPARATOR + 1, width)
         for position, before, shared in suffixes:
             later.push(position[shared >= width])
             earlier.push(before[shared >= width])
-        is_copied = np.array([len(alike) > 1 for alike in self.holders])
         for number, first in enumerate(range(0, len(self.text), size)):
             position = np.arange(first, min(first + size, len(self.text)))
             follows, leads = np.zeros((2, len(position)), bool)
             for flags, queue in ((follows, later), (leads, earlier)):
                 for (places,) in queue.pop(number):
                     flags[places - first] = True
-            stretch = np.searchsorted(self.offsets, position, side="right") - 1
-            fits = position + width < self.offsets[stretch + 1]
-            is_repeated = follows | leads | is_copied[stretch]
-            yield position[fits], stretch[fits], is_repeated[fits], ~follows[fits]
+            fits = position + width < self.offsets[self.offsets.searchsorted(position, "right")]
+            yield position[fits], (follows | leads)[fits], ~follows[fits]
 
 
 @dataclass(frozen=True)
@@ -227,15 +270,18 @@ class _Search:
 
     def sort_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated spans in each shard, and the fingerprints of those that are pieces."""
-        for (_, is_piece), members in groupby(self._in_shards(batches), lambda pair: pair[0]):
+        found = []
+        for (_, is_piece), members in groupby(self._in_shards(batches, found), itemgetter(0)):
             with Scratch(self.spill_uri, self.memory_bytes) as scratch:
-                shard = _Shard(scratch, (row for _, row in members))
-                for position, stretch, is_repeated, is_first in shard.windows(self.width):
-                    found = self._spans(shard, position[is_repeated], stretch[is_repeated])
+                shard = _Shard(scratch, map(itemgetter(1), members))
+                for position, is_repeated, is_first in shard.windows(self.width):
+                    found += self._spans(shard, position[is_repeated])
                     if is_piece and is_first.any():
-                        distinct = position[is_first], stretch[is_first], is_repeated[is_first]
+                        distinct = position[is_first], is_repeated[is_first]
                         found += self._fingerprints(shard, *distinct)
                     yield batch_of(found, self.schema)
+                    found.clear()
+        yield batch_of(found, self.schema)
 
     def match_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pass spans on, and add one for each window that two pieces have in common."""
@@ -252,42 +298,42 @@ class _Search:
         unused = [pa.nulls(len(repeated), kind) for kind in self.schema.types[len(spans) :]]
         yield pa.record_batch([*map(np.ascontiguousarray, spans), *unused], schema=self.schema)
 
-    def _in_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, dict]]:
-        """Number sorted stretches by shard. Whole families share one, and a piece has its own."""
-        number, filled, last = 0, 0, None
-        for row in _rows(batches, "data"):
-            group, is_piece = (row["family"], row["piece"]), row["piece"] != _WHOLE_FAMILY
-            if group != last and (is_piece or filled >= self.shard_bytes):
+    def _in_shards(self, batches: Iterator[pa.RecordBatch], found: list) -> Iterator[tuple]:
+        """Pair distinct stretches with their shards, and add the spans of copies to ``found``.
+
+        Whole families share a shard, and a piece has its own.
+        """
+        number, filled = 0, 0
+        for bundle in _bundles(batches, min(self.shard_bytes, _LARGEST_PIECE)):
+            copies = Counter(stretch.data for stretch in bundle)
+            for id_hash, text_hash, first, _, _, data in bundle:
+                if copies[data] > 1:
+                    found.append((id_hash, text_hash, first, first + len(data), None, None))
+            distinct = list({stretch.data: stretch for stretch in bundle}.values())
+            is_piece = bundle[0].piece != _WHOLE_FAMILY
+            if is_piece or filled >= self.shard_bytes:
                 number, filled = number + 1, 0
-            filled, last = filled + len(row["data"]), group
-            yield (number, is_piece), row
+            for stretch in distinct if is_piece else _trimmed(distinct, self.width):
+                filled += len(stretch.data)
+                yield (number, is_piece), stretch
 
-    def _spans(self, shard: _Shard, position: np.ndarray, stretch: np.ndarray) -> list[tuple]:
-        """The bytes that runs of repeated windows cover, in each text that holds them."""
+    def _spans(self, shard: _Shard, position: np.ndarray) -> list[tuple]:
+        """The bytes that runs of repeated windows cover."""
         firsts = np.flatnonzero(np.diff(position, prepend=-2) > 1)
-        starts = position[firsts] - shard.offsets[stretch[firsts]]
-        stops = starts + np.diff(firsts, append=len(position)) - 1 + self.width
-        runs = zip(stretch[firsts].tolist(), starts.tolist(), stops.tolist(), strict=True)
-        return [
-            (*row_key, origin + start, origin + stop, None, None)
-            for number, start, stop in runs
-            for *row_key, origin in shard.holders[number]
-        ]
-
-    def _fingerprints(
-        self, shard: _Shard, position: np.ndarray, stretch: np.ndarray, is_repeated: np.ndarray
-    ) -> list[tuple]:
+        *row_key, start = shard.locate(position[firsts])
+        stop = start + np.diff(firsts, append=len(position)) - 1 + self.width
+        return [(*span, None, None) for span in np.array([*row_key, start, stop]).T.tolist()]
+
+    def _fingerprints(self, shard: _Shard, position: np.ndarray, is_repeated: np.ndarray) -> list:
         """Each window's fingerprint and one place where it occurs, packed by bucket."""
         covered = np.arange(position[0], position[-1] + self.width)
         data = shard.text.take(covered).astype(np.uint8).tobytes()
         places = (position - position[0]).tolist()
         digests = b"".join([xxh3_128_digest(data[at : at + self.width]) for at in places])
-        holders = np.array([alike[0] for alike in shard.holders[stretch[0] : stretch[-1] + 1]])
 
         windows = np.empty(len(position), _WINDOW)
         windows["high"], windows["low"] = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
-        windows["id_hash"], windows["text_hash"], origins = holders[stretch - stretch[0]].T
-        windows["start"] = origins + position - shard.offsets[stretch]
+        windows["id_hash"], windows["text_hash"], windows["start"] = shard.locate(position)
         windows["start"][is_repeated] = _ALREADY_REMOVED
         windows = windows[np.argsort(windows["low"] % self.n_buckets, kind="stable")]
         buckets, firsts = np.unique(windows["low"] % self.n_buckets, return_index=True)

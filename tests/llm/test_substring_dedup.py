@@ -54,7 +54,7 @@ def test_text_whose_tuples_far_exceed_the_budget_is_sorted_through_files(tmp_pat
 def test_equal_windows_get_equal_marks_and_every_window_gets_one():
     texts = [prose(0, 7000).encode(), b"short", b"a" * 300, prose(0, 6000)[5:].encode()]
     offsets = np.cumsum([0, *map(len, texts)])
-    runs = marked_runs(np.frombuffer(b"".join(texts), np.uint8), offsets, 40, 100)
+    runs = marked_runs(np.frombuffer(b"".join(texts), np.uint8), offsets, 40, 13, 100)
     marks, covered = {}, Counter()
     for text, first, stop, mark, _ in zip(*runs, strict=True):
         assert first == covered[text] and stop - first <= 100
