@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
 
+from courtlab.frames import small_table
+from courtlab.operators.encoding import ListedEncoding
 from courtlab.operators.families import SVM_ITERATIONS, standard_families
 from courtlab.plans import make_model
-from courtlab.plans.shots import OUTCOME, STUDY
 from courtlab.streaming.live_models import stream_make_probabilities
 from tests import brute_force, made_up
 from tests.brute_force import COLUMNS, Design, confusion, precision_recall_f1
@@ -122,18 +123,26 @@ def test_every_family_beats_chance_on_the_same_held_out_shots(spark, data_dir, h
         assert row.accuracy > max(actual.mean(), 1 - actual.mean())
 
 
-def test_svm_on_the_tally_reaches_the_optimum_of_plain_rows(spark, odd_dir):
-    shots = STUDY.shots(spark, odd_dir)
-    tallied = STUDY.tally(shots, OUTCOME)
-    svm = standard_families(tallied.encoding, OUTCOME, reg_param=2.0, seed=0)["linear_svm"]
-    estimator = LinearSVC(labelCol=OUTCOME, regParam=2.0, maxIter=SVM_ITERATIONS)
-    plain = estimator.fit(tallied.encoding.vectorize(shots))
+def test_svm_on_the_tally_reaches_the_optimum_of_plain_rows(spark):
+    # One kind of row dominates, so an uncorrected penalty would be twice too strong.
+    counts = [("a", 1, 70), ("a", 0, 10), ("b", 1, 5), ("b", 0, 15)]
+    tallied = small_table(spark, counts, "c string, y int, n long").coalesce(1)
+    encoding = ListedEncoding({"c": ["a", "b"]})
+    svm = standard_families(encoding, "y", reg_param=1.0, seed=0)["linear_svm"]
+    plain_rows = encoding.vectorize(tallied.selectExpr("*", "explode(sequence(1, n))"))
+    plain = LinearSVC(labelCol="y", regParam=1.0, maxIter=SVM_ITERATIONS).fit(plain_rows)
 
-    rows = plain.transform(tallied.encoding.vectorize(svm(tallied.rows, tallied.rows))).collect()
+    rows = plain.transform(encoding.vectorize(svm(tallied, tallied).drop("prediction"))).collect()
 
+    def loss(scores):
+        hinge = sum(n * max(0, 1 - (2 * y - 1) * scores[label]) for label, y, n in counts) / 100
+        return hinge + 0.8 * 0.2 * 100 / 99 * (scores["a"] - scores["b"]) ** 2 / 2
+
+    # MLlib's optimiser stalls at the hinge, so two runs agree in their loss more than in weights.
+    ours = loss({row.c: row.score for row in rows})
     assert plain.summary().totalIterations < SVM_ITERATIONS
-    expected = [row.rawPrediction[1] for row in rows]
-    assert [row.score for row in rows] == pytest.approx(expected, abs=5e-3)
+    assert ours == pytest.approx(loss({row.c: row.rawPrediction[1] for row in rows}), abs=4e-3)
+    assert ours == pytest.approx(loss({"a": 1, "b": 1 - 0.1 * 99 / 16}), abs=4e-3)
 
 
 def test_streamed_probabilities(spark, data_dir, design):
