@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from courtlab.operators import lookup as lookup_module
 from courtlab.operators.lookup import lookup
-from courtlab.plans import counts, features, loading, make_model, point_models, rosters
+from courtlab.plans import counts, features, loading, make_model, point_models, rosters, study
+from courtlab.sources.tables import read_table
 from courtlab.streaming import live_models, live_shots, season_files
 from tests.helpers import assert_matches_sql, physical_plan, rows_of
 from tests.sql_equivalents import SQL_OF
@@ -49,8 +50,9 @@ def test_table_is_broadcast_only_while_it_measures_small(configure, monkeypatch,
     assert "Broadcast" not in physical_plan(lookup(skewed, table, ["key"]))
 
 
+@pytest.mark.parametrize("job", [loading.shot_load_and_count, study.shot_study])
 def test_lines_are_parsed_once_where_the_roster_is_not_broadcast(
-    spark, configure, monkeypatch, odd_dir
+    spark, configure, monkeypatch, odd_dir, job
 ):
     configure(BROADCAST_THRESHOLD, "-1")
     parsed, check_lines = spark.sparkContext.accumulator(0), loading.check_lines
@@ -65,8 +67,21 @@ def test_lines_are_parsed_once_where_the_roster_is_not_broadcast(
         return checked.mapInArrow(count, checked.schema)
 
     monkeypatch.setattr(loading, "check_lines", counted_lines)
-    totals = loading.shot_load_and_count(spark, odd_dir).first()
-    assert parsed.value == totals.total + totals.rejected
+    job(spark, odd_dir).collect()
+    assert parsed.value == check_lines(read_table(spark, odd_dir, "season_lines")).count()
+
+
+def test_preview_shuffles_the_shots_once(spark, configure, monkeypatch, sample_dir):
+    configure(BROADCAST_THRESHOLD, "-1")
+    shuffled, salted_join = [], lookup_module.salted_join
+
+    def counted_join(rows, *arguments):
+        shuffled.append(rows.count())
+        return salted_join(rows, *arguments)
+
+    monkeypatch.setattr(lookup_module, "salted_join", counted_join)
+    point_models.prediction_preview(spark, sample_dir).collect()
+    assert 0 < sum(shuffled) < 1.2 * read_table(spark, sample_dir, "shots").count()
 
 
 def test_lookup_refuses_joins_that_salting_would_get_wrong(skewed, table):
