@@ -55,6 +55,10 @@ class Merges:
         # A pair that is not in the table is looked up as -1, the last entry.
         self._urgency, self._piece = np.array([*table.values(), (_NO_CANDIDATE, UNKNOWN)]).T.copy()
 
+    def can_join(self, left: int, right: int) -> bool:
+        """False if no piece has these two characters side by side."""
+        return _pair(left, right) in self._pairs
+
     def apply(
         self, symbols: np.ndarray, keys: np.ndarray, text_starts: np.ndarray, dropout: float
     ) -> None:

@@ -2,6 +2,7 @@
 
 import os
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ SPACE_MARK = "\u2581"
 
 # Small slices keep the agenda in the processor's cache.
 _SLICE_BYTES = 2**17
-_KEY_STEP = np.uint64(0x9E3779B97F4A7C15)
+_KEY_STEP = 0x9E3779B97F4A7C15
 
 
 class Vocabulary:
@@ -55,6 +56,37 @@ class Vocabulary:
     def encode(self, texts: list[str], keys: list[int], dropout: float) -> pa.ListArray:
         """Each text's piece ids. A merge is skipped by the text's key, its place and its piece."""
         texts = [text and self._prefix + text for text in texts]
+        if max(map(len, texts), default=0) <= _SLICE_BYTES:
+            return self._encode_together(texts, keys, dropout)
+        pairs = zip(texts, keys, strict=True)
+        return pa.array([self._encode_in_parts(text, key, dropout) for text, key in pairs])
+
+    def decode(self, id_lists: pa.Array) -> list[str]:
+        """The text of each list of piece ids."""
+        ids = pc.list_flatten(id_lists).fill_null(-1).to_numpy()
+        known = pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings)))
+        data, offsets = buffer_of(self._spellings.take(known))
+        lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+        texts = (part.tobytes() for part in np.split(data, offsets[np.cumsum(lengths[:-1])]))
+        return [text.decode(errors="replace").removeprefix(self._prefix) for text in texts]
+
+    def _encode_in_parts(self, text: str, key: int, dropout: float) -> np.ndarray:
+        """Bound the memory for a long text by cutting it where no merge can cross."""
+        cuts = [0]
+        while (cut := cuts[-1] + _SLICE_BYTES) < len(text):
+            while cut < len(text) and self._can_join(text[cut - 1 : cut + 1]):
+                cut += 1
+            cuts.append(cut)
+        parts = [
+            self._encode_together([text[start:stop]], [(key + start * _KEY_STEP) % 2**64], dropout)
+            for start, stop in pairwise([*cuts, len(text)])
+        ]
+        return pa.concat_arrays(parts).values.to_numpy()
+
+    def _can_join(self, characters: str) -> bool:
+        return self._merges.can_join(*(self._character_ids.item(ord(one)) for one in characters))
+
+    def _encode_together(self, texts: list[str], keys: list[int], dropout: float) -> pa.ListArray:
         joined, lengths = "".join(texts), [len(text) for text in texts]
         starts = np.cumsum([0, *lengths])
         code_points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
@@ -75,15 +107,6 @@ class Vocabulary:
         offsets = np.searchsorted(used, first_bytes[starts]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, ids[used])
 
-    def decode(self, id_lists: pa.Array) -> list[str]:
-        """The text of each list of piece ids."""
-        ids = pc.list_flatten(id_lists).fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings)))
-        data, offsets = buffer_of(self._spellings.take(known))
-        lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-        texts = (part.tobytes() for part in np.split(data, offsets[np.cumsum(lengths[:-1])]))
-        return [text.decode(errors="replace").removeprefix(self._prefix) for text in texts]
-
 
 def encode_pieces(
     docs: DataFrame,

@@ -49,6 +49,14 @@ def test_agendas_in_step_equal_one_heap_per_unit(vocabulary, monkeypatch):
         assert vocabulary.encode([text], [key], 0.3).to_pylist() == [ids]
 
 
+def test_cutting_long_texts_changes_no_piece(vocabulary, monkeypatch):
+    texts = [*ODD_TEXTS, prose(1, 500)]
+    keys = [2**64 - 1] * len(texts)
+    whole = vocabulary.encode(texts, keys, 0.3)
+    monkeypatch.setattr("courtlab.llm.pieces._SLICE_BYTES", 50)
+    assert vocabulary.encode(texts, keys, 0.3) == whole
+
+
 def test_pieces_vary_by_key_and_seed_but_not_by_partitioning(spark, vocabulary):
     same = prose(2, 200)
     rows = [(1, same), (1, same), (2, same), (None, same), (3, None), (4, prose(3, 50_000))]
