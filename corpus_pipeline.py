@@ -16,6 +16,7 @@ from courtlab.llm.queries import corpus_table, training_labels
 from courtlab.llm.secret_scan import scan_secrets
 from courtlab.llm.simhash import drop_near_duplicates
 from courtlab.llm.toxicity import fit_toxicity, score_toxicity
+from courtlab.operators.sizing import spread
 from courtlab.workspace import new_folder, scratch_folder
 
 DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -75,7 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Only the last one's table is left behind."""
-    docs = corpus_table(spark, sf_dir, "documents")
+    docs = spread(corpus_table(spark, sf_dir, "documents"), "doc_id")
     with scratch_folder(spark, "stages") as between:
         folders = [f"{between}/{name}" for name, _ in STAGES[:-1]] + [new_folder(spark, "corpus")]
         for (_, stage), folder in zip(STAGES, folders, strict=True):

@@ -13,6 +13,7 @@ from courtlab.llm.simhash import simhash_components
 from courtlab.llm.substring_dedup import remove_repeats
 from courtlab.llm.toxicity import fit_toxicity, score_toxicity
 from courtlab.llm.warc import read_archives, resolve_revisits, write_archives
+from courtlab.operators.sizing import spread
 from courtlab.sources.tables import table_path
 from courtlab.workspace import new_folder
 
@@ -36,7 +37,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return spread(corpus_table(spark, data_dir, "documents"), "doc_id").select("doc_id", "text")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, with equal texts together."""
     data = F.coalesce("text", F.lit("")).cast("binary")
-    sized = _texts(spark, data_dir).select(
+    sized = corpus_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.length(data).cast("long") + 1).alias("size"),
         F.crc32(data).alias("text_crc32"),
