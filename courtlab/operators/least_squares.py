@@ -1,6 +1,6 @@
 """The solve that a task does for one linear model, once Spark has summed its rows into cells.
 
-It works on the cells that occur and forms no matrix, so time and memory follow their number.
+It works on the cells that occur and needs no matrix, so time and memory follow their number.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,6 +11,8 @@ import numpy as np
 from courtlab.operators.encoding import NO_SLOT
 
 _TOLERANCE = 1e-11
+# A ridge fit with at most this many features starts from a direct solution, and so needs no steps.
+_NARROW = 64
 
 
 class Penalty(NamedTuple):
@@ -90,8 +92,13 @@ def fit_cells(cells: Cells, width: int, penalty: Penalty) -> Fit:
             pulls = sum(np.bincount(column, centred, unscaled.size) for column in held)
             return pulls[:-1] / spread + l2 * direction
 
+        start = np.zeros(varying.size)
+        if l1 == 0 and l2 > _TOLERANCE and varying.size <= _NARROW:
+            covariance = _joint_shares(held, cell_share, varying.size) - np.outer(share, share)
+            correlation = covariance / np.outer(spread, spread)
+            start = np.linalg.solve(correlation + l2 * np.eye(varying.size), target)
         # No eigenvalue of one column's correlation matrix exceeds 2.
-        weights[varying] = _minimise(curvature, 2 * len(held) + l2, target, l1) / spread
+        weights[varying] = _minimise(curvature, 2 * len(held) + l2, target, l1, start) / spread
     return Fit(*map(float, penalty), n, float(mean - weights @ support / n), weights, support)
 
 
@@ -99,13 +106,21 @@ def _sum_by_slot(slots: np.ndarray, values: np.ndarray, width: int) -> np.ndarra
     return np.bincount(slots.ravel() - NO_SLOT, values.repeat(slots.shape[1]), width + 1)[1:]
 
 
-def _minimise(curvature: Callable, steepest: float, target: np.ndarray, l1: float) -> np.ndarray:
+def _joint_shares(held: np.ndarray, cell_share: np.ndarray, size: int) -> np.ndarray:
+    """The share of rows that hold each pair of places, without the spare place."""
+    pairs = held[:, None] * (size + 1) + held
+    totals = np.bincount(pairs.ravel(), np.tile(cell_share, len(held) ** 2), (size + 1) ** 2)
+    return totals.reshape(size + 1, size + 1)[:-1, :-1]
+
+
+def _minimise(
+    curvature: Callable, steepest: float, target: np.ndarray, l1: float, weights: np.ndarray
+) -> np.ndarray:
     """Minimise ``wᵀ·curvature(w)/2 - targetᵀw + l1·|w|₁`` over standardised weights.
 
     A proximal gradient step decides which weights are non-zero, and conjugate gradients then move
     those to their joint optimum. Both only ever lower the objective.
     """
-    weights = np.zeros(target.size)
     while True:
         moved = weights + (target - curvature(weights)) / steepest
         moved -= moved.clip(-l1 / steepest, l1 / steepest)
