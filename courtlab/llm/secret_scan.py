@@ -13,7 +13,7 @@ from courtlab.llm.trigrams import Segment, query_for
 
 @dataclass(frozen=True)
 class Rule:
-    """A secret is ``group`` of a match of ``pattern``, if it has at least ``min_length``.
+    """A secret is a match of ``pattern`` whose value, ``group``, has at least ``min_length``.
 
     Case and character classes in the pattern are those of ASCII.
     """
@@ -64,8 +64,9 @@ def scan_secrets(
     a segment of its texts, evaluates each rule's trigram query on them, and runs the rule's regex
     on the candidates only. A rule without mandatory trigrams has every text as a candidate.
 
-    A rule's matches are leftmost and do not overlap. Spans are in code points, end exclusive, and
-    ordered by start, then rule. Spans that overlap or touch are redacted by one ``placeholder``.
+    A rule's matches are leftmost and do not overlap. A span is a whole match, in code points, end
+    exclusive; spans are ordered by start, then rule. Only values are redacted, so the name before
+    one stays readable. Values that overlap or touch become one ``placeholder``.
 
     A null or empty text has no secrets and stays as it is. Each row is scanned alone and in full,
     however long or often repeated. No rows give no rows. Other columns are kept, unless they are
@@ -78,16 +79,17 @@ def scan_secrets(
     def scan(column: pa.Array) -> tuple:
         texts = strings_of(column)
         segment = Segment(texts, wanted)
-        secrets = [[] for _ in texts]
+        secrets, values = [[] for _ in texts], [[] for _ in texts]
         for rule, query, regex in zip(rules, queries, regexes, strict=True):
             for candidate in segment.candidates(query).tolist():
                 for match in regex.finditer(texts[candidate]):
                     start, end = match.span(rule.group)
                     if end - start >= rule.min_length:
-                        secrets[candidate].append((rule.kind, start, end))
+                        secrets[candidate].append((rule.kind, *match.span()))
+                        values[candidate].append((start, end))
         for spans in secrets:
             spans.sort(key=lambda span: span[1])
-        rows = zip(texts, secrets, column.is_valid().to_pylist(), strict=True)
+        rows = zip(texts, values, column.is_valid().to_pylist(), strict=True)
         return secrets, [
             _redact(text, spans, placeholder) if is_valid else None
             for text, spans, is_valid in rows
@@ -96,9 +98,9 @@ def scan_secrets(
     return add_columns(docs, ["text"], _ADDED, scan)
 
 
-def _redact(text: str, spans: list[tuple[str, int, int]], placeholder: str) -> str:
+def _redact(text: str, spans: list[tuple[int, int]], placeholder: str) -> str:
     between, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted(spans):
         if start > done or not between:
             between.append(text[done:start])
         done = max(done, end)

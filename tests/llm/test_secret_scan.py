@@ -61,7 +61,7 @@ def test_scan_equals_running_every_rule_on_every_text(spark):
     assert {secret.kind for row in result for secret in row.secrets} == set(EXAMPLES)
     for row in result:
         expected = [
-            (rule.kind, *match.span(rule.group))
+            (rule.kind, *match.span())
             for rule in RULES
             for match in re.finditer(rule.pattern, row.text or "", re.ASCII)
             if len(match[rule.group]) >= rule.min_length
@@ -72,5 +72,5 @@ def test_scan_equals_running_every_rule_on_every_text(spark):
 
 def test_overlapping_secrets_are_redacted_once(spark):
     (row,) = scan_secrets(texts_table(spark, [(1, f'🏀 token="{HEX}xy" and {HEX}')])).collect()
-    assert row.secrets == [("assign", 9, 27), ("hex", 9, 25), ("hex", 33, 49)]
+    assert row.secrets == [("assign", 2, 27), ("hex", 9, 25), ("hex", 33, 49)]
     assert row.redacted == '🏀 token="[REDACTED]" and [REDACTED]'
