@@ -15,13 +15,17 @@ from courtlab.llm.components import label_components, unite
 from courtlab.llm.quantiser import Quantiser
 from courtlab.llm.tiles import TILE, tiled
 from courtlab.operators.lookup import salted_join
-from courtlab.workspace import materialize
+from courtlab.session import default_settings
+from courtlab.workspace import materialize, scratch_folder
 
 _FOUND = "node binary, other binary, n_links long"
 _QUERIES_AT_ONCE = 256
 _SAMPLED_PER_LIST = 8
 # Covers the rounding of the single-precision distance tables.
 _SLACK = 1e-4
+# Fewer vectors than this are not worth a pass of their own.
+_SMALLEST_PASS = 2**17
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def embedding_components(
@@ -31,6 +35,7 @@ def embedding_components(
     sample_size: int = 65536,
     n_subspaces: int = 8,
     tile_shape: tuple[int, int] = (2048, 8192),
+    pass_size: int | None = None,
 ) -> DataFrame:
     """For each row (``vec_id``, ``embedding``): ``n_links``, ``component_id`` and ``kept``.
 
@@ -40,17 +45,24 @@ def embedding_components(
     as it takes to find ``recall`` of the pairs right at the threshold; closer ones are found more
     often. Within a probed list no link is lost, and none is made without the exact cosine.
 
+    A vector travels to each list that it searches. So that the disks never hold all those copies,
+    the lists are searched in passes that shuffle about ``pass_size`` vectors each, by default twice
+    the number of distinct ones. The result does not depend on it.
+
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Vectors of different lengths do not link. Repeated rows link with one another and each get a
     row. A null id is never kept. No rows give no rows, and other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("the threshold and the recall must be above 0 and at most 1")
+    if pass_size is not None and pass_size < 1:
+        raise ValueError("a pass must hold at least one vector")
     embedding = F.col("embedding")
     node = F.when(_is_usable(embedding), F.unhex(F.md5(embedding.cast("string"))))
-    rows = materialize(vectors.select("vec_id", node.alias("node"), "embedding"))
-    nodes = materialize(
-        rows.dropna(subset="node")
+    named = vectors.select("vec_id", node.alias("node"), "embedding")
+    rows = materialize(named.drop("embedding"))
+    distinct = (
+        named.dropna(subset="node")
         .groupBy("node")
         .agg(
             F.min("vec_id").alias("first_id"),
@@ -58,18 +70,23 @@ def embedding_components(
             F.first("embedding").alias("embedding"),
         )
     )
-    if n_nodes := nodes.count():
-        sample = _sample(nodes, n_nodes, sample_size)
-        n_lists = max(1, min(math.isqrt(n_nodes), len(sample) // _SAMPLED_PER_LIST))
-        quantiser = Quantiser.fit(sample, n_lists, n_subspaces, threshold, recall)
-        found = materialize(_search(nodes.drop("first_id"), quantiser, threshold, tile_shape))
-    else:
-        found = small_table(vectors.sparkSession, [], _FOUND)
+    with scratch_folder(vectors.sparkSession, "vectors") as folder:
+        distinct = _written(distinct, f"{folder}/distinct")
+        nodes = materialize(distinct.drop("embedding"))
+        if n_nodes := nodes.count():
+            sample = _sample(distinct, n_nodes, sample_size)
+            n_lists = max(1, min(math.isqrt(n_nodes), len(sample) // _SAMPLED_PER_LIST))
+            index = Quantiser.fit(sample, n_lists, n_subspaces, threshold, recall)
+            pass_size = pass_size or max(2 * n_nodes, _SMALLEST_PASS)
+            searched = distinct.drop("first_id")
+            found = _search(searched, index, threshold, tile_shape, pass_size, folder)
+        else:
+            found = small_table(vectors.sparkSession, [], _FOUND)
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    labelled = label_components(nodes.drop("embedding").join(degrees, "node", "left"), found)
+    labelled = label_components(nodes.join(degrees, "node", "left"), found)
     component_id = F.coalesce("component_id", "vec_id")
-    return salted_join(rows.drop("embedding"), labelled, ["node"]).select(
+    return salted_join(rows, labelled, ["node"]).select(
         "vec_id",
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component_id.alias("component_id"),
@@ -77,6 +94,14 @@ def embedding_components(
     )
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """Store rows in a new folder, and free the shuffle files behind them at once."""
+    spark = rows.sparkSession
+    with default_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _is_usable(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return is_finite & F.exists(vector, lambda value: value != 0)
@@ -106,7 +131,12 @@ def _sample(nodes: DataFrame, n_nodes: int, sample_size: int) -> np.ndarray:
 
 
 def _search(
-    nodes: DataFrame, quantiser: Quantiser, threshold: float, tile_shape: tuple[int, int]
+    nodes: DataFrame,
+    quantiser: Quantiser,
+    threshold: float,
+    tile_shape: tuple[int, int],
+    pass_size: int,
+    folder: str,
 ) -> DataFrame:
     """Per tile, each linked node with its number of links there and one node it is connected to."""
     shared = broadcast_model(nodes.sparkSession, quantiser)
@@ -128,7 +158,7 @@ def _search(
         )
 
     schema = "probes array<int>, code binary, error double"
-    encoded = materialize(add_columns(nodes, ["embedding"], schema, encode, 2**19))
+    encoded = _written(add_columns(nodes, ["embedding"], schema, encode, 2**19), f"{folder}/codes")
     home, bucket = F.col("home"), F.col("bucket")
     encoded = encoded.withColumn("home", F.col("probes")[0])
     # Of two lists only one visits the other, so that each pair is counted once. Going by parity
@@ -141,8 +171,14 @@ def _search(
     residents, visitors = tiled(
         probing.where(bucket == home), probing.drop("code", "error"), sizes, tile_shape
     )
-    tiles = residents.unionByName(visitors, allowMissingColumns=True).groupBy(TILE)
-    return tiles.applyInArrow(compare, _FOUND)
+    meetings = residents.unionByName(visitors, allowMissingColumns=True)
+    # Passes go by tile rather than by list, so that a crowded list is spread over all of them.
+    n_passes = math.ceil(meetings.count() / pass_size)
+    for number in range(n_passes):
+        tiles = meetings.where(F.pmod(F.xxhash64(*TILE), F.lit(n_passes)) == number).groupBy(TILE)
+        _written(tiles.applyInArrow(compare, _FOUND), f"{folder}/links/pass={number}")
+    links = nodes.sparkSession.read.schema(_FOUND).parquet(f"{folder}/links")
+    return materialize(links.drop("pass"))
 
 
 def _links_in(tile: pa.Table, matrix: np.ndarray, index: Quantiser, threshold: float) -> pa.Table:

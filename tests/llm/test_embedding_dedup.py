@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from courtlab.frames import small_table
 from courtlab.llm.embedding_dedup import embedding_components
@@ -37,7 +38,8 @@ def test_pairs_just_over_the_threshold_are_found_and_none_just_under_it(spark):
     assert found.sum() >= 0.97 * exact.sum()
 
 
-def test_crowded_list_and_odd_vectors(spark):
+@pytest.mark.parametrize("pass_size", [None, 1500])
+def test_crowded_list_and_odd_vectors(spark, pass_size):
     rng = np.random.default_rng(1)
     crowd = at_cosine(np.tile(unit(rng.normal(size=16)), (120, 1)), 0.99, rng)
     vectors = np.concatenate([crowd, rng.normal(size=(100, 16))]).tolist()
@@ -58,4 +60,5 @@ def test_crowded_list_and_odd_vectors(spark):
     expected += [(vec_id, 0, vec_id, True) for vec_id, _ in enumerate(unusable, 400)]
     table = small_table(spark, [*usable, *enumerate(unusable, 400)], SCHEMA)
     clashing = table.selectExpr("*", "1 AS node", "1 AS n_links")
-    assert_rows(embedding_components(clashing, recall=1.0, tile_shape=(8, 40)), expected)
+    result = embedding_components(clashing, recall=1.0, tile_shape=(8, 40), pass_size=pass_size)
+    assert_rows(result, expected)
