@@ -68,5 +68,18 @@ def rows_scanned(result):
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(result):
+    """Compute a result without adaptive execution, and return how many rows its shuffles wrote."""
+
+    def written(node):
+        children = node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        is_shuffle = node.nodeName() == "Exchange"
+        return below + (node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()

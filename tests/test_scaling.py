@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtlab.operators import lookup as lookup_module
+from courtlab.operators import sieve as sieve_module
 from courtlab.operators.lookup import lookup
+from courtlab.operators.revisions import merge_revisions
 from courtlab.plans import counts, features, loading, make_model, point_models, rosters, study
 from courtlab.sources.tables import read_table
 from courtlab.streaming import live_models, live_shots, season_files
-from tests.helpers import assert_matches_sql, physical_plan, rows_of
+from tests.helpers import assert_matches_sql, physical_plan, rows_of, rows_shuffled
 from tests.sql_equivalents import SQL_OF
 
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -50,6 +52,50 @@ def test_table_is_broadcast_only_while_it_measures_small(configure, monkeypatch,
     assert "Broadcast" not in physical_plan(lookup(skewed, table, ["key"]))
 
 
+@pytest.fixture
+def too_large_to_broadcast(configure, monkeypatch):
+    """Broadcasts stay on, but every table of a lookup measures too large for one."""
+    configure(BROADCAST_THRESHOLD, "1")
+    monkeypatch.setattr(lookup_module, "MAX_BROADCAST_BYTES", 0)
+
+
+def test_large_feed_leaves_unrevised_rows_unshuffled(spark, configure, too_large_to_broadcast):
+    configure("spark.sql.adaptive.enabled", "false")
+    stored = spark.range(50_000).selectExpr("id", "0 AS revision")
+    feed = spark.range(0, 60_000, 100).selectExpr("id", "1 AS revision", "id % 300 = 0 AS voided")
+    merged = merge_revisions(stored, feed, ["id"], ["revision"], "voided")
+    assert 0 < rows_shuffled(merged) < 5 * feed.count()
+    unrevised = [(key, 0) for key in range(50_000) if key % 100]
+    revised = [(key, 1) for key in range(0, 60_000, 100) if key % 300]
+    assert sorted(rows_of(merged)) == sorted(unrevised + revised)
+
+
+def test_merge_of_a_large_feed_matches_sql(spark, odd_dir, too_large_to_broadcast):
+    job = loading.shot_corrections_merge
+    assert_matches_sql(job(spark, odd_dir), odd_dir, SQL_OF[job])
+
+
+@pytest.mark.parametrize("is_overfull", [False, True])
+def test_sieved_lookup_equals_a_plain_join(
+    monkeypatch, too_large_to_broadcast, skewed, table, is_overfull
+):
+    if is_overfull:
+        monkeypatch.setattr(sieve_module, "_MAX_BLOCKS", 64)
+    rows = skewed.selectExpr("-key AS payload", "string(key % 5) AS kind", "key")
+    others = table.selectExpr("nullif(key, 4) AS key", "nullif(string(key % 10), '4') AS kind")
+    found = lookup(rows, others, ["key", "kind"], "left_anti")
+    expected = rows.join(others, ["key", "kind"], "left_anti")
+    assert found.columns == expected.columns
+    assert rows_of(found) == rows_of(expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_lookup_shuffles_each_side_once(configure, skewed, table, how):
+    configure(BROADCAST_THRESHOLD, "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    assert 0 < rows_shuffled(lookup(skewed, table, ["key"], how)) < 1.01 * (24_000 + 12_000)
+
+
 @pytest.mark.parametrize("job", [loading.shot_load_and_count, study.shot_study])
 def test_lines_are_parsed_once_where_the_roster_is_not_broadcast(
     spark, configure, monkeypatch, odd_dir, job
