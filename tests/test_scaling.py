@@ -10,12 +10,14 @@ from courtlab.operators import sieve as sieve_module
 from courtlab.operators.lookup import lookup
 from courtlab.operators.revisions import merge_revisions
 from courtlab.plans import counts, features, loading, make_model, point_models, rosters, study
+from courtlab.sources.store import Store
 from courtlab.sources.tables import read_table
 from courtlab.streaming import live_models, live_shots, season_files
 from tests.helpers import assert_matches_sql, physical_plan, rows_of, rows_shuffled
 from tests.sql_equivalents import SQL_OF
 
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture
@@ -175,6 +177,35 @@ def test_row_by_row_job_has_no_shuffle_and_no_python(spark, odd_dir, job):
     assert not re.search(r"\bExchange|Python|InArrow|InPandas|UDF", plan)
 
 
+@pytest.mark.parametrize(("folders", "n_folders"), [("seasons", 25), ("tables", 2)])
+def test_task_writes_rows_as_they_come_in_any_session(spark, tmp_path, folders, n_folders):
+    session = spark.newSession()
+    session.conf.unset(OPEN_FILES)
+    begun = spark.sparkContext.accumulator(0)
+
+    def count_files_at_last_row(batches):
+        yield from batches
+        begun.add(len(list(tmp_path.rglob("part-*"))))
+
+    # The rows outgrow the buffers between Python and the JVM, so the writer has seen the first.
+    rows = session.range(3_000_000, numPartitions=1).selectExpr("id", "id % 25 AS season")
+    rows = rows.mapInArrow(count_files_at_last_row, rows.schema)
+    with Store(session, tmp_path).commit() as commit:
+        if folders == "seasons":
+            commit.write("shots", rows, partition_by=["season"])
+        else:
+            commit.route(rows, {"early": F.col("season") < 5}, otherwise="late")
+    assert begun.value == n_folders
+    assert session.read.parquet(commit.path).count() == 3_000_000
+    assert session.conf.get(OPEN_FILES, None) is None
+
+
+def test_write_keeps_all_rows_of_more_seasons_than_open_files(spark, tmp_path):
+    rows = spark.range(500, numPartitions=1).selectExpr("id", "nullif(id % 50, 0) AS season")
+    with Store(spark, tmp_path).commit() as commit:
+        assert rows_of(commit.write("shots", rows, partition_by=["season"])) == rows_of(rows)
+
+
 def test_each_line_is_split_once(spark, odd_dir):
     assert physical_plan(loading.csv_season_scan(spark, odd_dir)).count("split(line_text") == 1
 
